@@ -11,7 +11,7 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 _CELLS_PER_CLUSTER = 64
 
+# When only the best start is wanted, one that would need more iterations than this to catch up with it is given up.
+_PATIENCE = 10
+
 Candidates = dict[tuple, np.ndarray]
 
 
@@ -50,6 +53,15 @@ class Fit:
         """The within-cluster sum of squares."""
         return float(self.costs.sum())
 
+    @property
+    def gains(self) -> np.ndarray:
+        """By how much each cluster's cost falls if its center moves to its members' mean."""
+        return self.sizes * np.square(self.shifts).sum(axis=1)
+
+    def has_settled(self, tolerance: float) -> bool:
+        """Whether every cluster has members and a center this close to their mean."""
+        return self.sizes.all() and np.square(self.shifts).sum(axis=1).max() <= tolerance**2
+
 
 def fit_model(features: DataFrame, settings: FitSettings = DEFAULTS.fit) -> SegmentModel:
     """Fit a scaler and the best K-means of several starts on checkpointed features."""
@@ -73,12 +85,17 @@ def fit_best(cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSett
     """The start with the least within-cluster sum of squares for each ``(group, k)``."""
     return {
         key: min(starts, key=lambda fit: np.float32(fit.wcss))
-        for key, starts in fit_starts(cloud, cluster_counts, settings).items()
+        for key, starts in fit_starts(cloud, cluster_counts, settings, race=True).items()
     }
 
 
-def fit_starts(cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSettings) -> dict[tuple, list[Fit]]:
-    """Every start's converged fit for each ``(group, k)``, with k capped by the group's number of distinct points."""
+def fit_starts(
+    cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSettings, race: bool = False
+) -> dict[tuple, list[Fit]]:
+    """Every start's fit for each ``(group, k)``, with k capped by the group's number of distinct points.
+
+    In a ``race``, starts that fall hopelessly behind are left unfinished, since they would only cost passes.
+    """
     anchors = draw_anchors(cloud, _CELLS_PER_CLUSTER * max(cluster_counts), settings.seed)
     summaries = summarize(cloud, anchors, {(group,): None for group in anchors})
     cells = {group: summary for (group,), summary in summaries.items()}
@@ -99,12 +116,13 @@ def fit_starts(cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSe
         for k in sorted({min(k, len(summary.weights)) for k in cluster_counts})
         for start in range(settings.starts)
     }
-    initial = {key: _in_order(fit.centers) for key, fit in _converge(seeded, on_cells, anchors, settings).items()}
+    on_summary = _converge(seeded, on_cells, anchors, replace(settings, tolerance=1e-9))
+    initial = {key: _in_order(fit.centers) for key, fit in on_summary.items()}
 
     # Starts that reached the same centers would take the same steps from here on.
     leaders = {}
     leader_of = {key: leaders.setdefault((key[0], centers.round(9).tobytes()), key) for key, centers in initial.items()}
-    fits = _converge({key: initial[key] for key in leaders.values()}, on_all_points, anchors, settings)
+    fits = _converge({key: initial[key] for key in leaders.values()}, on_all_points, anchors, settings, race)
 
     by_count = defaultdict(list)
     for (group, k, _), leader in leader_of.items():
@@ -127,8 +145,7 @@ def refit(features: DataFrame, model: SegmentModel, max_iterations: int = DEFAUL
             log.info("refit: %d customer(s) changed cluster", arrivals)
             if not arrivals:
                 break
-    costs = np.maximum(fit.costs - fit.sizes * np.square(fit.shifts).sum(axis=1), 0)
-    return Fit(centers, fit.sizes, costs, np.zeros_like(centers))
+    return Fit(centers, fit.sizes, np.maximum(fit.costs - fit.gains, 0), np.zeros_like(centers))
 
 
 def _moments_and_arrivals(points: np.ndarray, centers: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
@@ -163,16 +180,18 @@ def _converge(
     measure: Callable[[Candidates], Candidates],
     anchors: Mapping[Hashable, np.ndarray],
     settings: FitSettings,
+    race: bool = False,
 ) -> dict[tuple, Fit]:
     """Lloyd's iterations. Each fit holds the last centers that were measured, so its sizes and costs are exact."""
     fits = {}
     for _ in range(settings.max_iterations):
         measured = {key: Fit.measured(candidates[key], totals) for key, totals in measure(candidates).items()}
         fits.update(measured)
+        running = _contenders(fits) if race else measured
         candidates = {
             key: _next_centers(fit, anchors[key[0]])
-            for key, fit in measured.items()
-            if not fit.sizes.all() or np.square(fit.shifts).sum(axis=1).max() > settings.tolerance**2
+            for key, fit in running.items()
+            if not fit.has_settled(settings.tolerance)
         }
         if not candidates:
             return fits
@@ -180,6 +199,14 @@ def _converge(
     return fits
 
 
+def _contenders(fits: Mapping[tuple, Fit]) -> dict[tuple, Fit]:
+    """The starts that lead their ``(group, k)`` or could soon, if they keep gaining at their present pace."""
+    best = defaultdict(lambda: math.inf)
+    for (group, k, _), fit in fits.items():
+        best[group, k] = min(best[group, k], fit.wcss)
+    return {key: fit for key, fit in fits.items() if fit.wcss - _PATIENCE * fit.gains.sum() <= best[key[:2]]}
+
+
 def _next_centers(fit: Fit, anchors: np.ndarray) -> np.ndarray:
     """Each cluster's mean. An empty cluster starts afresh from the anchor that is furthest from all centers."""
     centers = fit.centers + fit.shifts

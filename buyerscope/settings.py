@@ -148,8 +148,11 @@ class Settings:
     @classmethod
     def from_toml(cls, path: str) -> Settings:
         """Read a file whose keys and sections are named like the fields here. What it omits keeps its default."""
-        with open(path, "rb") as file:
-            return _override(cls(), tomllib.load(file))
+        try:
+            with open(path, "rb") as file:
+                return _override(cls(), tomllib.load(file))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigurationError(f"cannot read settings from {path}: {error}") from error
 
 
 def _override(section: Any, values: Mapping[str, Any]) -> Any:

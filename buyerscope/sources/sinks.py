@@ -43,14 +43,8 @@ def write_table(
     """
     path = child(folder, name)
     options = _FORMAT_OPTIONS[file_format]
-    rows.write.save(
-        path,
-        format=file_format,
-        mode="overwrite",
-        partitionBy=partition_by,
-        partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
-        **options,
-    )
+    writer = rows.write.options(partitionOverwriteMode="dynamic" if keep_other_partitions else "static", **options)
+    writer.save(path, format=file_format, mode="overwrite", partitionBy=partition_by)
     log.info("wrote %s", path)
     written = rows.sparkSession.read.load(path, format=file_format, schema=rows.schema, **options)
     return written.selectExpr(*rows.columns) if partition_by else written

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ _STATE_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -111,11 +113,12 @@ class StreamJob:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, while queries start and take their copy of them."""
-    missing = [name for name in _STATE_CONFIG if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _STATE_CONFIG[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        missing = [name for name in _STATE_CONFIG if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_CONFIG[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from buyerscope.catalog import JOBS
+
 
 def query(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL in which every table of the folder is a view."""
@@ -40,3 +44,9 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def statement(job: str) -> str | None:
+    """The plain SQL that stands beside a job, if it has any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
