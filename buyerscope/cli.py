@@ -18,6 +18,7 @@ from buyerscope.plans.scoring import predict
 from buyerscope.session import build_session
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.sinks import write_table
+from buyerscope.sources.tables import read_parquet
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables; a job without any writes <job>_result there")
     run.add_argument("--save-result", action="store_true", help="write <job>_result besides the job's own tables")
     run.add_argument("--settings", metavar="FILE", help="TOML file that overrides default settings")
+    run.add_argument("--model", metavar="LOCATION", help="saved models to use instead of stored_models")
+    run.add_argument("--accepted", metavar="LOCATION", help="accepted_purchases to read instead of purchases")
     run.add_argument("--strict", action="store_true", help="stop at the first broken quality rule")
     run.add_argument(
         "--option",
@@ -76,6 +79,13 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _settings(arguments: argparse.Namespace) -> Settings:
+    """The defaults, overridden by the settings file and then by flags."""
+    settings = Settings.from_toml(arguments.settings) if arguments.settings else DEFAULTS
+    flags = {"strict": arguments.strict, "model_location": arguments.model, "accepted_location": arguments.accepted}
+    return replace(settings, **{name: value for name, value in flags.items() if value})
+
+
 def _list(_: argparse.Namespace) -> None:
     for module, jobs in groupby(JOBS.values(), key=lambda job: job.__module__):
         print(module)
@@ -89,24 +99,22 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.save_result and not arguments.output:
         raise ConfigurationError("--save-result needs --output")
     job = JOBS[arguments.job]
-    accepted = list(inspect.signature(job).parameters)[2:]
+    parameters = list(inspect.signature(job).parameters)[2:]
 
     options = dict(arguments.option)
-    if unknown := [name for name in options if name not in accepted or name in ("output", "settings")]:
+    if unknown := [name for name in options if name not in parameters or name in ("output", "settings")]:
         raise ConfigurationError(f"{arguments.job} has no option {', '.join(unknown)}")
-    if "settings" in accepted:
-        settings = Settings.from_toml(arguments.settings) if arguments.settings else DEFAULTS
-        options["settings"] = replace(settings, strict=settings.strict or arguments.strict)
-    if "output" in accepted:
+    options["settings"] = _settings(arguments)
+    if "output" in parameters:
         options["output"] = arguments.output
 
     result = job(build_session(), arguments.data_dir, **options)
-    if arguments.save_result or (arguments.output and "output" not in accepted):
+    if arguments.save_result or (arguments.output and "output" not in parameters):
         result = write_table(result, arguments.output, f"{arguments.job}_result")
     if arguments.show > 0:
         result.show(arguments.show, truncate=60)
 
 
 def _predict(arguments: argparse.Namespace) -> None:
-    rows = build_session().read.parquet(arguments.rows)
+    rows = read_parquet(build_session(), arguments.rows)
     write_table(predict(arguments.model, rows), arguments.output, "classified")

@@ -18,6 +18,13 @@ class DataQualityError(BuyerscopeError):
         self.violations = violations
 
 
+class TableNotFoundError(BuyerscopeError):
+    """An input table does not exist."""
+
+    def __init__(self, path: str):
+        super().__init__(f"there is no table at {path}")
+
+
 class MissingColumnsError(BuyerscopeError):
     """An input lacks columns that the job needs."""
 

@@ -37,6 +37,12 @@ def all_of(conditions: Iterable[str]) -> str:
     return " AND ".join(f"({condition})" for condition in conditions)
 
 
+def first_match(branches: Iterable[tuple[str, str | int]]) -> str:
+    """The value that goes with the first true condition, or null if there is none."""
+    cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {cases} END" if cases else "NULL"
+
+
 def is_finite(value: str) -> str:
     """A condition that is false for null, NaN and both infinities. Spark sorts NaN above infinity."""
     return f"coalesce(abs(double({value})) < double('inf'), false)"

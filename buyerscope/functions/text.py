@@ -23,7 +23,8 @@ def _if_formed(text: Column | str, form: str) -> Column:
 
 def customer_label(number: Column) -> Column:
     """``CUST-`` and the number, padded with zeros to at least five digits and never cut."""
-    return F.when(number.isNotNull(), F.format_string("CUST-%05d", number))
+    digits = number.cast("string")
+    return F.concat(F.lit("CUST-"), F.repeat(F.lit("0"), 5 - F.length(digits)), digits)
 
 
 def read_name(text: Column | str) -> Column:

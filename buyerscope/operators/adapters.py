@@ -11,7 +11,9 @@ from buyerscope.functions import text
 from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import all_of, literal
 from buyerscope.operators.quality import completeness_check, range_checks
+from buyerscope.operators.ranking import with_position
 from buyerscope.settings import DEFAULTS, QualityRules
+from buyerscope.sources.schemas import BUSINESS_COLUMNS
 from buyerscope.sources.tables import require_columns
 
 # Business column to the till export's column.
@@ -34,6 +36,15 @@ _READERS = {
 }
 
 
+def with_line_numbers(transactions: DataFrame) -> DataFrame:
+    """Give a source without ``purchase_id`` one, so that every row is a purchase and same-day order is repeatable."""
+    if "purchase_id" in transactions.columns:
+        return transactions
+    # Equal rows are interchangeable; the extra key only lets a mass of them spread over several tasks.
+    spread = transactions.selectExpr("*", "monotonically_increasing_id() AS _copy")
+    return with_position(spread, [*BUSINESS_COLUMNS, "_copy"], "purchase_id").drop("_copy")
+
+
 def parse_text_export(
     exports: DataFrame,
     key: str,

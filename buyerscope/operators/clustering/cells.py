@@ -40,17 +40,10 @@ def summarize(
     cloud: PointCloud, anchors: dict[Hashable, np.ndarray], clusterings: dict[tuple, np.ndarray | None]
 ) -> dict[tuple, Cells]:
     """Cells for each key, whose first item is a group. If centers are given, cells are cut so that none spans two."""
-    cuts = {key: 1 if centers is None else len(centers) for key, centers in clusterings.items()}
     totals = cloud.aggregate(
         {key: partial(_cell_moments, anchors=anchors[key[0]], centers=centers) for key, centers in clusterings.items()}
     )
-    summaries = {}
-    for key, total in totals.items():
-        (filled,) = total[:, 0].nonzero()
-        weights, means = total[filled, 0], total[filled, 1:] / total[filled, :1]
-        spreads = np.maximum(means[:, 0] - np.square(means[:, 1:]).sum(axis=1), 0)
-        summaries[key] = Cells(anchors[key[0]][filled // cuts[key]] + means[:, 1:], weights, spreads, filled % cuts[key])
-    return summaries
+    return {key: _filled_cells(anchors[key[0]], total) for key, total in totals.items()}
 
 
 def _draw(points: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -74,7 +67,18 @@ def _scramble(state: np.ndarray) -> np.ndarray:
 
 
 def _cell_moments(points: np.ndarray, anchors: np.ndarray, centers: np.ndarray | None) -> np.ndarray:
+    """Moments with one row per anchor or, if centers are given, per anchor and cluster."""
     cell = np.concatenate([squares.argmin(axis=1) for _, squares in squares_in_steps(points, anchors)])
     if centers is None:
         return moments(points, cell, anchors)
     return moments(points, cell * len(centers) + nearest_center(points, centers), anchors.repeat(len(centers), axis=0))
+
+
+def _filled_cells(anchors: np.ndarray, totals: np.ndarray) -> Cells:
+    """The cells that hold any point, from their moments."""
+    filled = np.flatnonzero(totals[:, 0])
+    anchor, cluster = np.divmod(filled, len(totals) // len(anchors))
+    weights = totals[filled, 0]
+    mean_squares, mean_offsets = totals[filled, 1] / weights, totals[filled, 2:] / weights[:, None]
+    spreads = np.maximum(mean_squares - np.square(mean_offsets).sum(axis=1), 0)
+    return Cells(anchors[anchor] + mean_offsets, weights, spreads, cluster)

@@ -12,16 +12,18 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from buyerscope.model import Scaler, SegmentModel
+from buyerscope.model import MAX_MODELS, Scaler, SegmentModel
 from buyerscope.operators.clustering.cells import Cells, draw_anchors, summarize
 from buyerscope.operators.clustering.geometry import cluster_moments, moments, nearest_center, squares_to_centers
 from buyerscope.operators.clustering.points import EVERYONE, PointCloud
 from buyerscope.operators.scaling import fit_scaler, fit_scalers
+from buyerscope.operators.scoring import with_segment_by
 from buyerscope.settings import DEFAULTS, FitSettings
 
 log = logging.getLogger(__name__)
@@ -68,9 +70,20 @@ def fit_model(features: DataFrame, settings: FitSettings = DEFAULTS.fit) -> Segm
     return _fit_models(features, {EVERYONE: fit_scaler(features)}, None, settings)[EVERYONE]
 
 
-def fit_models_by(features: DataFrame, by: str, settings: FitSettings = DEFAULTS.fit) -> dict[Hashable, SegmentModel]:
-    """The same for each value of a column. All groups share the passes, and a large group spans many tasks."""
-    return _fit_models(features, fit_scalers(features, by), by, settings)
+def with_group_segments(features: DataFrame, by: str, settings: FitSettings = DEFAULTS.fit) -> DataFrame:
+    """Add ``cluster`` from a separate scaler and K-means for each value of ``by``, which is never null.
+
+    Up to ``MAX_MODELS`` groups at a time share their passes, and a large group spans many tasks.
+    """
+    labeled, remaining = [], features
+    while True:
+        scalers = fit_scalers(remaining, by, MAX_MODELS)
+        is_fitted = F.col(by) <= next(reversed(scalers), None)
+        fitted = remaining.where(is_fitted)
+        labeled.append(with_segment_by(fitted, _fit_models(fitted, scalers, by, settings), by))
+        if len(scalers) < MAX_MODELS:
+            return reduce(DataFrame.unionByName, labeled)
+        remaining = features.where(~is_fitted)
 
 
 def fit_each_start(features: DataFrame, settings: FitSettings = DEFAULTS.fit) -> list[SegmentModel]:
@@ -136,10 +149,11 @@ def refit(features: DataFrame, model: SegmentModel, max_iterations: int = DEFAUL
     Clusters keep their numbers, and an empty cluster's center stays where it is.
     """
     centers, previous = np.array(model.centers), None
+    no_points = np.empty((0, len(model.features)))
     with PointCloud(features, {EVERYONE: model.scaler}) as cloud:
         for _ in range(max_iterations):
-            measured = cloud.aggregate({(EVERYONE,): partial(_moments_and_arrivals, centers=centers, previous=previous)})
-            totals = measured.get((EVERYONE,), np.zeros((len(centers), centers.shape[1] + 3)))
+            measure = partial(_moments_and_arrivals, centers=centers, previous=previous)
+            totals = sum(cloud.aggregate({(EVERYONE,): measure}).values(), start=measure(no_points))
             fit, arrivals = Fit.measured(centers, totals[:, :-1]), totals[:, -1].sum()
             centers, previous = centers + fit.shifts, centers
             log.info("refit: %d customer(s) changed cluster", arrivals)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from buyerscope.functions.sql import literal, named
 from buyerscope.model import Scaler, SegmentModel
-from buyerscope.operators.scaling import scaled_values
-from buyerscope.operators.scoring import with_segment
+from buyerscope.operators.scoring import offsets_from_center, with_segment
 from buyerscope.settings import DEFAULTS, StreamSettings
 
 TRACKED_CENTERS = "cluster int, center array<double>, weight double, request_count bigint"
@@ -25,6 +24,11 @@ class TrackedCenter(NamedTuple):
     request_count: int
 
 
+def start_tracking(model: SegmentModel, settings: StreamSettings = DEFAULTS.stream) -> list[TrackedCenter]:
+    """A model's centers before they have seen any batch."""
+    return [TrackedCenter(cluster, center, settings.prior_weight, 0) for cluster, center in enumerate(model.centers)]
+
+
 def follow(
     tracked: Sequence[TrackedCenter], batch: DataFrame, scaler: Scaler, settings: StreamSettings = DEFAULTS.stream
 ) -> list[TrackedCenter]:
@@ -34,13 +38,14 @@ def follow(
     ``max_pull``. The batch is read once, and only one row per cluster leaves the executors.
     """
     model = SegmentModel.of(scaler, (old.center for old in tracked))
-    shorten = f"{literal(float(settings.max_pull))} / greatest(distance, {literal(float(settings.max_pull))})"
-    pulls = (
-        f"sum(nanvl(({z} - {literal(coordinates)}[cluster]) * ({shorten}), 0D))"
-        for z, coordinates in zip(scaled_values(scaler), zip(*model.centers))
+    excess = f"greatest(distance / {literal(settings.max_pull)}, 1D)"
+    pulls = ", ".join(f"sum(nanvl(({offset}) / {excess}, 0D))" for offset in offsets_from_center(model))
+    totals = (
+        with_segment(batch, model, distance="distance")
+        .groupBy("cluster")
+        .agg(*named(size="count(*)", pull=f"array({pulls})"))
     )
-    totals = with_segment(batch, model, distance="distance").groupBy("cluster")
-    drawn = {row.cluster: row[1:] for row in totals.agg(*named(n="count(*)", pull=f"array({', '.join(pulls)})")).collect()}
+    drawn = {cluster: (size, pull) for cluster, size, pull in totals.collect()}
 
     def move(old: TrackedCenter) -> TrackedCenter:
         count, pull = drawn.get(old.cluster, (0, None))

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from buyerscope.functions.sql import literal
+from buyerscope.functions.sql import first_match, literal
 from buyerscope.operators.quantiles import exact_quantiles
 
 # A sum of doubles depends on the order of its terms. Without the last digits, equal spends compare as equal.
@@ -40,5 +40,5 @@ def above_quantile(features: DataFrame, metrics: Sequence[str], probability: Fra
 
 
 def _bin(value: str, edges: Sequence[float]) -> str:
-    branches = " ".join(f"WHEN {value} <= {literal(edge)} THEN {index}" for index, edge in enumerate(edges[1:]))
-    return f"CASE {branches} END" if branches else "int(NULL)"
+    number = first_match((f"{value} <= {literal(upper_edge)}", index) for index, upper_edge in enumerate(edges[1:]))
+    return f"int({number})"

@@ -99,7 +99,8 @@ def rhythm_features(transactions: DataFrame, as_of: date) -> DataFrame:
 
 def feature_table(transactions: DataFrame, as_of: date) -> DataFrame:
     """The model features with ``purchase_std_days``: the sample deviation of all customers' gaps taken together."""
-    customers = pin(with_features(_gap_totals(transactions), as_of).select("customer_id", *MODEL_FEATURES, "gap_squares"))
+    with_gaps = with_features(_gap_totals(transactions), as_of)
+    customers = pin(with_gaps.selectExpr("customer_id", *MODEL_FEATURES, "gap_squares"))
     count, total, squares = customers.selectExpr(
         "coalesce(sum(frequency - 1), 0)", "sum(customer_lifetime)", "sum(gap_squares)"
     ).first()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -26,6 +26,9 @@ LINE_COLUMNS = (*BUSINESS_COLUMNS, "day_of_week", "is_holiday", "transaction_mon
 _LINES_PER_SLICE = 65_536
 _SLICE = ["customer_id", "_day", "_block"]
 
+# The window leaves the transactions partitioned and sorted by the join keys, so a merge join does not move them.
+_IN_PLACE = "merge"
+
 
 def with_line_columns(purchases: DataFrame) -> DataFrame:
     """Add the columns of the transaction table that depend on one row alone: calendar and spend."""
@@ -37,6 +40,20 @@ def transaction_table(purchases: DataFrame, key: str = "purchase_id", hot: HotKe
     return with_line_columns(with_journeys(purchases, [key], hot)).selectExpr(key, *LINE_COLUMNS, *JOURNEY_COLUMNS)
 
 
+def first_purchases(deliveries: DataFrame, count: int) -> list[Row]:
+    """The first few distinct purchases in journey order, without a shuffle.
+
+    Each scan takes some rows to spare. Only if redeliveries use all of those up does it take another scan.
+    """
+    found: dict[int, Row] = {}
+    while len(found) < count:
+        more = deliveries.where(~F.col("purchase_id").isin(list(found))).orderBy(*JOURNEY_ORDER).take(4 * count)
+        if not more:
+            break
+        found |= {row.purchase_id: row for row in more}
+    return list(found.values())[:count]
+
+
 def with_journeys(
     transactions: DataFrame,
     tiebreak: Sequence[str] = ("purchase_id",),
@@ -56,65 +73,77 @@ def with_journeys(
             the transactions.
     """
     hot = hot or find_hot_keys(transactions, "customer_id")
-    order = ", ".join(("txn_date", *tiebreak))
-    row = f"struct({', '.join(dict.fromkeys(('txn_date', *tiebreak, *previous)))})"
+    carried = ("txn_date", *previous)
 
     if hot.hashes:
         sliced = _with_slices(transactions, tiebreak, hot)
-        numbered = _join_offsets(_number(sliced, _SLICE, order, row), _slice_offsets(sliced, row, hot), hot, customers)
-        number, prior = "_number + coalesce(_rows_before, 0)", "coalesce(_prior, _row_before)"
+        offsets = _slice_offsets(sliced.where(hot.condition), tiebreak, previous)
+        numbered = _join_offsets(_number(sliced, _SLICE, tiebreak, carried), offsets, hot, customers)
+        number = "_number + coalesce(_rows_before, 0)"
+        prior = {column: f"IF(_number > 1, _prior_{column}, _row_before.{column})" for column in carried}
     else:
-        numbered = _number(transactions, ["customer_id"], order, row)
-        numbered = numbered if customers is None else numbered.join(customers, "customer_id")
-        number, prior = "_number", "_prior"
+        numbered = _number(transactions, ["customer_id"], tiebreak, carried)
+        numbered = numbered if customers is None else numbered.join(customers.hint(_IN_PLACE), "customer_id")
+        number = "_number"
+        prior = {column: f"_prior_{column}" for column in carried}
 
     return numbered.selectExpr(
         *transactions.columns,
         f"{number} AS purchase_number",
-        f"datediff(txn_date, {prior}.txn_date) AS days_since_last_purchase",
-        *(f"{prior}.{column} AS previous_{column}" for column in previous),
-        *(column for column in (customers.columns if customers is not None else ()) if column != "customer_id"),
+        f"datediff(txn_date, {prior['txn_date']}) AS days_since_last_purchase",
+        *(f"{prior[column]} AS previous_{column}" for column in previous),
+        *([] if customers is None else customers.drop("customer_id").columns),
     )
 
 
-def _number(rows: DataFrame, within: Sequence[str], order: str, row: str) -> DataFrame:
-    window = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {order})"
-    return rows.selectExpr("*", f"bigint(row_number() {window}) AS _number", f"lag({row}) {window} AS _prior")
+def _number(rows: DataFrame, within: Sequence[str], tiebreak: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    window = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(('txn_date', *tiebreak))})"
+    priors = (f"lag({column}) {window} AS _prior_{column}" for column in carried)
+    return rows.selectExpr("*", f"bigint(row_number() {window}) AS _number", *priors)
 
 
 def _with_slices(transactions: DataFrame, tiebreak: Sequence[str], hot: HotKeys) -> DataFrame:
-    has_line_numbers = tiebreak and isinstance(transactions.schema[tiebreak[0]].dataType, IntegralType)
+    has_line_numbers = isinstance(transactions.schema[tiebreak[0]].dataType, IntegralType)
     block = f"{tiebreak[0]} div {_LINES_PER_SLICE}" if has_line_numbers else "0L"
+    # Keys that cannot be null attract no inferred filters, so both uses of the slice counts can share one shuffle.
     return transactions.selectExpr(
-        "*", f"IF({hot.condition}, unix_date(txn_date), 0) AS _day", f"IF({hot.condition}, {block}, 0L) AS _block"
+        "*",
+        f"coalesce(IF({hot.condition}, unix_date(txn_date), NULL), 0) AS _day",
+        f"coalesce(IF({hot.condition}, {block}, NULL), 0L) AS _block",
     )
 
 
-def _slice_offsets(sliced: DataFrame, row: str, hot: HotKeys) -> DataFrame:
-    """For each slice of a hot customer, how many rows precede it and which is the last of them.
+def _slice_offsets(hot_rows: DataFrame, tiebreak: Sequence[str], previous: Sequence[str]) -> DataFrame:
+    """For each slice, how many of its customer's rows precede it and which is the last of them.
 
     This is found within each day and then across days, so that no task sees all of a customer's slices either.
     """
 
-    def look_back(parts: DataFrame, within: str, order: str) -> DataFrame:
+    def look_back(parts: DataFrame, within: str, order: str, level: str) -> DataFrame:
         window = f"OVER (PARTITION BY {within} ORDER BY {order})"
         return parts.selectExpr(
-            "* EXCEPT (size, tail)", f"sum(size) {window} - size AS rows{order}", f"lag(tail) {window} AS tail{order}"
+            "* EXCEPT (size, tail)", f"sum(size) {window} - size AS {level}_rows", f"lag(tail) {window} AS {level}_tail"
         )
 
-    slices = sliced.where(hot.condition).groupBy(*_SLICE).agg(*named(size="count(*)", tail=f"max({row})"))
-    days = slices.groupBy("customer_id", "_day").agg(*named(size="sum(size)", tail="max(tail)"))
+    last_values = (f"max_by({column}, struct({', '.join(tiebreak)})) AS {column}" for column in previous)
+    last_row = f"struct({', '.join(('max(txn_date) AS txn_date', *last_values))})"
+    slices = hot_rows.groupBy(*_SLICE).agg(*named(size="count(*)", tail=last_row)).repartition("customer_id", "_day")
+    days = slices.groupBy("customer_id", "_day").agg(*named(size="sum(size)", tail="max_by(tail, _block)"))
     return (
-        look_back(slices, "customer_id, _day", "_block")
-        .join(look_back(days, "customer_id", "_day"), ["customer_id", "_day"])
-        .selectExpr(*_SLICE, "rows_day + rows_block AS _rows_before", "coalesce(tail_block, tail_day) AS _row_before")
+        look_back(slices, "customer_id, _day", "_block", "same_day")
+        .join(look_back(days, "customer_id", "_day", "earlier"), ["customer_id", "_day"])
+        .selectExpr(
+            *_SLICE,
+            "earlier_rows + same_day_rows AS _rows_before",
+            "coalesce(same_day_tail, earlier_tail) AS _row_before",
+        )
     )
 
 
 def _join_offsets(numbered: DataFrame, offsets: DataFrame, hot: HotKeys, customers: DataFrame | None) -> DataFrame:
     if customers is None:
-        return numbered.join(offsets, _SLICE, "left")
+        return numbered.join(offsets.hint(_IN_PLACE), _SLICE, "left")
     # The broadcast holds one row per hot key.
     sliced = offsets.join(F.broadcast(customers.where(hot.condition)), "customer_id")
     whole = customers.where(f"NOT ({hot.condition})").selectExpr("*", "0 AS _day", "0L AS _block")
-    return numbered.join(sliced.unionByName(whole, allowMissingColumns=True), _SLICE)
+    return numbered.join(sliced.unionByName(whole, allowMissingColumns=True).hint(_IN_PLACE), _SLICE)

@@ -9,7 +9,7 @@ from buyerscope.operators.journeys import JOURNEY_COLUMNS, JOURNEY_ORDER, with_j
 from buyerscope.operators.ranking import with_position
 from buyerscope.operators.skew import HotKeys, find_hot_keys, salted_join
 from buyerscope.operators.star import FIRST_CUSTOMER_ID
-from buyerscope.sources.scratch import pin
+from buyerscope.sources.scratch import pin, stage
 
 
 def merge_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
@@ -50,21 +50,18 @@ def merge_customers(stored: DataFrame, scored: DataFrame) -> DataFrame:
 def merge_journeys(stored: DataFrame, load: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """A load's new purchases, and the stored ones whose journey columns they disturb, with ``change_type``.
 
-    Only customers who occur in the load are renumbered. A purchase that is already stored is not added again.
-    ``stored`` has the columns of ``load`` and the journey columns.
+    Only customers who occur in the load are renumbered. A purchase that is repeated in the load, or already
+    stored, counts once. ``stored`` has the columns of ``load`` and the journey columns.
     """
     hot = hot or find_hot_keys(stored.select("customer_id").union(load.select("customer_id")), "customer_id")
-    journey = f"struct({', '.join(JOURNEY_COLUMNS)})"
     affected = salted_join(stored, load.select("customer_id").distinct(), hot, "purchase_id", "left_semi")
     values = {column: f"first({column})" for column in load.columns if column not in JOURNEY_ORDER}
-    history = (
-        affected.selectExpr(*load.columns, f"{journey} AS stored_journey")
-        .unionByName(load, allowMissingColumns=True)
-        .groupBy(*JOURNEY_ORDER)
-        .agg(*named(**values, stored_journey="first(stored_journey, true)"))
-    )
+    as_stored = {f"stored_{column}": f"max({column})" for column in JOURNEY_COLUMNS}
+    old_and_new = affected.unionByName(load, allowMissingColumns=True)
+    history = old_and_new.groupBy(*JOURNEY_ORDER).agg(*named(**values, **as_stored))
+    change_type = "IF(stored_purchase_number IS NULL, 'inserted', 'updated') AS change_type"
     return (
-        with_journeys(history, hot=hot)
-        .where(f"stored_journey IS DISTINCT FROM {journey}")
-        .selectExpr(*load.columns, *JOURNEY_COLUMNS, "IF(stored_journey IS NULL, 'inserted', 'updated') AS change_type")
+        with_journeys(stage(history, "affected_history"), hot=hot)
+        .where(" OR ".join(f"{column} IS DISTINCT FROM stored_{column}" for column in JOURNEY_COLUMNS))
+        .selectExpr(*load.columns, *JOURNEY_COLUMNS, change_type)
     )

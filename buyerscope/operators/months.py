@@ -8,9 +8,10 @@ from buyerscope.functions.sql import named
 
 
 def fill_months(series: DataFrame, key: str, first_day: str, last_day: str) -> DataFrame:
-    """Give every ``key`` a row for each month between two days, which are SQL expressions, with zeros where it has none.
+    """Give every ``key`` a row for each month between two days, with zeros where it has none.
 
-    ``series`` has one row per key and ``transaction_month``; its other columns are numbers.
+    ``series`` has one row per key and ``transaction_month``; its other columns are numbers. The two days are SQL
+    expressions, which may refer to the key.
     """
     measures = [column for column in series.columns if column not in (key, "transaction_month")]
     first_month = f"trunc({first_day}, 'month')"

@@ -20,7 +20,9 @@ REPORT_TITLE = "Customer Segmentation Report"
 REPORT_LINE = "Cluster %d: %d customers, Strategy: %s"
 
 
-def summarize_clusters(customers: DataFrame, model: SegmentModel, rules: StrategyRules = DEFAULTS.strategy) -> DataFrame:
+def summarize_clusters(
+    customers: DataFrame, model: SegmentModel, rules: StrategyRules = DEFAULTS.strategy
+) -> DataFrame:
     """One row per cluster with customers: their mean features, their count and the cluster's strategy."""
     means = {feature: f"avg({feature})" for feature in MODEL_FEATURES}
     return with_strategy(customers.groupBy("cluster").agg(*named(**means, customer_count="count(*)")), model, rules)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from buyerscope.errors import DataQualityError
 from buyerscope.functions.demand import total_spend
-from buyerscope.functions.sql import all_of, literal, named
+from buyerscope.functions.sql import all_of, first_match, literal, named
+from buyerscope.session import shuffle_partitions
 from buyerscope.settings import DEFAULTS, QualityRules
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 
@@ -48,15 +49,15 @@ def passing(rows: DataFrame, checks: Checks) -> DataFrame:
 
 def failing(rows: DataFrame, checks: Checks) -> DataFrame:
     """The other rows, unchanged, with the first check that they fail as ``reason``."""
-    branches = " ".join(f"WHEN ({condition}) IS NOT TRUE THEN {literal(rule)}" for rule, condition in checks.items())
-    return rows.where(f"({all_of(checks.values())}) IS NOT TRUE").selectExpr("*", f"CASE {branches} END AS reason")
+    reason = first_match((f"({condition}) IS NOT TRUE", literal(rule)) for rule, condition in checks.items())
+    return rows.where(f"({all_of(checks.values())}) IS NOT TRUE").selectExpr("*", f"{reason} AS reason")
 
 
-def valid_purchases(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules) -> DataFrame:
-    """Every sound purchase once, with its ``total_spend``."""
+def valid_purchases(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules, redelivered: bool = True) -> DataFrame:
+    """Every sound purchase once, with its ``total_spend``. Rows that cannot be ``redelivered`` need no shuffle."""
     sound = passing(purchases, purchase_checks(rules)).withColumn("total_spend", total_spend())
     # The id alone decides. Naming customer and date too lets later filters on them move below the shuffle.
-    return sound.dropDuplicates(["purchase_id", "customer_id", "txn_date"])
+    return sound.dropDuplicates(["purchase_id", "customer_id", "txn_date"]) if redelivered else sound
 
 
 def accepted_rows(rows: DataFrame, checks: Checks, key: str) -> DataFrame:
@@ -69,12 +70,13 @@ def rejected_rows(rows: DataFrame, checks: Checks, key: str, accepted: DataFrame
     """What :func:`accepted_rows` left out, with a ``reason``: failing rows, and all but one copy of the sound ones.
 
     The surplus copies are rebuilt from their count, in portions, so the copies of one line never meet in one task.
+    The number of those tasks is fixed, because adaptive execution would take the portions for tiny and merge them.
     """
     portion = f"least(deliveries - 1 - copies_before, {_COPIES_PER_TASK})"
     surplus = (
         accepted.where("deliveries > 1")
         .selectExpr("*", f"explode(sequence(0, deliveries - 2, {_COPIES_PER_TASK})) AS copies_before")
-        .repartition(key, "copies_before")
+        .repartition(shuffle_partitions(rows.sparkSession), key, "copies_before")
         .selectExpr(*rows.columns, f"explode(array_repeat('duplicate', int({portion}))) AS reason")
     )
     return failing(rows, checks).unionByName(surplus)
@@ -89,13 +91,13 @@ def violation_report(rows: DataFrame, checks: Checks, key: Sequence[str] | None
     failures = {rule: f"count_if(({condition}) IS NOT TRUE)" for rule, condition in checks.items()}
     counts = {"duplicates": "count(*) - 1", **failures}
     lines = ", ".join(f"{literal(rule)}, {order}, {rule}" for order, rule in enumerate(counts, start=1))
-    first_broken = " ".join(f"WHEN {rule} > 0 THEN {literal(rule)}" for rule in counts)
+    first_broken = first_match((f"{rule} > 0", literal(rule)) for rule in counts)
     return (
         rows.groupBy(*(key or rows.columns))
         .agg(*named(**counts, rows_checked="count(*)"))
         .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in (*counts, "rows_checked")))
         .selectExpr("*", f"stack({len(counts)}, {lines}) AS (rule, rule_order, violations)")
-        .selectExpr("rule", "rule_order", "violations", "rows_checked", f"rule <=> CASE {first_broken} END AS stops_run")
+        .selectExpr("rule", "rule_order", "violations", "rows_checked", f"rule <=> {first_broken} AS stops_run")
     )
 
 

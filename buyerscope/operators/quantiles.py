@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from buyerscope.functions.sql import is_finite, literal, named
+from buyerscope.functions.sql import first_match, is_finite, literal, named
 
 # The first pass knows no bounds, so its buckets grow with the logarithm of the value.
 _LOG_BUCKET = "bigint(signum(value) * log1p(abs(value)) * 64)"
@@ -73,13 +73,13 @@ def _holding(buckets: Sequence[_Bucket], rank: int) -> _Bucket:
 
 def _split(values: DataFrame, parents: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
     """Cut buckets into equal parts. The two ends of a bucket always part company, so narrowing comes to an end."""
-    which = " ".join(
-        f"WHEN col = {parent.column} AND value >= {literal(parent.low)} AND value <= {literal(parent.high)} THEN {index}"
+    which = first_match(
+        (f"col = {parent.column} AND value >= {literal(parent.low)} AND value <= {literal(parent.high)}", index)
         for index, parent in enumerate(parents)
     )
     low = f"get({literal([parent.low for parent in parents])}, parent)"
     width = f"get({literal([parent.high - parent.low for parent in parents])}, parent)"
-    inside = values.selectExpr(f"CASE {which} END AS parent", "value")
+    inside = values.selectExpr(f"{which} AS parent", "value")
     return _count(inside.selectExpr("*", f"bigint((value - {low}) / {width} * {_SPLITS}) AS bucket"), parents)
 
 

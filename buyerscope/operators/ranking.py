@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 
 from buyerscope.functions.sql import literal, named
+from buyerscope.session import shuffle_partitions
 from buyerscope.sources.scratch import pin
 
 # Spark pads the numbers of part files to five digits, so this many ranges are still written in name order.
@@ -46,11 +47,11 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: st
 def top_per_group(rows: DataFrame, group: str, key: str, score: str, count: int, name: str) -> DataFrame:
     """Each group's ``count`` rows with the highest ``score``, ranked from 1. The lower ``key`` wins a tie.
 
-    A group is first split into heats by key, and only the best of each heat meet for the final ranking.
+    Each task sends its best rows to one of a fixed number of heats, and only the best of each heat meet in the final.
     """
     order = f"ORDER BY _score DESC, {key}"
     return (
-        rows.selectExpr("*", f"{score} AS _score", f"pmod(hash({key}), {_HEATS}) AS _heat")
+        rows.selectExpr("*", f"{score} AS _score", f"spark_partition_id() % {_HEATS} AS _heat")
         .selectExpr("*", f"row_number() OVER (PARTITION BY {group}, _heat {order}) AS _place")
         .where(f"_place <= {count}")
         .selectExpr(*rows.columns, f"row_number() OVER (PARTITION BY {group} {order}) AS {name}")
@@ -59,7 +60,7 @@ def top_per_group(rows: DataFrame, group: str, key: str, score: str, count: int,
 
 
 def _sort_into_ranges(rows: DataFrame, order: Sequence[Column | str], **totals: str) -> tuple[DataFrame, list[Row]]:
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_RANGES:
+    if shuffle_partitions(rows.sparkSession) > _MAX_RANGES:
         ordered = rows.repartitionByRange(_MAX_RANGES, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)

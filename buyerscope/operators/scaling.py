@@ -6,9 +6,8 @@ from collections.abc import Hashable, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from buyerscope.errors import TooManyModelsError
 from buyerscope.functions.sql import literal, named
-from buyerscope.model import MAX_MODELS, MODEL_FEATURES, Scaler
+from buyerscope.model import MODEL_FEATURES, Scaler
 
 # A spread this small beside the values themselves is noise from summing doubles in different orders.
 NOISE = 1e-12
@@ -24,11 +23,11 @@ def fit_scaler(features: DataFrame, columns: Sequence[str] = MODEL_FEATURES) ->
     return _scaler(_statistics(features, columns).first(), columns)
 
 
-def fit_scalers(features: DataFrame, by: str, columns: Sequence[str] = MODEL_FEATURES) -> dict[Hashable, Scaler]:
-    """One scaler for each value of the column ``by``."""
-    groups = _statistics(features, columns, by).orderBy(by).take(MAX_MODELS + 1)
-    if len(groups) > MAX_MODELS:
-        raise TooManyModelsError(f"'{by}' has more than {MAX_MODELS} values; fit them in several runs")
+def fit_scalers(
+    features: DataFrame, by: str, count: int, columns: Sequence[str] = MODEL_FEATURES
+) -> dict[Hashable, Scaler]:
+    """One scaler for each of the ``count`` lowest values of the column ``by``, in ascending order."""
+    groups = _statistics(features, columns, by).orderBy(by).take(count)
     return {group[by]: _scaler(group, columns) for group in groups}
 
 

@@ -7,6 +7,7 @@ streams as well as on tables. Distances are Euclidean in scaled units, and the l
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,20 +79,31 @@ def with_segment_by(rows: DataFrame, models: Mapping[Hashable, SegmentModel], by
         return rows.selectExpr("*", "int(NULL) AS cluster")
     features = next(iter(models.values())).features
     clusters = max(len(model.centers) for model in models.values())
-    parts = ("mean", "scale", *(f"center{index}" for index in range(clusters)))
-    means, scales, *centers = columns = [[f"_{part}_{feature}" for feature in features] for part in parts]
+    means = [f"_mean_{feature}" for feature in features]
+    scales = [f"_scale_{feature}" for feature in features]
+    centers = [[f"_center{cluster}_{feature}" for feature in features] for cluster in range(clusters)]
 
-    def numbers(model: SegmentModel) -> list[float | None]:
-        unused = [[None] * len(features)] * (clusters - len(model.centers))
-        return [value for part in (model.scaler.means, model.scaler.scales, *model.centers, *unused) for value in part]
+    fields = [f"{by} {rows.schema[by].dataType.simpleString()}"]
+    fields += [f"{name} double" for name in chain(means, scales, *centers)]
+    numbers = [(key, *_as_numbers(model.reordered(features), clusters)) for key, model in models.items()]
+    joined = rows.join(F.broadcast(small_table(rows.sparkSession, numbers, ", ".join(fields))), by, "left")
 
-    fields = [f"{by} {rows.schema[by].dataType.simpleString()}", *(f"{name} double" for part in columns for name in part)]
-    table = [(key, *numbers(model.reordered(features))) for key, model in models.items()]
-    joined = rows.join(F.broadcast(small_table(rows.sparkSession, table, ", ".join(fields))), by, "left")
     scaled = [f"(double({feature}) - {mean}) / {scale}" for feature, mean, scale in zip(features, means, scales)]
     return _with_squares(joined, scaled, centers).selectExpr(*_kept(rows), f"{_nearest('_squares')} AS cluster")
 
 
+def offsets_from_center(model: SegmentModel) -> list[str]:
+    """SQL for how far a row lies from the center of its ``cluster`` along each feature, in scaled units."""
+    by_feature = zip(scaled_values(model.scaler), zip(*model.centers))
+    return [f"{value} - get({literal(coordinates)}, cluster)" for value, coordinates in by_feature]
+
+
+def _as_numbers(model: SegmentModel, clusters: int) -> list[float | None]:
+    """Means, scales and centers in one flat list, padded with nulls to the given number of clusters."""
+    padding = [None] * len(model.features) * (clusters - len(model.centers))
+    return list(chain(model.scaler.means, model.scaler.scales, *model.centers, padding))
+
+
 def _measure(rows: DataFrame, model: SegmentModel, within: str | None = None) -> DataFrame:
     centers = [[literal(value) for value in center] for center in model.centers]
     return _with_squares(rows, scaled_values(model.scaler, within), centers)

@@ -57,7 +57,8 @@ def with_own_strategy(rows: DataFrame, model: SegmentModel, rules: StrategyRules
 
 def saved_strategies(flat_models: DataFrame, rules: StrategyRules = DEFAULTS.strategy) -> DataFrame:
     """Centroids, thresholds and ``targeting_strategy`` of every cluster in a flat table of any number of models."""
-    centroid = {name: f"max(centroid) FILTER (WHERE feature = '{name}')" for name in ("recency", "frequency", "monetary")}
+    judged_on = ("recency", "frequency", "monetary")
+    centroid = {feature: f"max(centroid) FILTER (WHERE feature = '{feature}')" for feature in judged_on}
     thresholds = (
         f"percentile({feature}, {literal(probability)}) OVER (PARTITION BY saved_on) AS {name}"
         for name, (feature, probability) in _THRESHOLDS.items()

@@ -95,11 +95,8 @@ def winback_candidates(spark: SparkSession, data_dir: str, settings: Settings =
     """Inactive customers from the top quarter by spend, with their last purchase, for re-engagement campaigns."""
     purchases = Dataset(spark, data_dir, settings).purchases
     totals = features.purchase_totals(purchases, latest="max(struct(txn_date, purchase_id, product, region))")
-    customers = pin(
-        features.with_features(totals, settings.as_of).selectExpr(
-            "customer_id", *RFM_METRICS, "last_purchase", "latest.product AS last_product", "latest.region AS last_region"
-        )
-    )
+    latest = ("last_purchase", "latest.product AS last_product", "latest.region AS last_region")
+    customers = pin(features.with_features(totals, settings.as_of).selectExpr("customer_id", *RFM_METRICS, *latest))
     high_spend = above_quantile(customers, ["monetary"], Fraction(3, 4))
     return customers.where(f"recency > {settings.strategy.inactive_days} AND {high_spend}")
 
@@ -131,6 +128,7 @@ def monthly_rfm_snapshots(
 def feature_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How strongly each pair of model features overlaps, by value (Pearson) and by rank (Spearman)."""
     customers = pin(Dataset(spark, data_dir, settings).features)
-    ranks = mid_ranks(customers, "customer_id", {name: name for name in MODEL_FEATURES} | {"monetary": MONETARY_IN_CENTS})
-    by_value, by_rank = pearson(customers, MODEL_FEATURES, "pearson"), pearson(ranks, MODEL_FEATURES, "spearman")
+    ranked_on = {feature: feature for feature in MODEL_FEATURES} | {"monetary": MONETARY_IN_CENTS}
+    by_value = pearson(customers, MODEL_FEATURES, "pearson")
+    by_rank = pearson(mid_ranks(customers, "customer_id", ranked_on), MODEL_FEATURES, "spearman")
     return by_value.join(by_rank, ["feature_a", "feature_b"])

@@ -44,7 +44,8 @@ products AS (
     SELECT cluster, product, sum(total_spend) AS total_spend, count(DISTINCT customer_id) AS buyer_count
     FROM sales GROUP BY cluster, product
 )
-SELECT cluster, (row_number() OVER (PARTITION BY cluster ORDER BY round(total_spend, 2) DESC, product))::INT AS product_rank,
+SELECT cluster,
+    (row_number() OVER (PARTITION BY cluster ORDER BY round(total_spend, 2) DESC, product))::INT AS product_rank,
     product, total_spend, buyer_count,
     (total_spend / sum(total_spend) OVER (PARTITION BY cluster))
         / (sum(total_spend) OVER (PARTITION BY product) / sum(total_spend) OVER ()) AS lift
@@ -53,7 +54,8 @@ FROM products QUALIFY product_rank <= 5
 
 TOP_CUSTOMERS_PER_SEGMENT = f"""
 WITH {CUSTOMERS}
-SELECT cluster, (row_number() OVER (PARTITION BY cluster ORDER BY round(monetary, 2) DESC, customer_id))::INT AS spend_rank,
+SELECT cluster,
+    (row_number() OVER (PARTITION BY cluster ORDER BY round(monetary, 2) DESC, customer_id))::INT AS spend_rank,
     customer_id, recency, frequency, monetary
 FROM customers QUALIFY spend_rank <= 100
 """

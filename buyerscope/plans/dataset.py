@@ -13,8 +13,9 @@ from buyerscope.operators.quality import enforce_purchases, passing, purchase_ch
 from buyerscope.operators.scoring import with_segment
 from buyerscope.operators.skew import HotKeys, find_hot_keys
 from buyerscope.settings import DEFAULTS, Settings
-from buyerscope.sources.models import latest_model
-from buyerscope.sources.tables import read_table
+from buyerscope.sources.models import latest_model, read_models
+from buyerscope.sources.schemas import SCHEMAS
+from buyerscope.sources.tables import read_parquet, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class Dataset:
     @cached_property
     def deliveries(self) -> DataFrame:
         """All rows of ``purchases``. In a strict run they must first pass the quality gate."""
-        rows = self.table("purchases")
+        accepted = self.settings.accepted_location
+        rows = read_parquet(self.spark, accepted, SCHEMAS["purchases"]) if accepted else self.table("purchases")
         if self.settings.strict:
             enforce_purchases(rows, self.settings.rules)
         return rows
@@ -45,7 +47,11 @@ class Dataset:
     @cached_property
     def purchases(self) -> DataFrame:
         """The valid purchases, once each, with their ``total_spend``."""
-        return valid_purchases(self.deliveries, self.settings.rules)
+        return self.valid(self.deliveries)
+
+    def valid(self, deliveries: DataFrame) -> DataFrame:
+        """Like :attr:`purchases`, for a part of the deliveries."""
+        return valid_purchases(deliveries, self.settings.rules, redelivered=not self.settings.accepted_location)
 
     @cached_property
     def hot_customers(self) -> HotKeys:
@@ -57,14 +63,21 @@ class Dataset:
         """One row per customer with the five model features."""
         return customer_features(self.purchases, self.settings.as_of)
 
+    @cached_property
+    def models(self) -> DataFrame:
+        """The saved models, one per row."""
+        if self.settings.model_location:
+            return read_models(self.spark, self.settings.model_location)
+        return read_models(self.spark, table_path(self.folder, "stored_models"), SCHEMAS["stored_models"])
+
     @cached_property
     def model(self) -> SegmentModel:
-        """The latest stored model."""
-        return latest_model(self.table("stored_models"))[1]
+        """The latest saved model."""
+        return latest_model(self.models)[1]
 
     @cached_property
     def customers(self) -> DataFrame:
-        """The features with each customer's ``cluster`` under the latest stored model."""
+        """The features with each customer's ``cluster`` under the latest saved model."""
         return with_segment(self.features, self.model)
 
     @cached_property

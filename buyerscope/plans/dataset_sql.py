@@ -23,16 +23,16 @@ USABLE = " AND ".join(f"isfinite({feature}::DOUBLE)" for feature in _FEATURES)
 
 LATEST = "(SELECT max(saved_on) FROM stored_models)"
 
+_BY_FEATURE_NAME = ", ".join(
+    f"""means[list_position(features, '{feature}')] AS mean_{feature},
+    scales[list_position(features, '{feature}')] AS scale_{feature},
+    center[list_position(features, '{feature}')] AS z_{feature},
+    z_{feature} * scale_{feature} + mean_{feature} AS {feature}"""
+    for feature in _FEATURES
+)
+
 CENTERS = f"""centers AS (
-    SELECT saved_on, cluster::INT AS cluster, {
-        ", ".join(
-            f'''means[list_position(features, '{feature}')] AS mean_{feature},
-            scales[list_position(features, '{feature}')] AS scale_{feature},
-            center[list_position(features, '{feature}')] AS z_{feature},
-            z_{feature} * scale_{feature} + mean_{feature} AS {feature}'''
-            for feature in _FEATURES
-        )
-    }
+    SELECT saved_on, cluster::INT AS cluster, {_BY_FEATURE_NAME}
     FROM (SELECT *, unnest(centers) AS center, unnest(range(len(centers))) AS cluster FROM stored_models)
 )"""
 
@@ -51,7 +51,8 @@ STRATEGIES = f"""strategies AS (
     SELECT saved_on, cluster, recency, frequency, monetary, monetary_p75, frequency_median,
         {strategy_of("centers")} AS targeting_strategy
     FROM centers JOIN (
-        SELECT saved_on, quantile_cont(monetary, 0.75) AS monetary_p75, quantile_cont(frequency, 0.5) AS frequency_median
+        SELECT saved_on, quantile_cont(monetary, 0.75) AS monetary_p75,
+            quantile_cont(frequency, 0.5) AS frequency_median
         FROM centers GROUP BY saved_on
     ) USING (saved_on)
 ), labels AS (SELECT cluster, targeting_strategy FROM strategies WHERE saved_on = {LATEST})"""
@@ -94,7 +95,8 @@ DECILES = """metrics AS (
 ), edges AS (
     SELECT metric, list(DISTINCT low + (coalesce(high, low) - low) * (tenths % 10 / 10)) AS edges
     FROM (
-        SELECT metric, (len(sorted) - 1) * step AS tenths, sorted[tenths // 10 + 1] AS low, sorted[tenths // 10 + 2] AS high
+        SELECT metric, (len(sorted) - 1) * step AS tenths,
+            sorted[tenths // 10 + 1] AS low, sorted[tenths // 10 + 2] AS high
         FROM (SELECT metric, list(amount ORDER BY amount) AS sorted FROM metrics GROUP BY metric), range(11) AS t(step)
     ) GROUP BY metric
 ), deciles AS (

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,6 @@ from buyerscope.functions.sql import literal
 from buyerscope.operators.features import customer_features, purchase_totals, with_features
 from buyerscope.operators.journeys import JOURNEY_ORDER, with_journeys
 from buyerscope.operators.merges import merge_customers, merge_journeys, merge_totals
-from buyerscope.operators.quality import valid_purchases
 from buyerscope.operators.scoring import with_segment
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
@@ -40,19 +40,27 @@ def apply_totals(table: UpsertTable, load: str, totals: DataFrame) -> bool:
 
 
 def incremental_rfm_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    open_from: date | None = None,
 ) -> DataFrame:
     """Keep the customer features current by merging one booking quarter after another into a stored table.
 
     Quarters that are already applied are skipped. The others are totaled in a single pass over the purchases, and
-    each merge then reads only its own quarter's totals.
+    each merge then reads only its own quarter's totals. A quarter is applied once and for all, so one that may still
+    get bookings must wait: ``open_from`` is a day in the first such quarter, normally today.
     """
     table = customer_totals_table(spark, output_folder(spark, output))
-    deliveries = Dataset(spark, data_dir, settings).deliveries
+    data = Dataset(spark, data_dir, settings)
+    deliveries = data.deliveries
+    if open_from:
+        deliveries = deliveries.where(f"booked_at < trunc({literal(open_from)}, 'quarter')")
     pending = deliveries.selectExpr("*", "concat(year(booked_at), 'Q', quarter(booked_at)) AS load").where(
         f"NOT array_contains({literal(table.applied_loads())}, load)"
     )
-    totals = purchase_totals(valid_purchases(pending, settings.rules), ("load", "customer_id"))
+    totals = purchase_totals(data.valid(pending), ("load", "customer_id"))
     loads = stage(totals, "loads", partition_by="load")
     for (load,) in sorted(loads.select("load").distinct().collect()):
         apply_totals(table, load, loads.where(f"load = {literal(load)}"))
@@ -65,7 +73,7 @@ def customer_dimension_upsert(
     """Publish the customer dimension as known at the cutoff, then refresh it without changing any surrogate key."""
     data = Dataset(spark, data_dir, settings)
     cutoff = literal(settings.cutoff)
-    known = valid_purchases(data.deliveries.where(f"txn_date < {cutoff} AND booked_at < {cutoff}"), settings.rules)
+    known = data.valid(data.deliveries.where(f"txn_date < {cutoff} AND booked_at < {cutoff}"))
     at_cutoff = with_segment(customer_features(known, settings.last_training_day), data.model)
 
     table = _tracked_table(spark, output, "customer_keys", ["customer_id"], _DIMENSION_SCHEMA)
@@ -86,11 +94,9 @@ def late_rows_journey_repair(
 ) -> DataFrame:
     """Store the journeys as booked before the cutoff, then merge the later bookings and repair what they disturb."""
     data = Dataset(spark, data_dir, settings)
-    early, late = (
-        valid_purchases(data.deliveries.where(f"booked_at {side} {literal(settings.cutoff)}"), settings.rules)
-        .selectExpr(*JOURNEY_ORDER)
-        for side in ("<", ">=")
-    )
+    cutoff = literal(settings.cutoff)
+    early = data.sound_deliveries.where(f"booked_at < {cutoff}").selectExpr(*JOURNEY_ORDER).distinct()
+    late = data.sound_deliveries.where(f"booked_at >= {cutoff}").selectExpr(*JOURNEY_ORDER)
     first_load = with_journeys(early, hot=data.hot_customers).selectExpr("*", "'inserted' AS change_type")
 
     table = _tracked_table(spark, output, "journeys", JOURNEY_ORDER, _TRANSACTIONS_SCHEMA)
@@ -100,7 +106,7 @@ def late_rows_journey_repair(
     return _changes_by(table, repair)
 
 
-def _tracked_table(spark: SparkSession, output: str | None, name: str, key: list[str], schema: str) -> UpsertTable:
+def _tracked_table(spark: SparkSession, output: str | None, name: str, key: Sequence[str], schema: str) -> UpsertTable:
     """A table whose rows also name the load that last wrote them."""
     path = child(output_folder(spark, output), name)
     return UpsertTable(spark, path, key, StructType.fromDDL(f"{schema}, load string"))

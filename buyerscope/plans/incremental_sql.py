@@ -15,7 +15,8 @@ CUSTOMER_DIMENSION_UPSERT = f"""
 WITH {CUSTOMERS}, {_FIRST_LOAD}, {features("early", "2024-06-30", "first_load")}, {scored("published", "early")}
 SELECT customer_id, 2999 + row_number() OVER (ORDER BY p.cluster IS NULL, customer_id) AS customer_dim_id, c.cluster,
     p.cluster AS previous_cluster,
-    CASE WHEN p.cluster IS NULL THEN 'inserted' WHEN p.cluster <> c.cluster THEN 'updated' ELSE 'unchanged' END AS change_type
+    CASE WHEN p.cluster IS NULL THEN 'inserted'
+         WHEN p.cluster <> c.cluster THEN 'updated' ELSE 'unchanged' END AS change_type
 FROM customers c LEFT JOIN published p USING (customer_id)
 """
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,19 @@ from buyerscope.sources.sinks import write_table
 from buyerscope.sources.tables import read_table
 
 
-def write_quarantine(
+def write_accepted(
     rows: DataFrame, checks: quality.Checks, key: str, folder: str, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write and return ``accepted_<name>`` and ``rejected_<name>``, which together hold every input row."""
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Write ``accepted_<name>``. Returns it, and a function that writes all other rows to ``rejected_<name>``.
+
+    Nothing depends on the rejected rows, so a caller can have them written alongside its next step.
+    """
     accepted = write_table(quality.accepted_rows(rows, checks, key), folder, f"accepted_{name}")
-    rejected = write_table(quality.rejected_rows(rows, checks, key, accepted), folder, f"rejected_{name}")
-    return accepted.drop("deliveries"), rejected
+
+    def write_rejected() -> DataFrame:
+        return write_table(quality.rejected_rows(rows, checks, key, accepted), folder, f"rejected_{name}")
+
+    return accepted.drop("deliveries"), write_rejected
 
 
 def validate_purchases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,21 +48,42 @@ def validate_purchases(spark: SparkSession, data_dir: str, settings: Settings =
 def quarantine_purchases(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Split purchases into an accepted and a rejected table, and list the rejections with their reasons."""
-    deliveries = Dataset(spark, data_dir, settings).deliveries
+    """Split the raw purchases into an accepted and a rejected table, and list the rejections with their reasons."""
+    deliveries = Dataset(spark, data_dir, replace(settings, accepted_location=None)).deliveries
     checks = quality.purchase_checks(settings.rules)
-    _, rejected = write_quarantine(deliveries, checks, "purchase_id", output_folder(spark, output), "purchases")
+    _, write_rejected = write_accepted(deliveries, checks, "purchase_id", output_folder(spark, output), "purchases")
     counts = named(deliveries="count(*) + int(reason = 'duplicate')", rejected_rows="count(*)")
-    return rejected.groupBy("purchase_id", "reason").agg(*counts)
+    return write_rejected().groupBy("purchase_id", "reason").agg(*counts)
 
 
-def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_purchases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List purchases that agree in all business columns, telling redeliveries from lines booked separately."""
-    return quality.duplicate_groups(read_table(spark, data_dir, "purchases")).selectExpr(
+    return quality.duplicate_groups(Dataset(spark, data_dir, settings).deliveries).selectExpr(
         "first_purchase_id", "customer_id", "txn_date", "row_count", "purchase_count", "redeliveries"
     )
 
 
+def unlisted_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Products without a band and regions without metadata, with the sales at stake, for whoever keeps those lists.
+
+    ``listed_as`` is a listed name that differs only in case, surrounding spaces or Unicode form, if there is one.
+    """
+    data = Dataset(spark, data_dir, settings)
+    loosely = "collate(trim(name), 'UNICODE_CI') AS spelling"
+    products = data.table("price_bands").selectExpr("'product' AS kind", "product AS name")
+    listed = products.union(data.table("region_metadata").selectExpr("'region'", "region"))
+    spellings = listed.selectExpr("*", loosely).groupBy("kind", "spelling").agg(*named(listed_as="min(name)"))
+    return (
+        data.purchases.unpivot("total_spend", ["product", "region"], "kind", "name")
+        .groupBy("kind", "name")
+        .agg(*named(purchase_count="count(*)", total_spend="sum(total_spend)"))
+        .join(listed, ["kind", "name"], "left_anti")
+        .selectExpr("*", loosely)
+        .join(spellings, ["kind", "spelling"], "left")
+        .selectExpr("kind", "name", "listed_as", "purchase_count", "total_spend")
+    )
+
+
 def enrich_purchases(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,15 +120,19 @@ def prepare_transactions(
     """
     lines = read_table(spark, data_dir, "demand_lines")
     priced = with_catalog_price(lines, read_table(spark, data_dir, "price_bands"), settings.strict)
-    adjusted = with_adjusted_units(priced, settings.demand, settings.rules).selectExpr(*priced.columns, "units_purchased")
+    stages = with_adjusted_units(priced, settings.demand, settings.rules)
+    adjusted = stages.selectExpr(*priced.columns, "units_purchased")
 
     complete, in_range = quality.completeness_check(lines.columns), quality.range_checks(settings.rules)
     if settings.strict:
         quality.enforce(adjusted, {**in_range, **complete}, ["line_id"])
     folder = output_folder(spark, output)
     checks = {**complete, "unknown_product": "status <> 'unknown_product'", **in_range}
-    accepted, _ = write_quarantine(adjusted, checks, "line_id", folder, "lines")
-    return write_table(transaction_table(accepted, "line_id"), folder, "transactions")
+    accepted, write_rejected = write_accepted(adjusted, checks, "line_id", folder, "lines")
+    transactions, _ = side_by_side(
+        spark, lambda: write_table(transaction_table(accepted, "line_id"), folder, "transactions"), write_rejected
+    )
+    return transactions
 
 
 def ingest_till_exports(
@@ -115,15 +147,14 @@ def ingest_till_exports(
     Sound rows are written to ``till_transactions``, the others with their original text to ``rejected_till_exports``.
     """
     exports = parse_text_export(read_table(spark, data_dir, "till_exports"), "export_id", column_map, settings.rules)
-    accepted = exports.where("status = 'ok'").drop("original", "status")
-    rejected = exports.where("status <> 'ok'").selectExpr("original.*", "status")
     folder = output_folder(spark, output)
-    side_by_side(
-        spark,
-        lambda: write_table(accepted, folder, "till_transactions"),
-        lambda: write_table(rejected, folder, "rejected_till_exports"),
-    )
-    return exports.drop("original")
+    exports.persist()
+    try:
+        accepted = write_table(exports.where("status = 'ok'").drop("original", "status"), folder, "till_transactions")
+        rejected = write_table(exports.where("status <> 'ok'"), folder, "rejected_till_exports")
+    finally:
+        exports.unpersist()
+    return accepted.selectExpr("*", "'ok' AS status").unionByName(rejected.drop("original"))
 
 
 def temporal_split(
@@ -134,16 +165,16 @@ def temporal_split(
     cutoff: date | None = None,
 ) -> DataFrame:
     """Write the valid purchases to a ``train`` table, before the month of the cutoff, and a ``test`` table."""
+    data = Dataset(spark, data_dir, settings)
     folder = output_folder(spark, output)
 
     def write(deliveries: DataFrame, split: str) -> DataFrame:
-        purchases = quality.valid_purchases(deliveries, settings.rules)
-        written = write_table(purchases.withColumn("transaction_month", transaction_month("txn_date")), folder, split)
-        return written.selectExpr(
+        purchases = data.valid(deliveries).withColumn("transaction_month", transaction_month("txn_date"))
+        return write_table(purchases, folder, split).selectExpr(
             "purchase_id", "customer_id", "txn_date", "transaction_month", f"{literal(split)} AS split"
         )
 
-    early, late = split_by_time(Dataset(spark, data_dir, settings).deliveries, (cutoff or settings.cutoff).replace(day=1))
+    early, late = split_by_time(data.deliveries, (cutoff or settings.cutoff).replace(day=1))
     train, test = side_by_side(spark, lambda: write(early, "train"), lambda: write(late, "test"))
     return train.unionByName(test)
 

@@ -35,6 +35,19 @@ SELECT min(purchase_id) AS first_purchase_id, customer_id, txn_date, count(*) AS
 FROM purchases GROUP BY customer_id, txn_date, product, region, units_purchased, unit_price HAVING count(*) > 1
 """
 
+UNLISTED_NAMES = f"""
+WITH {VALID},
+listed(kind, name) AS (SELECT 'product', product FROM price_bands UNION SELECT 'region', region FROM region_metadata),
+unlisted AS (
+    SELECT kind, name, count(*) AS purchase_count, sum(total_spend) AS total_spend
+    FROM (UNPIVOT valid ON product, region INTO NAME kind VALUE name) ANTI JOIN listed USING (kind, name) GROUP BY ALL
+)
+SELECT u.kind, u.name, min(l.name) AS listed_as, purchase_count, total_spend
+FROM unlisted u LEFT JOIN listed l
+    ON u.kind = l.kind AND lower(nfc_normalize(trim(u.name, ' '))) = lower(nfc_normalize(trim(l.name, ' ')))
+GROUP BY ALL
+"""
+
 ENRICH_PURCHASES = f"WITH {VALID}, {journeys()} SELECT * EXCLUDE (booked_at) FROM journeys"
 
 PRICE_FROM_CATALOG = """

@@ -41,6 +41,17 @@ SELECT cluster, coalesce(size, 0) AS customer_count, coalesce(squares, 0) AS wcs
 FROM centers LEFT JOIN members USING (cluster) WHERE saved_on = {LATEST}
 """
 
+SEGMENT_SEPARATION = f"""
+WITH {CUSTOMERS},
+amounts AS (
+    SELECT *, avg(amount) OVER (PARTITION BY feature, cluster) AS cluster_mean
+    FROM (UNPIVOT customers ON COLUMNS(* EXCLUDE (customer_id, cluster, distance)) INTO NAME feature VALUE amount)
+)
+SELECT feature, var_pop(cluster_mean) AS between_variance, avg((amount - cluster_mean) ** 2) AS within_variance,
+    var_pop(cluster_mean) / nullif(var_pop(amount), 0) AS explained_share
+FROM amounts GROUP BY feature
+"""
+
 FEATURE_DRIFT = f"""
 WITH scaler AS (
     SELECT unnest(features) AS feature, unnest(means) AS mean, unnest(scales) AS scale

@@ -25,7 +25,9 @@ class ReportTables(NamedTuple):
     def reconciliation(self) -> DataFrame:
         """Per cluster, the summary's customer count beside what the other two tables hold."""
         segments = self.segments.groupBy("cluster").agg(*named(segment_rows="count(*)"))
-        sales = self.transactions.groupBy("cluster").agg(*named(transaction_rows="count(*)", total_spend="sum(total_spend)"))
+        sales = self.transactions.groupBy("cluster").agg(
+            *named(transaction_rows="count(*)", total_spend="sum(total_spend)")
+        )
         summary = self.summary.selectExpr("cluster", "targeting_strategy", "customer_count")
         return summary.join(segments, "cluster", "left").join(sales, "cluster", "left").fillna(0)
 
@@ -41,7 +43,9 @@ def write_star_schema(star: StarSchema, folder: str) -> StarSchema:
     return StarSchema(*_write_all(tables, folder, "parquet"))
 
 
-def write_report_tables(star: StarSchema, summary: DataFrame, folder: str, file_format: str = "parquet") -> ReportTables:
+def write_report_tables(
+    star: StarSchema, summary: DataFrame, folder: str, file_format: str = "parquet"
+) -> ReportTables:
     """Write the report tables in full, as Parquet or as CSV with headers, and return them as read back."""
     tables = {"Transactions": star.fact, "Cluster_Summary": summary, "Customer_Segments": star.customers}
     return ReportTables(*_write_all(tables, folder, file_format))

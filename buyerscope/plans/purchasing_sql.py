@@ -6,15 +6,16 @@ CALENDAR_DEMAND_PROFILE = f"""
 WITH {VALID},
 kinds AS (
     SELECT product,
-        CASE WHEN quarter(txn_date) = 4 THEN 'q4' WHEN month(txn_date) IN (6, 7, 8) THEN 'summer' ELSE 'other' END AS season,
+        CASE WHEN quarter(txn_date) = 4 THEN 'q4'
+             WHEN month(txn_date) IN (6, 7, 8) THEN 'summer' ELSE 'other' END AS season,
         is_holiday, (day_of_week > 4)::INT AS is_weekend, count(*) AS purchase_count, avg(units_purchased) AS mean_units
     FROM valid GROUP BY ALL
 ), plain AS (
     SELECT product, mean_units AS plain_units FROM kinds WHERE season = 'other' AND is_holiday = 0 AND is_weekend = 0
 )
 SELECT kinds.*, mean_units / plain_units AS observed_factor,
-    ((1 + is_holiday * 0.3 + is_weekend * 0.2) * CASE season WHEN 'q4' THEN 1.4 WHEN 'summer' THEN 0.8 ELSE 1 END)::DOUBLE
-        AS configured_factor
+    ((1 + is_holiday * 0.3 + is_weekend * 0.2)
+        * CASE season WHEN 'q4' THEN 1.4 WHEN 'summer' THEN 0.8 ELSE 1 END)::DOUBLE AS configured_factor
 FROM kinds LEFT JOIN plain USING (product)
 """
 
@@ -27,7 +28,8 @@ activity AS (
     FROM valid JOIN members USING (customer_id) GROUP BY ALL
 )
 SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size,
-    coalesce(buyers, 0) AS active_customers, coalesce(spend, 0) AS total_spend, active_customers / cohort_size AS retention
+    coalesce(buyers, 0) AS active_customers, coalesce(spend, 0) AS total_spend,
+    active_customers / cohort_size AS retention
 FROM cohorts JOIN months ON month >= cohort_month LEFT JOIN activity USING (cohort_month, month)
 """
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.functions.sql import literal, named, share_of
+from buyerscope.functions.sql import first_match, literal, named, share_of
 from buyerscope.model import MODEL_FEATURES
 from buyerscope.operators.features import features_around, month_end_features
 from buyerscope.operators.scoring import classify, scorable, with_margins, with_segment, with_segment_by
 from buyerscope.operators.strategies import saved_strategies, with_strategy
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
-from buyerscope.sources.models import all_models, flatten_models, load_model, read_models, save_models
+from buyerscope.sources.models import all_models, flatten_models, load_model, nest_models, save_models
 from buyerscope.sources.scratch import output_folder
-from buyerscope.sources.tables import read_table, table_path
+from buyerscope.sources.tables import read_parquet, table_path
 
 # The ``from_cluster`` of a customer who had not bought yet.
 NEW_CUSTOMER = -1
@@ -27,21 +27,21 @@ def predict(model_location: str, rows: DataFrame) -> DataFrame:
     return classify(rows, load_model(rows.sparkSession, model_location))
 
 
-def predict_segment(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
+def predict_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Classify every scoring request with the latest saved model, rejecting those with an unusable feature."""
     # A declared schema would turn a missing feature column into nulls instead of an error.
-    requests = spark.read.parquet(table_path(data_dir, "score_requests"))
-    answers = predict(model_location or table_path(data_dir, "stored_models"), requests)
+    requests = read_parquet(spark, table_path(data_dir, "score_requests"))
+    answers = predict(settings.model_location or table_path(data_dir, "stored_models"), requests)
     return answers.selectExpr("request_id", "customer_id", "cluster", "status").distinct()
 
 
-def predict_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_with_model_in_force(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay scoring history: classify each usable request with the last model saved on or before its day."""
-    data = Dataset(spark, data_dir)
-    models = all_models(data.table("stored_models"))
-    newest_first = " ".join(f"WHEN date(requested_at) >= {literal(day)} THEN {literal(day)}" for day in models)
-    in_force = f"CASE {newest_first} END" if models else "date(NULL)"
-    requests = data.requests.where(scorable()).selectExpr("*", f"{in_force} AS saved_on")
+    data = Dataset(spark, data_dir, settings)
+    models = all_models(data.models)
+    newest_first = [literal(day) for day in sorted(models, reverse=True)]
+    in_force = first_match((f"date(requested_at) >= {day}", day) for day in newest_first)
+    requests = data.requests.where(scorable()).selectExpr("*", f"date({in_force}) AS saved_on")
     return with_segment_by(requests, models, "saved_on").selectExpr("request_id", "saved_on", "cluster")
 
 
@@ -53,13 +53,15 @@ def score_customers(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def assign_strategies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The marketing strategy of every cluster of every saved model, with the figures that decide it."""
-    return saved_strategies(flatten_models(read_table(spark, data_dir, "stored_models")), settings.strategy)
+    return saved_strategies(flatten_models(Dataset(spark, data_dir, settings).models), settings.strategy)
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_roundtrip(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the stored models as a flat table, load them again, and list their centers in scaled and original units."""
-    location = save_models(read_table(spark, data_dir, "stored_models"), output_folder(spark, output))
-    return flatten_models(read_models(spark, location))
+    saved = save_models(Dataset(spark, data_dir, settings).models, output_folder(spark, output))
+    return flatten_models(nest_models(saved))
 
 
 def assignment_margins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,6 +84,20 @@ def segment_history(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def segment_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How likely a customer is to be in each segment one month end later, for forecasting segment sizes."""
+    data = Dataset(spark, data_dir, settings)
+    next_month = "lead(cluster) OVER (PARTITION BY customer_id ORDER BY as_of)"
+    return (
+        with_segment(month_end_features(data.purchases, settings.as_of), data.model)
+        .selectExpr("cluster AS from_cluster", f"{next_month} AS to_cluster")
+        .where("to_cluster IS NOT NULL")
+        .groupBy("from_cluster", "to_cluster")
+        .agg(*named(customer_months="count(*)"))
+        .selectExpr("*", f"{share_of('customer_months', 'from_cluster')} AS probability")
+    )
+
+
 def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers by their segment on the eve of the cutoff and at the end. Newcomers come from cluster -1."""
     data = Dataset(spark, data_dir, settings)

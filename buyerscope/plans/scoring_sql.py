@@ -35,8 +35,9 @@ WITH {CUSTOMERS}, {STRATEGIES} SELECT * EXCLUDE (distance) FROM customers JOIN l
 ASSIGN_STRATEGIES = f"WITH {CENTERS}, {STRATEGIES} SELECT * FROM strategies"
 
 MODEL_ROUNDTRIP = """
-SELECT saved_on, c::INT AS cluster, features[f + 1] AS feature, f::INT AS feature_position, means[f + 1] AS feature_mean,
-    scales[f + 1] AS feature_scale, centers[c + 1][f + 1] AS center, center * feature_scale + feature_mean AS centroid
+SELECT saved_on, c::INT AS cluster, features[f + 1] AS feature, f::INT AS feature_position,
+    means[f + 1] AS feature_mean, scales[f + 1] AS feature_scale, centers[c + 1][f + 1] AS center,
+    center * feature_scale + feature_mean AS centroid
 FROM stored_models, range(len(centers)) AS clusters(c), range(len(features)) AS positions(f)
 """
 
@@ -55,10 +56,19 @@ runs AS (
     FROM history
 )
 SELECT customer_id, min(as_of) AS valid_from,
-    lead(min(as_of)) OVER (PARTITION BY customer_id ORDER BY min(as_of)) AS valid_to, cluster, count(*)::INT AS month_count
+    lead(min(as_of)) OVER (PARTITION BY customer_id ORDER BY min(as_of)) AS valid_to,
+    cluster, count(*)::INT AS month_count
 FROM runs GROUP BY customer_id, cluster, run
 """
 
+SEGMENT_TRANSITIONS = f"""
+WITH {VALID}, {MONTHS}, {SNAPSHOTS}, {CENTERS}, {scored("history", "snapshots", "customer_id, as_of")}
+SELECT a.cluster AS from_cluster, b.cluster AS to_cluster, count(*) AS customer_months,
+    count(*) / sum(count(*)) OVER (PARTITION BY a.cluster) AS probability
+FROM history a JOIN history b ON a.customer_id = b.customer_id AND b.as_of = last_day(a.as_of + 1)
+GROUP BY a.cluster, b.cluster
+"""
+
 SEGMENT_MIGRATION = f"""
 WITH {CUSTOMERS}, {features("early", "2024-06-30")}, {scored("at_cutoff", "early")}
 SELECT coalesce(a.cluster, -1) AS from_cluster, b.cluster AS to_cluster, count(*) AS customer_count,

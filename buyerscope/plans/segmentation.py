@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.demand import total_spend
 from buyerscope.model import MODEL_FEATURES, SegmentModel
+from buyerscope.operators.adapters import with_line_numbers
 from buyerscope.operators.clustering.selection import sweep_cluster_counts
 from buyerscope.operators.profiles import summarize_clusters
 from buyerscope.operators.quality import enforce_purchases, purchase_checks
 from buyerscope.operators.scoring import with_segment
 from buyerscope.operators.star import StarSchema, prepare_star
 from buyerscope.plans import publishing
-from buyerscope.plans.ingestion import write_quarantine
+from buyerscope.plans.ingestion import write_accepted
 from buyerscope.plans.training import sweep_table
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.models import save_model
+from buyerscope.sources.schemas import BUSINESS_COLUMNS
 from buyerscope.sources.scratch import output_folder, pin
 from buyerscope.sources.sinks import write_table
-from buyerscope.sources.tables import read_table
+from buyerscope.sources.tables import read_parquet, read_table, require_columns, scan_transactions, table_path
 
 
 class Segmentation(NamedTuple):
@@ -44,12 +46,14 @@ def run_segmentation(
     its predecessor, so a run that was stopped is repaired by running it again.
     """
     spark = deliveries.sparkSession
+    deliveries = with_line_numbers(deliveries)
     if settings.strict:
         enforce_purchases(deliveries, settings.rules)
-    accepted, _ = write_quarantine(deliveries, purchase_checks(settings.rules), "purchase_id", output, "purchases")
+    checks = purchase_checks(settings.rules)
+    accepted, write_rejected = write_accepted(deliveries, checks, "purchase_id", output, "purchases")
 
     prepared = prepare_star(accepted.withColumn("total_spend", total_spend()), region_metadata, settings.as_of)
-    sweep = sweep_cluster_counts(prepared.customers, settings.fit)
+    sweep, _ = side_by_side(spark, lambda: sweep_cluster_counts(prepared.customers, settings.fit), write_rejected)
     model = sweep.model
     summary = pin(summarize_clusters(with_segment(prepared.customers, model), model, settings.strategy))
 
@@ -70,9 +74,23 @@ def run_segmentation(
 
 
 def segment_customers(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    column_map: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the whole job on a data folder, and return the written customer dimension with the features behind it."""
-    deliveries, metadata = (read_table(spark, data_dir, name) for name in ("purchases", "region_metadata"))
+    """Run the whole job on a data folder, and return the written customer dimension with the features behind it.
+
+    ``column_map`` names the columns of a ``purchases`` table that does not follow the declared schema.
+    """
+    as_stored = read_parquet(spark, table_path(data_dir, "purchases"))
+    if column_map is None:
+        # Under the declared schema a missing column reads as nulls, and the run would publish empty tables.
+        require_columns(as_stored, ("purchase_id", *BUSINESS_COLUMNS))
+        deliveries = read_table(spark, data_dir, "purchases")
+    else:
+        deliveries = scan_transactions(spark, as_stored, column_map)
+    metadata = read_table(spark, data_dir, "region_metadata")
     result = run_segmentation(deliveries, metadata, output_folder(spark, output), settings)
     return result.star.customers.join(result.features, "customer_id")

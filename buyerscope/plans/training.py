@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +10,21 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.sql import named, share_of
 from buyerscope.model import MODEL_FEATURES, SegmentModel
-from buyerscope.operators.clustering.kmeans import fit_each_start, fit_model, fit_models_by, refit
+from buyerscope.operators.clustering.kmeans import fit_each_start, fit_model, refit, with_group_segments
 from buyerscope.operators.clustering.selection import Sweep, sweep_cluster_counts
 from buyerscope.operators.deciles import above_quantile
 from buyerscope.operators.features import customer_features, features_around
-from buyerscope.operators.scoring import scorable, with_segment, with_segment_by
+from buyerscope.operators.scoring import scorable, with_segment
 from buyerscope.operators.strategies import cluster_centroids
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
-from buyerscope.sources.models import latest_model, load_model, save_model
+from buyerscope.sources.models import latest_model, load_model, save_model, save_successor
 from buyerscope.sources.scratch import output_folder, pin
 from buyerscope.sources.sinks import write_table
 from buyerscope.sources.tables import small_table
 
 _CENTER_FIELDS = ", ".join(f"center_{feature} double" for feature in MODEL_FEATURES)
+_MAX_BROADCAST_COMBINATIONS = 100_000
 
 
 def sweep_table(spark: SparkSession, sweep: Sweep) -> DataFrame:
@@ -50,6 +50,15 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, settings: Settings
     return sweep_table(spark, sweep_cluster_counts(features, settings.fit))
 
 
+def elbow_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The elbow plot: each number of clusters' WCSS, the share of variance it explains, and its gain over one fewer."""
+    features = pin(Dataset(spark, data_dir, settings).features.drop("customer_id"))
+    wcss = sweep_cluster_counts(features, replace(settings.fit, silhouette_clusters=1)).elbow_curve
+    explained = {k: 1 - cost / wcss[1] if k > 1 else 0.0 for k, cost in wcss.items()}
+    rows = [(k, wcss[k], share, share - explained[k - 1] if k > 1 else None) for k, share in explained.items()]
+    return small_table(spark, rows, "k int, wcss double, explained_share double, gain double")
+
+
 def train_save_predict(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -71,10 +80,10 @@ def refit_from_stored_model(
 ) -> DataFrame:
     """Refit the latest saved model from its own centers, so segment numbers carry over, and save it as a new one."""
     data = Dataset(spark, data_dir, settings)
-    saved_on, stored = latest_model(data.table("stored_models"))
+    saved_on, stored = latest_model(data.models)
     fit = refit(pin(data.features.drop("customer_id")), stored, settings.fit.max_iterations)
     model = SegmentModel.of(stored.scaler, fit.centers)
-    save_model(spark, model, output_folder(spark, output), max(settings.as_of, saved_on + timedelta(days=1)))
+    save_successor(spark, model, output_folder(spark, output), saved_on, settings.as_of)
     rows = [
         (cluster, int(size), *centroid, float(cost))
         for cluster, (size, centroid, cost) in enumerate(zip(fit.sizes, model.reordered().centroids, fit.costs))
@@ -113,7 +122,7 @@ def segments_per_region(spark: SparkSession, data_dir: str, settings: Settings =
     data = Dataset(spark, data_dir, settings)
     purchases = data.purchases.join(data.table("region_metadata"), "region", "left_semi")
     features = pin(customer_features(purchases, settings.as_of, ("region", "customer_id")))
-    return with_segment_by(features, fit_models_by(features, "region", settings.fit), "region")
+    return with_group_segments(features, "region", settings.fit)
 
 
 def segments_without_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,4 +144,6 @@ def segment_stability(spark: SparkSession, data_dir: str, settings: Settings = D
         customers = with_segment(customers, model, label)
     labeled = pin(customers.selectExpr("customer_id", *labels))
     together = labeled.groupBy(*labels).count().selectExpr(*labels, f"{share_of('count', labels[0])} AS stability")
+    if settings.fit.clusters**fits <= _MAX_BROADCAST_COMBINATIONS:
+        together = F.broadcast(together)
     return labeled.join(together, labels).selectExpr("customer_id", *labels, "stability")

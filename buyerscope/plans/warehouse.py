@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import named
 from buyerscope.operators import star
 from buyerscope.operators.features import purchase_totals, with_features
-from buyerscope.operators.journeys import JOURNEY_ORDER
+from buyerscope.operators.journeys import JOURNEY_ORDER, first_purchases
 from buyerscope.operators.profiles import summarize_clusters
 from buyerscope.operators.scoring import with_segment
 from buyerscope.plans import publishing
@@ -44,8 +45,8 @@ def customer_dimension(spark: SparkSession, data_dir: str, settings: Settings =
 def fact_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rows: int = 5) -> DataFrame:
     """The first fact rows in journey order. Only their customers are numbered and scored, not the whole fact."""
     data = Dataset(spark, data_dir, settings)
-    in_fact = data.purchases.join(data.table("region_metadata"), "region", "left_semi")
-    first = in_fact.selectExpr(*JOURNEY_ORDER, "total_spend").orderBy(*JOURNEY_ORDER).take(rows)
+    in_fact = data.sound_deliveries.join(data.table("region_metadata"), "region", "left_semi")
+    first = first_purchases(in_fact.select(*JOURNEY_ORDER, total_spend()), rows)
     shown = small_table(
         spark,
         [(row_no, *row) for row_no, row in enumerate(first, start=1)],

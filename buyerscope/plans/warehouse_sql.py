@@ -41,7 +41,8 @@ QUALIFY row_no <= 5
 
 FACT_ROW_LOSS = f"""
 WITH {VALID}, in_fact AS (SELECT customer_id FROM valid JOIN region_metadata USING (region))
-SELECT region, count(*) AS lost_purchases, sum(total_spend) AS lost_spend, count(DISTINCT customer_id) AS customer_count,
+SELECT region, count(*) AS lost_purchases, sum(total_spend) AS lost_spend,
+    count(DISTINCT customer_id) AS customer_count,
     count(DISTINCT customer_id) FILTER (customer_id NOT IN (SELECT * FROM in_fact)) AS vanished_customers
 FROM valid ANTI JOIN region_metadata USING (region) GROUP BY region
 """
@@ -71,6 +72,7 @@ FROM ({CLUSTER_SUMMARY})
 """
 
 SEGMENT_REPORT_LINES = f"""
-SELECT cluster, concat('Cluster ', cluster, ': ', customer_count, ' customers, Strategy: ', targeting_strategy) AS report_line
+SELECT cluster,
+    concat('Cluster ', cluster, ': ', customer_count, ' customers, Strategy: ', targeting_strategy) AS report_line
 FROM ({CLUSTER_SUMMARY})
 """

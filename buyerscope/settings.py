@@ -120,6 +120,9 @@ class Settings:
         cutoff: First day of the first month that is held out from training.
         strict: Stop at the first broken quality rule instead of setting the bad rows aside.
         report_format: ``"parquet"`` or ``"csv"``, for the three report tables.
+        model_location: Saved models to use instead of the data folder's ``stored_models``.
+        accepted_location: The ``accepted_purchases`` of an earlier run, for batch jobs to read instead of the data
+            folder's ``purchases``. They hold each purchase once, which saves most jobs their largest shuffle.
     """
 
     rules: QualityRules = QualityRules()
@@ -130,6 +133,8 @@ class Settings:
     cutoff: date = date(2024, 7, 1)
     strict: bool = False
     report_format: str = "parquet"
+    model_location: str | None = None
+    accepted_location: str | None = None
 
     def __post_init__(self):
         _require(self.cutoff.day == 1, "cutoff must be the first day of a month")
@@ -161,10 +166,17 @@ def _override(section: Any, values: Mapping[str, Any]) -> Any:
     for name, value in values.items():
         _require(name in known, f"unknown setting '{name}'; expected one of {', '.join(sorted(known))}")
         default = getattr(section, name)
-        expected = dict if is_dataclass(default) else (int, float) if isinstance(default, float) else type(default)
-        _require(default is None or isinstance(value, expected), f"setting '{name}' has the wrong type: {value!r}")
+        _require(type(value) in _accepted_types(default), f"setting '{name}' has the wrong type: {value!r}")
         changes[name] = _override(default, value) if is_dataclass(default) else value
     return replace(section, **changes)
 
 
+def _accepted_types(default: Any) -> tuple[type, ...]:
+    if is_dataclass(default):
+        return (dict,)
+    if default is None:
+        return (str, int)
+    return (int, float) if isinstance(default, float) else (type(default),)
+
+
 DEFAULTS = Settings()

@@ -17,8 +17,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    return bool(_glob(spark, escape_glob(path)))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` whose Spark write ran to its end."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(child(escape_glob(parent), "*/_SUCCESS"))
-    markers = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
-    return sorted(marker.getPath().getParent().getName() for marker in markers or ())
+    return sorted(marker.getParent().getName() for marker in _glob(spark, child(escape_glob(parent), "*/_SUCCESS")))
+
+
+def _glob(spark: SparkSession, pattern: str) -> list:
+    """Matching Hadoop paths. PySpark has no file listing of its own, and its readers hide names that start with '_'."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath() for status in file_system.globStatus(path) or ()]

@@ -8,18 +8,17 @@ Models are tables, not pickles, so any SQL tool can inspect them. Two layouts ho
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.errors import ModelNotFoundError, TooManyModelsError
+from buyerscope.errors import ModelNotFoundError, TableNotFoundError, TooManyModelsError
 from buyerscope.functions.sql import named
 from buyerscope.model import MAX_MODELS, Scaler, SegmentModel
 from buyerscope.sources.files import child
 from buyerscope.sources.schemas import SCHEMAS
 from buyerscope.sources.sinks import write_table
-from buyerscope.sources.tables import require_columns, small_table
+from buyerscope.sources.tables import read_parquet, require_columns, small_table
 
 MODEL_TABLE = "segment_model"
 
@@ -61,16 +60,25 @@ def nest_models(flat: DataFrame) -> DataFrame:
     )
 
 
-def save_models(nested: DataFrame, folder: str) -> str:
-    """Save scalers, centers and feature orders together, in one file. Returns the location to load them from."""
-    write_table(flatten_models(nested).coalesce(1), folder, MODEL_TABLE)
-    return child(folder, MODEL_TABLE)
+def save_models(nested: DataFrame, folder: str, keep_others: bool = False) -> DataFrame:
+    """Save each model's scaler, centers and feature order in one file. Returns the flat table as read back.
+
+    The models replace all that were saved in the folder before or, with ``keep_others``, only those of their dates.
+    """
+    flat = flatten_models(nested).coalesce(1)
+    return write_table(flat, folder, MODEL_TABLE, partition_by="saved_on", keep_other_partitions=keep_others)
 
 
-def save_model(spark: SparkSession, model: SegmentModel, folder: str, saved_on: date) -> str:
+def save_model(spark: SparkSession, model: SegmentModel, folder: str, saved_on: date, keep_others: bool = False) -> str:
     """Save one model under a date. Returns the location to load it from."""
     row = (saved_on, model.features, model.scaler.means, model.scaler.scales, model.centers)
-    return save_models(small_table(spark, [row], SCHEMAS["stored_models"]), folder)
+    save_models(small_table(spark, [row], SCHEMAS["stored_models"]), folder, keep_others)
+    return child(folder, MODEL_TABLE)
+
+
+def save_successor(spark: SparkSession, model: SegmentModel, folder: str, predecessor: date, as_of: date) -> str:
+    """Save a model beside any others, dated ``as_of`` but at least a day after the model that it derives from."""
+    return save_model(spark, model, folder, max(as_of, predecessor + timedelta(days=1)), keep_others=True)
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> DataFrame:
@@ -80,13 +88,11 @@ def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> DataFrame:
     return write_table(table.coalesce(1), folder, "scaler")
 
 
-def read_models(spark: SparkSession, location: str) -> DataFrame:
+def read_models(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """The models at a location, in the nested layout, whichever layout they were saved in."""
     try:
-        stored = spark.read.parquet(location)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+        stored = read_parquet(spark, location, schema)
+    except TableNotFoundError as error:
         raise ModelNotFoundError(f"no model has been saved at {location}") from error
     return stored if "centers" in stored.columns else nest_models(stored)
 

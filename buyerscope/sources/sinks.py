@@ -1,4 +1,4 @@
-"""Writing results. Each table gets a folder of its own inside the output folder, whose other contents are left alone."""
+"""Writing results. Each table gets its own folder inside the output folder, whose other contents are left alone."""
 
 from __future__ import annotations
 

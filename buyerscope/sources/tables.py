@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyerscope.errors import MissingColumnsError
+from buyerscope.errors import MissingColumnsError, TableNotFoundError
 from buyerscope.sources.files import child
 from buyerscope.sources.schemas import BUSINESS_COLUMNS, SCHEMAS
 
@@ -19,9 +20,19 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder, with a declared schema or else with the one that it carries."""
+    try:
+        return spark.read.load(str(path), format="parquet", schema=schema)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise TableNotFoundError(path) from error
+        raise
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
@@ -39,11 +50,12 @@ def scan_transactions(
 
     Args:
         source: A Parquet path or a DataFrame.
-        column_map: Our name to the source's name. Business columns that it omits are taken under their own name.
-            Further entries, such as ``purchase_id``, are carried along with their type unchanged.
+        column_map: Our name to the source's name. The business columns and any ``purchase_id`` are by default
+            taken under their own name. Further entries are carried along with their type unchanged.
     """
-    rows = spark.read.parquet(source) if isinstance(source, str) else source
-    sources = {name: name for name in BUSINESS_COLUMNS} | dict(column_map or {})
+    rows = source if isinstance(source, DataFrame) else read_parquet(spark, source)
+    expected = [*BUSINESS_COLUMNS, *({"purchase_id"} & set(rows.columns))]
+    sources = {name: name for name in expected} | dict(column_map or {})
     require_columns(rows, sources.values())
     columns = {name: F.col(f"`{source_name}`") for name, source_name in sources.items()}
     typed = columns | {name: columns[name].cast(kind) for name, kind in BUSINESS_COLUMNS.items()}

@@ -36,7 +36,7 @@ class UpsertTable:
 
     A load counts as applied once Spark has marked its folder as finished. A write that stops half way is therefore
     never seen, and no folder that a reader may be using is ever changed. After ``compact_after`` loads the next one
-    writes the table in full, which keeps reads short. There must be only one writer at a time.
+    writes the table in full, which keeps reads short. Keys are never null, and there is one writer at a time.
     """
 
     spark: SparkSession
@@ -54,8 +54,16 @@ class UpsertTable:
         current = _since_last_full(self._versions())
         if not current:
             return small_table(self.spark, [], self.schema)
-        rows = self._scan(current)
-        return (self._newest(rows) if len(current) > 1 else rows).selectExpr(*self.schema.names)
+        full, changes = self._scan(current[:1]), current[1:]
+        if not changes:
+            rows = full
+        elif len(changes) == 1:
+            # One load holds each key once, and if it is small the full table is not shuffled at all.
+            changed = self._scan(changes)
+            rows = full.join(changed, list(self.key), "left_anti").unionByName(changed)
+        else:
+            rows = self._newest(self._scan(current))
+        return rows.selectExpr(*self.schema.names)
 
     def upsert(self, load: str, rows: DataFrame) -> bool:
         """Insert or replace ``rows``, which hold each key at most once. Does nothing for a load already applied.

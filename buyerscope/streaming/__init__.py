@@ -3,4 +3,7 @@
 A job keeps its tables and checkpoints in its ``output`` folder. Started again on the same folder, it takes up the
 files that are new, and neither loses nor doubles a row. No job sets a watermark, because a purchase may be booked or
 redelivered months late and must still count exactly once.
+
+A job loads the latest saved model when it starts. Rows scored before keep their cluster, and cluster numbers differ
+from model to model, so give a job a new output folder when it is to use a model that was fitted afresh.
 """

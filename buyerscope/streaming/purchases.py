@@ -11,8 +11,8 @@ from buyerscope.operators.features import customer_features
 from buyerscope.operators.journeys import LINE_COLUMNS, with_line_columns
 from buyerscope.operators.quality import failing, passing, purchase_checks, range_checks
 from buyerscope.operators.scoring import with_segment
+from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, QualityRules, Settings
-from buyerscope.sources.models import latest_model
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 from buyerscope.sources.tables import read_table
 from buyerscope.streaming.runner import StreamJob, first_deliveries
@@ -43,11 +43,9 @@ def stream_quality_monitor(
     Every delivery is counted, and the first delivery of each line takes one off the day's duplicates again.
     """
     job = StreamJob(spark, data_dir, output, settings.stream)
-    checks = range_checks(settings.rules)
     rows = job.source("purchases").selectExpr("*", "date(booked_at) AS booking_date")
-    deliveries = rows.selectExpr(
-        "booking_date", "1 AS delivered", *(f"({condition}) IS NOT TRUE AS {rule}" for rule, condition in checks.items())
-    )
+    broken = (f"({condition}) IS NOT TRUE AS {rule}" for rule, condition in range_checks(settings.rules).items())
+    deliveries = rows.selectExpr("booking_date", "1 AS delivered", *broken)
     lines = first_deliveries(rows.selectExpr("purchase_id", "booking_date"), "purchase_id")
     daily = (
         deliveries.unionByName(lines, allowMissingColumns=True)
@@ -73,9 +71,10 @@ def stream_customer_segments(
 ) -> DataFrame:
     """Keep every customer's features and segment in ``live_segments``, rescoring those who buy in each batch."""
     job = StreamJob(spark, data_dir, output, settings.stream)
-    _, model = latest_model(read_table(spark, data_dir, "stored_models"))
+    model = Dataset(spark, data_dir, settings).model
     purchases = _valid_purchases(job, settings.rules, "customer_id", "txn_date", "total_spend")
-    read = job.upsert(with_segment(customer_features(purchases, settings.as_of), model), "live_segments", ["customer_id"])
+    customers = with_segment(customer_features(purchases, settings.as_of), model)
+    read = job.upsert(customers, "live_segments", ["customer_id"])
     job.run()
     return read()
 
@@ -110,17 +109,18 @@ def stream_reactivations(
     """Find customers who buy again after a long inactive spell, and keep the findings in ``reactivations``.
 
     The state is each customer's set of purchase days, which the calendar bounds and which redeliveries cannot change.
-    The table holds all of a customer's returns in one row, so replacing it withdraws any that a late purchase disproves.
+    One row holds all of a customer's returns, so replacing it withdraws any that a late purchase disproves.
     """
     job = StreamJob(spark, data_dir, output, settings.stream)
     before = "days[greatest(i - 1, 0)]"
     gaps = f"""transform(days, (day, i) ->
                    struct(day AS return_date, {before} AS previous_date, datediff(day, {before}) AS gap_days))"""
+    returns = f"filter({gaps}, gap -> gap.gap_days > {settings.strategy.inactive_days})"
     customers = (
         passing(job.source("purchases"), purchase_checks(settings.rules))
         .groupBy("customer_id")
         .agg(*named(days="sort_array(collect_set(txn_date))"))
-        .selectExpr("customer_id", f"filter({gaps}, gap -> gap.gap_days > {settings.strategy.inactive_days}) AS returns")
+        .selectExpr("customer_id", f"{returns} AS returns")
     )
     read = job.upsert(customers, "reactivations", ["customer_id"])
     job.run()

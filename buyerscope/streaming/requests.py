@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from buyerscope.functions.sql import is_finite, named, share_of
 from buyerscope.model import MODEL_FEATURES, SegmentModel
-from buyerscope.operators.clustering.online import TRACKED_CENTERS, TrackedCenter, follow
+from buyerscope.operators.clustering.online import TRACKED_CENTERS, TrackedCenter, follow, start_tracking
 from buyerscope.operators.quality import failing
 from buyerscope.operators.scoring import scorable, with_segment
+from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.files import child
-from buyerscope.sources.models import latest_model, save_model
-from buyerscope.sources.tables import read_table, small_table
+from buyerscope.sources.models import latest_model, save_successor
+from buyerscope.sources.tables import small_table
 from buyerscope.sources.upserts import UpsertTable
 from buyerscope.streaming.runner import StreamJob, first_deliveries
 
@@ -25,9 +25,8 @@ from buyerscope.streaming.runner import StreamJob, first_deliveries
 _DAYS_TO_MONDAY = "4 days"
 
 
-def _scored_requests(job: StreamJob, data_dir: str) -> DataFrame:
-    """Every delivery of a usable request, with its ``cluster`` and ``distance`` under the latest saved model."""
-    _, model = latest_model(read_table(job.spark, data_dir, "stored_models"))
+def _scored_requests(job: StreamJob, model: SegmentModel) -> DataFrame:
+    """Every delivery of a usable request, with its ``cluster`` and ``distance``."""
     return with_segment(job.source("score_requests").where(scorable()), model, distance="distance")
 
 
@@ -36,7 +35,8 @@ def stream_predict_segment(
 ) -> DataFrame:
     """Append one answer per usable request to ``predictions``, and the other requests to ``rejected_requests``."""
     job = StreamJob(spark, data_dir, output, settings.stream)
-    answers = _scored_requests(job, data_dir).selectExpr("request_id", "customer_id", "cluster", "distance")
+    scored = _scored_requests(job, Dataset(spark, data_dir, settings).model)
+    answers = scored.selectExpr("request_id", "customer_id", "cluster", "distance")
     read = job.append(first_deliveries(answers, "request_id"), "predictions")
     checks = {f"unusable_{feature}": is_finite(feature) for feature in MODEL_FEATURES}
     job.append(failing(job.source("score_requests"), checks), "rejected_requests")
@@ -50,7 +50,7 @@ def stream_latest_segment(
     """Keep the segment of each customer's newest usable request in ``latest_segments``, whatever the arrival order."""
     job = StreamJob(spark, data_dir, output, settings.stream)
     newest = (
-        _scored_requests(job, data_dir)
+        _scored_requests(job, Dataset(spark, data_dir, settings).model)
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(*named(newest="max(struct(requested_at, request_id, cluster))"))
@@ -66,9 +66,9 @@ def stream_segment_mix(
 ) -> DataFrame:
     """Keep requests per predicted segment in ``segment_mix``, over four-week windows that start every Monday."""
     job = StreamJob(spark, data_dir, output, settings.stream)
-    requests = _scored_requests(job, data_dir).selectExpr("request_id", "requested_at", "cluster")
+    scored = _scored_requests(job, Dataset(spark, data_dir, settings).model)
     counts = (
-        first_deliveries(requests, "request_id")
+        first_deliveries(scored.selectExpr("request_id", "requested_at", "cluster"), "request_id")
         .groupBy(F.window("requested_at", "28 days", "7 days", _DAYS_TO_MONDAY), "cluster")
         .agg(*named(request_count="count(*)"))
         .selectExpr("date(window.start) AS window_start", "cluster", "request_count")
@@ -87,19 +87,21 @@ def stream_update_centers(
     original units, and ``center_shift``: how far that now lies from the saved center, in scaled units.
     """
     job = StreamJob(spark, data_dir, output, settings.stream)
-    saved_on, stored = latest_model(read_table(spark, data_dir, "stored_models"))
+    saved_on, stored = latest_model(Dataset(spark, data_dir, settings).models)
     stored = stored.reordered()
-    table = UpsertTable(spark, child(job.folder, "tracked_centers"), ["cluster"], StructType.fromDDL(TRACKED_CENTERS))
+    # Centers mean something only under their own scaler, so a newly saved model starts a table of its own.
+    path = child(job.folder, f"tracked_centers/{saved_on}")
+    table = UpsertTable(spark, path, ["cluster"], StructType.fromDDL(TRACKED_CENTERS))
 
     def current() -> list[TrackedCenter]:
         tracked = [TrackedCenter(*row) for row in sorted(table.read().collect())]
-        return tracked or [TrackedCenter(n, center, settings.stream.prior_weight, 0) for n, center in enumerate(stored.centers)]
+        return tracked or start_tracking(stored, settings.stream)
 
     def update(batch: DataFrame, load: str) -> None:
         moved = follow(current(), batch, stored.scaler, settings.stream)
         # The table comes last: if the job stops in between, the batch is replayed and saves the same model again.
         model = SegmentModel.of(stored.scaler, (tracked.center for tracked in moved))
-        save_model(spark, model, job.folder, max(settings.as_of, saved_on + timedelta(days=1)))
+        save_successor(spark, model, job.folder, saved_on, settings.as_of)
         table.upsert(load, small_table(spark, moved, table.schema).coalesce(1))
 
     requests = job.source("score_requests").where(scorable()).selectExpr("request_id", *MODEL_FEATURES)

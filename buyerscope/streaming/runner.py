@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from buyerscope.errors import TableNotFoundError
 from buyerscope.settings import DEFAULTS, StreamSettings
-from buyerscope.sources.files import child, escape_glob
+from buyerscope.sources.files import child, escape_glob, exists
 from buyerscope.sources.schemas import SCHEMAS
 from buyerscope.sources.scratch import output_folder
+from buyerscope.sources.tables import table_path
 from buyerscope.sources.upserts import UpsertTable
 
 # State grows with the ids seen, so it belongs on the executors' disks rather than in their heaps.
@@ -56,6 +58,8 @@ class StreamJob:
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream, with its declared schema."""
+        if not exists(self.spark, path := table_path(self._data_dir, table)):
+            raise TableNotFoundError(path)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if self._settings.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._settings.files_per_batch)

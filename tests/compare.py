@@ -34,7 +34,8 @@ def sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
 def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same column names, order and types, and the same rows. Doubles must agree to nine digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} differs from {wanted}"

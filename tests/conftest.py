@@ -36,6 +36,7 @@ def cluster(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return session
 
 

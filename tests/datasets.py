@@ -93,7 +93,7 @@ def write_tables(folder: Path | str, **tables: list[tuple]) -> str:
 
 
 # Spellings that differ only slightly. The last two sort one way by code point and the other way in UTF-16.
-ODD_TEXT = ["", " ", "north", "North ", "Café", "Café", 'a,"b"', "two\nlines", "it's \\", "～", "\U0001f600"]
+ODD_TEXT = ["", " ", "north", "North ", "Café", "Café", 'a,"b"', "a\nb", "it's \\", "～", "\U0001f600"]
 
 _PRODUCTS = ["Kettle", "Lamp", "Router", "Drone", "Cable", "Sofa", "Flat", *ODD_TEXT[:8]]
 _REGIONS = ["North", "South", "East", "West", "Ghost town", *ODD_TEXT[:4]]
@@ -107,7 +107,12 @@ _MODELS = {
     ),
     date(2024, 1, 8): SegmentModel.of(
         Scaler(MODEL_FEATURES, (186.3, 7.9, 20108.5, 247.1, 71.1), (175.0, 13.1, 50892.6, 235.6, 92.1)),
-        [(-0.8, 1.2, 0.1, 1.3, -0.5), (-0.3, -0.4, -0.3, 0.6, 1.4), (1.6, -0.5, -0.3, -0.9, -0.5), (-0.9, 1.6, 4.7, 1.6, 0)],
+        [
+            (-0.8, 1.2, 0.1, 1.3, -0.5),
+            (-0.3, -0.4, -0.3, 0.6, 1.4),
+            (1.6, -0.5, -0.3, -0.9, -0.5),
+            (-0.9, 1.6, 4.7, 1.6, 0),
+        ],
     ),
     date(2024, 9, 2): SegmentModel.of(
         Scaler(MODEL_FEATURES, (211.5, 9.3, 22549.2, 279.5, 64.1), (210.2, 16.1, 59302.1, 259.8, 96.0)),
@@ -179,7 +184,8 @@ def _odd_purchases(dice: random.Random) -> list[Purchase]:
         delay = timedelta(dice.choice([-2, 6, 7, 120]) if dice.random() < 0.15 else 0)
         price = dice.choice([10.0, 5000.0, dice.uniform(10, 900), *[round(dice.uniform(10, 900), 2)] * 12])
         what = dice.choice(_PRODUCTS), dice.choice(_REGIONS), dice.choice([1, 1, 2, 3, 15, 50]), price
-        rows.append(Purchase(purchase_id, customer, day, *what, datetime.combine(day + delay, dice.choice([time.min, time.max]))))
+        booked_at = datetime.combine(day + delay, dice.choice([time.min, time.max]))
+        rows.append(Purchase(purchase_id, customer, day, *what, booked_at))
 
     flaws = {
         "customer_id": [None],
@@ -189,7 +195,8 @@ def _odd_purchases(dice: random.Random) -> list[Purchase]:
         "units_purchased": [None, 0, -3, 51, 2**62],
         "unit_price": [None, nan, inf, -inf, 0.0, -20.0, 9.99, 5000.01],
     }
-    special = [Purchase(0, "flawed")._replace(**{column: value}) for column, values in flaws.items() for value in values]
+    sound = Purchase(0, "flawed")
+    special = [sound._replace(**{column: value}) for column, values in flaws.items() for value in values]
     special += [Purchase(0, None, None, None, None, None, nan)] * 2
     special += [Purchase(0, f"twin {n}") for n in range(4)] + [Purchase(0, "bought twice")] * 2
     special += [Purchase(0, "returner", date(2023, 1, 1) + timedelta(days)) for days in (0, 180, 361)]
@@ -248,7 +255,8 @@ def _odd_till_exports() -> list[tuple]:
 
 
 def _odd_orders(dice: random.Random) -> dict[str, list[tuple]]:
-    moments = [None, datetime(2001, 8, 1, 23, 59), datetime(2002, 1, 1), *(datetime(1998, m, 1, 1) for m in range(1, 13))]
+    moments = [None, datetime(2001, 8, 1, 23, 59), datetime(2002, 1, 1)]
+    moments += [datetime(1998, month, 1, 1) for month in range(1, 13)]
     quantities = [None, nan, 0.9, 1.0, 2.9, 17.0, 50.0, 50.1]
     lineitem = [(dice.randrange(45), dice.choice([None, *range(9)]), dice.choice(quantities)) for _ in range(400)]
     return {

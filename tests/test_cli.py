@@ -22,11 +22,13 @@ def settings_file(folder, text):
 @pytest.fixture
 def data_dir(spark, tmp_path):
     models = [stored(date(2024, 1, 1), recency_model(0, 500))]
-    return write_tables(tmp_path, purchases=FOUR_CUSTOMERS, stored_models=models, score_requests=[Request(1, recency=400)])
+    requests = [Request(1, recency=400)]
+    return write_tables(tmp_path, purchases=FOUR_CUSTOMERS, stored_models=models, score_requests=requests)
 
 
 def test_a_settings_file_overrides_only_what_it_names(tmp_path):
-    settings = Settings.from_toml(settings_file(tmp_path, "strict = true\n[rules]\nlast_day = 2025-06-30\nmin_price = 1"))
+    path = settings_file(tmp_path, "strict = true\n[rules]\nlast_day = 2025-06-30\nmin_price = 1")
+    settings = Settings.from_toml(path)
     assert (settings.strict, settings.as_of, settings.rules.min_price) == (True, date(2025, 6, 30), 1)
     assert (settings.rules.max_price, settings.fit) == (5000, Settings().fit)
 
@@ -61,7 +63,8 @@ def test_run_passes_settings_and_options_and_saves_the_result(data_dir, tmp_path
 
 
 def test_predict_writes_the_classified_rows(data_dir, tmp_path):
-    assert main(["predict", f"{data_dir}/stored_models.parquet", f"{data_dir}/score_requests.parquet", str(tmp_path)]) == 0
+    model, rows = f"{data_dir}/stored_models.parquet", f"{data_dir}/score_requests.parquet"
+    assert main(["predict", model, rows, str(tmp_path)]) == 0
     assert sorted_rows(pq.read_table(tmp_path / "classified", columns=["cluster", "status"])) == [(1, "scored")]
 
 
@@ -76,3 +79,9 @@ def test_predict_writes_the_classified_rows(data_dir, tmp_path):
 def test_failures_are_reported_with_an_exit_code(spark, odd_dir, capsys, job, arguments, complaint):
     assert main(["run", job, odd_dir, *arguments]) == 1
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["rfm_features", "stream_reactivations"])
+def test_a_missing_table_is_an_error_rather_than_an_empty_result(spark, tmp_path, capsys, job):
+    assert main(["run", job, str(tmp_path)]) == 1
+    assert f"no table at {tmp_path}/purchases.parquet" in capsys.readouterr().err

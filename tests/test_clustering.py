@@ -59,12 +59,14 @@ def test_fit_converges_and_does_not_depend_on_row_order_or_task_count(spark, clu
     assert np.array(again.centers) == approx(centers)
 
 
-def test_groups_are_fitted_apart_and_k_is_capped_by_distinct_points(spark):
+@pytest.mark.parametrize("groups_at_a_time", [1, 2, 1000])
+def test_groups_are_fitted_apart_and_k_is_capped_by_distinct_points(spark, monkeypatch, groups_at_a_time):
+    monkeypatch.setattr(kmeans, "MAX_MODELS", groups_at_a_time)
     rows = on_a_line(*[0, 1, 10, 11, 20, 21, 30, 31], *[5] * 400, 6, 7, 7, 7)
     regions = ["wide"] * 8 + ["two points"] * 401 + [""] * 3
-    models = kmeans.fit_models_by(frame(spark, rows, region=regions), "region")
-    recencies = {region: [centroid[0] for centroid in model.centroids] for region, model in models.items()}
-    assert recencies == {"wide": approx([0.5, 10.5, 20.5, 30.5]), "two points": approx([5, 6]), "": approx([7])}
+    labeled = kmeans.with_group_segments(frame(spark, rows, region=regions), "region")
+    clusters = [cluster for _, cluster in sorted_rows(labeled.select("customer_id", "cluster"))]
+    assert clusters == [0, 0, 1, 1, 2, 2, 3, 3] + [0] * 400 + [1] + [0] * 3
 
 
 def test_an_empty_cluster_restarts_from_the_furthest_anchor():
@@ -145,4 +147,5 @@ def test_sweep_on_too_few_points(spark, values, chosen):
 def test_centers_follow_a_batch_by_weight_and_resist_absurd_rows(spark):
     tracked = [TrackedCenter(n, center, 4.0, 10) for n, center in enumerate(recency_model(0, 20, -50).centers)]
     moved = follow(tracked, frame(spark, on_a_line(2, 6, 1e9)), UNSCALED, StreamSettings(decay=0.5, max_pull=9))
-    assert [(new.center[0], new.weight, new.request_count) for new in moved] == [(2, 4, 12), (approx(23), 3, 11), (-50, 2, 10)]
+    assert [new.center[0] for new in moved] == approx([2, 23, -50])
+    assert [(new.weight, new.request_count) for new in moved] == [(4, 12), (3, 11), (2, 10)]

@@ -15,10 +15,10 @@ from tests.datasets import Purchase, odd_tables, write_tables
 def data_dir(tmp_path_factory):
     """The odd rows, and enough further customers that the sketches cannot hold them all."""
     tables, dice = odd_tables(), random.Random(9)
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(366)]
     crowd = [
-        Purchase(2**50 + n, f"c{dice.randrange(30_000)}", date(2024, 1, 1) + timedelta(dice.randrange(366)), unit_price=price)
+        Purchase(2**50 + n, f"c{dice.randrange(30_000)}", dice.choice(days), unit_price=dice.uniform(10, 5000))
         for n in range(60_000)
-        for price in [dice.uniform(10, 5000)]
     ]
     folder = tmp_path_factory.mktemp("crowd")
     return write_tables(folder, purchases=tables["purchases"] + crowd, stored_models=tables["stored_models"])

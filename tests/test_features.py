@@ -84,7 +84,8 @@ def test_standardizing_keeps_the_statistics(spark, tmp_path):
 
 def test_equal_values_share_the_mean_of_their_ranks(cluster):
     rows = small_table(cluster, [(1, 5, 4.0), (2, 5, 3.0), (3, 1, 2.0), (4, 9, 2.0)], "id int, a int, b double")
-    assert sorted_rows(mid_ranks(rows, "id", {"a": "a", "b": "b"})) == [(1, 2.5, 4), (2, 2.5, 3), (3, 1, 1.5), (4, 4, 1.5)]
+    ranks = mid_ranks(rows, "id", {"a": "a", "b": "b"})
+    assert sorted_rows(ranks) == [(1, 2.5, 4), (2, 2.5, 3), (3, 1, 1.5), (4, 4, 1.5)]
 
 
 def test_a_constant_has_no_correlation(spark):

@@ -70,8 +70,8 @@ def test_customer_labels_are_padded_but_never_cut(spark):
     ],
 )
 def test_text_readers_accept_one_form(spark, reader, readable, unreadable):
-    unreadable = [*unreadable, "", None]
-    assert evaluate(spark, reader, [*readable, *unreadable], "string") == [*readable.values(), *[None] * len(unreadable)]
+    expected = readable | dict.fromkeys([*unreadable, "", None])
+    assert evaluate(spark, reader, expected, "string") == list(expected.values())
 
 
 def test_literals_come_back_unchanged(spark):

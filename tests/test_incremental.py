@@ -71,8 +71,10 @@ def test_changes_by_hand(resumed_results, name, columns, expected):
     assert sorted_rows(resumed_results[name].result()[0].select(columns)) == expected
 
 
-def test_a_later_load_needs_no_earlier_purchases(spark, data_dir, tmp_path):
-    incremental.incremental_rfm_upsert(spark, write_tables(tmp_path / "spring", purchases=PURCHASES[:3]), tmp_path)
-    table = incremental.incremental_rfm_upsert(spark, write_tables(tmp_path / "autumn", purchases=PURCHASES[3:]), tmp_path)
+def test_an_open_quarter_waits_and_then_needs_no_earlier_purchases(spark, data_dir, tmp_path):
+    so_far = write_tables(tmp_path / "so_far", purchases=PURCHASES[:4])
+    incremental.incremental_rfm_upsert(spark, so_far, tmp_path, open_from=date(2024, 11, 15))
+    last_quarter = write_tables(tmp_path / "last_quarter", purchases=PURCHASES[3:])
+    table = incremental.incremental_rfm_upsert(spark, last_quarter, tmp_path)
     assert_same_table(table, query(data_dir, statement("incremental_rfm_upsert")))
     assert incremental.customer_totals_table(spark, tmp_path).applied_loads() == ["2024Q2", "2024Q4"]

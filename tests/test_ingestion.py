@@ -122,15 +122,16 @@ def test_till_rows_are_written_typed_or_quarantined_as_they_came(spark, tmp_path
     assert sorted_rows(pq.read_table(tmp_path / "till_transactions")) == [
         (1, "CUST-00007", date(2024, 3, 6), "Kettle", "North", 3, 19.9)
     ]
-    assert sorted_rows(pq.read_table(tmp_path / "rejected_till_exports")) == [
+    assert sorted_rows(pq.read_table(tmp_path / "rejected_till_exports", columns=["original", "status"]).flatten()) == [
         (*exports[1], "unreadable"),
         (*exports[2], "out_of_range"),
     ]
 
 
 def test_a_mapping_to_an_absent_column_is_an_error(spark, odd_dir):
+    exports = read_table(spark, odd_dir, "till_exports")
     with pytest.raises(MissingColumnsError, match="amount"):
-        parse_text_export(read_table(spark, odd_dir, "till_exports"), "export_id", TILL_COLUMNS | {"unit_price": "amount"})
+        parse_text_export(exports, "export_id", TILL_COLUMNS | {"unit_price": "amount"})
 
 
 def test_any_table_can_be_presented_as_transactions(spark):
@@ -141,11 +142,13 @@ def test_any_table_can_be_presented_as_transactions(spark):
     )
     names = {"customer_id": "buyer.no", "txn_date": "at", "units_purchased": "qty", "unit_price": "price"}
     transactions = scan_transactions(spark, source, names | {"purchase_id": "line"})
-    assert quality.valid_purchases(transactions).collect() == [("17", date(2024, 3, 6), "Kettle", "North", 2, 19.9, 5, 39.8)]
+    (purchase,) = quality.valid_purchases(transactions).collect()
+    assert purchase == ("17", date(2024, 3, 6), "Kettle", "North", 2, 19.9, 5, 39.8)
 
 
 def test_split_takes_the_cutoff_month(spark, tmp_path):
-    ingestion.temporal_split(spark, write_tables(tmp_path, purchases=FOUR_CUSTOMERS), tmp_path, cutoff=date(2024, 1, 20))
+    data_dir = write_tables(tmp_path, purchases=FOUR_CUSTOMERS)
+    ingestion.temporal_split(spark, data_dir, tmp_path, cutoff=date(2024, 1, 20))
     train, test = (sorted(pq.read_table(tmp_path / name)["purchase_id"].to_pylist()) for name in ("train", "test"))
     assert (train, test) == ([4, 7], [1, 2, 3, 5, 6, 8])
 

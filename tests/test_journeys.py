@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from buyerscope.operators.journeys import transaction_table, with_journeys
+from buyerscope.operators.journeys import JOURNEY_COLUMNS, first_purchases, transaction_table, with_journeys
 from buyerscope.operators.skew import HotKeys, find_hot_keys, salted_join
 from buyerscope.sources.tables import small_table
 from tests.compare import sorted_rows
@@ -53,7 +53,7 @@ def walk_through(rows, tiebreak):
 
 
 def journey_rows(journeys):
-    return sorted_rows(journeys.select("purchase_id", "purchase_number", "days_since_last_purchase", "previous_product"))
+    return sorted_rows(journeys.select("purchase_id", *JOURNEY_COLUMNS, "previous_product"))
 
 
 def test_transaction_table_by_hand(spark):
@@ -71,6 +71,12 @@ def test_transaction_table_by_hand(spark):
     ]
 
 
+@pytest.mark.parametrize(("count", "expected"), [(2, [1, 2]), (9, [1, 2, 3])])
+def test_a_mass_of_redeliveries_does_not_crowd_out_the_first_purchases(spark, count, expected):
+    deliveries = spark.createDataFrame(arrow_table("purchases", [Purchase(3), Purchase(2)] + [Purchase(1)] * 100))
+    assert [row.purchase_id for row in first_purchases(deliveries, count)] == expected
+
+
 def test_only_large_customers_are_hot(purchases, hot):
     assert sorted_rows(purchases.where(hot.condition).select("customer_id").distinct()) == [("",), ("walk-in",)]
 
@@ -85,7 +91,8 @@ def test_slicing_does_not_change_journeys(purchases, rows, hot, sliced, tiebreak
 def test_customers_are_inner_joined_on_the_way(cluster, purchases, rows, hot):
     customers = small_table(cluster, [("walk-in", 1), ("regular 7", 2), ("absent", 3)], "customer_id string, tier int")
     journeys = with_journeys(purchases, hot=hot, previous=["product"], customers=customers)
-    assert journey_rows(journeys) == walk_through([r for r in rows if r.customer_id in ("walk-in", "regular 7")], "purchase_id")
+    matching = [row for row in rows if row.customer_id in ("walk-in", "regular 7")]
+    assert journey_rows(journeys) == walk_through(matching, "purchase_id")
     assert sorted_rows(journeys.select("customer_id", "tier").distinct()) == [("regular 7", 2), ("walk-in", 1)]
 
 

@@ -20,14 +20,15 @@ from tests.datasets import ODD_TEXT
 def test_positions_are_dense_and_follow_code_points(cluster):
     names = ODD_TEXT + [f"CUST-{number}" for number in range(99_900, 100_100)]
     rows = small_table(cluster, [(name,) for name in names], "name string").repartition(5)
-    assert with_position(rows, ["name"], "id", 3000).collect() == [(name, n) for n, name in enumerate(sorted(names), 3000)]
+    numbered = with_position(rows, ["name"], "id", 3000)
+    assert numbered.collect() == [(name, n) for n, name in enumerate(sorted(names), 3000)]
 
 
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_running_totals_carry_across_ranges(cluster, count):
     values = list(range(count))[::-1]
     totals = with_running_total(cluster.range(count), [F.desc("id")], "id")
-    expected = [(value, n + 1, total, count, sum(values)) for n, (value, total) in enumerate(zip(values, accumulate(values)))]
+    expected = zip(values, range(1, count + 1), accumulate(values), [count] * count, [sum(values)] * count)
     assert sorted_rows(totals) == sorted(expected)
 
 

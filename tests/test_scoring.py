@@ -13,7 +13,7 @@ from buyerscope.operators.profiles import radar_profile
 from buyerscope.operators.scoring import classify, with_margins, with_segment, with_segment_by
 from buyerscope.plans import scoring
 from buyerscope.sources import models
-from buyerscope.sources.tables import read_table, small_table
+from buyerscope.sources.tables import read_table
 from tests.compare import sorted_rows
 from tests.datasets import UNSCALED, Request, arrow_table, recency_model, stored, write_tables
 
@@ -70,6 +70,13 @@ def test_a_saved_model_loads_bit_for_bit(spark, tmp_path):
     assert models.load_model(spark, models.save_model(spark, model, tmp_path, SAVED_ON)) == model
 
 
+def test_a_successor_is_saved_beside_its_predecessor(spark, tmp_path):
+    first, second = recency_model(0, 10), recency_model(1, 11)
+    location = models.save_model(spark, first, tmp_path, SAVED_ON)
+    models.save_successor(spark, second, tmp_path, SAVED_ON, as_of=SAVED_ON)
+    assert models.all_models(models.read_models(spark, location)) == {date(2024, 9, 3): second, SAVED_ON: first}
+
+
 def test_predicting_needs_a_model_and_all_of_its_features(spark, tmp_path):
     rows = requests(spark, Request(1, recency=8))
     with pytest.raises(ModelNotFoundError, match="nowhere"):

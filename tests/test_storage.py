@@ -34,7 +34,8 @@ def test_a_table_replaces_its_predecessor_and_nothing_else(spark, tmp_path):
 
 def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     texts = [*ODD_TEXT, None, "a\r\nb", "a\rb", '"', '""', "#1", "null", "NaN", "\ttab", "x" * 50_000]
-    rows = small_table(spark, [(n, text, n / 7 if n else None) for n, text in enumerate(texts)], f"{SCHEMA}, part double")
+    values = [(n, text, n / 7 if n else None) for n, text in enumerate(texts)]
+    rows = small_table(spark, values, f"{SCHEMA}, part double")
     assert sorted_rows(write_table(rows, tmp_path, "notes", file_format="csv")) == sorted_rows(rows)
 
 
@@ -58,7 +59,8 @@ def test_newest_row_of_each_key_survives_compaction(table, tmp_path):
         upsert(table, f"load-{load}", *changes.items())
         expected |= changes
         assert sorted_rows(table.read()) == sorted(expected.items())
-    assert {path.rsplit("/", 2)[1] for path in table.read().inputFiles()} == {"0000000003-full-load-3", "0000000004-changes-load-4"}
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"0000000003-full-load-3", "0000000004-changes-load-4"}
 
 
 def test_a_load_is_applied_once(table):

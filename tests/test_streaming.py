@@ -69,7 +69,8 @@ def test_bad_purchases_are_quarantined_with_a_reason(spark, tmp_path):
 
 def test_unusable_requests_are_quarantined_with_a_reason(spark, tmp_path):
     bad = Request(2, monetary=math.inf)
-    requests.stream_predict_segment(spark, write_tables(tmp_path, score_requests=[Request(1), bad], stored_models=MODELS), tmp_path)
+    data_dir = write_tables(tmp_path, score_requests=[Request(1), bad], stored_models=MODELS)
+    requests.stream_predict_segment(spark, data_dir, tmp_path)
     assert sorted_rows(pq.read_table(tmp_path / "rejected_requests")) == [(*bad, "unusable_monetary")]
 
 

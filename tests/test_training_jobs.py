@@ -11,7 +11,7 @@ from buyerscope.sources.models import all_models, latest_model, read_models
 from buyerscope.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import CENTER_COLUMNS, FEATURES, assert_good_clustering, nearest, scale
-from tests.compare import query
+from tests.compare import query, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,14 @@ def test_choose_cluster_count(spark, odd_dir, features):
     assert set(result.k[result.chosen]) == {max(result.k[result.silhouette.idxmax()], 4)}
 
 
+def test_elbow_curve(spark, odd_dir, features):
+    curve = training.elbow_curve(spark, odd_dir).toPandas().set_index("k")
+    points = scale(features, features)
+    assert curve.wcss.tolist() == approx([brute_force.least_wcss(points, k) for k in range(1, 11)], rel=0.05)
+    assert curve.explained_share.tolist() == approx((1 - curve.wcss / points.size).tolist())
+    assert curve.gain.tolist() == approx(curve.explained_share.diff().tolist(), nan_ok=True)
+
+
 def test_train_save_predict(spark, odd_dir, features):
     result = training.train_save_predict(spark, odd_dir).toPandas().set_index(["origin", "row_key"])
     requests = query(odd_dir, f"SELECT DISTINCT * FROM score_requests WHERE {USABLE}").to_pandas()
@@ -74,7 +82,8 @@ def test_refit_from_stored_model(spark, odd_dir, features, tmp_path):
     centers, labels = brute_force.lloyd(points, stored.reordered().centers)
 
     assert result.customer_count.tolist() == np.bincount(labels, minlength=len(centers)).tolist()
-    assert result[CENTER_COLUMNS].to_numpy() == approx(np.array([stored.reordered().scaler.unscale(c) for c in centers]))
+    scaler = stored.reordered().scaler
+    assert result[CENTER_COLUMNS].to_numpy() == approx(centers * scaler.scales + scaler.means)
     assert result.wcss.sum() == approx(brute_force.wcss(points, labels))
 
     saved_on, saved = latest_model(read_models(spark, str(tmp_path / "segment_model")))
@@ -102,22 +111,22 @@ def test_temporal_validation(spark, odd_dir, features, tmp_path):
 
 def test_segments_per_region(cluster, odd_dir):
     result = training.segments_per_region(cluster, odd_dir).toPandas()
-    counts = f"WITH {VALID} SELECT region, customer_id, count(*) FROM valid JOIN region_metadata USING (region) GROUP BY ALL"
-    assert sorted(result[["region", "customer_id", "frequency"]].values.tolist()) == sorted(
-        query(odd_dir, counts).to_pandas().values.tolist()
-    )
+    counts = "SELECT region, customer_id, count(*) FROM valid JOIN region_metadata USING (region) GROUP BY ALL"
+    expected = sorted_rows(query(odd_dir, f"WITH {VALID} {counts}"))
+    assert sorted(zip(result.region, result.customer_id, result.frequency)) == expected
     for _, rows in result.groupby("region"):
         assert_good_clustering(scale(rows[FEATURES], rows[FEATURES]), rows.cluster, 4)
 
 
 def test_segments_without_outliers(spark, odd_dir, features):
     result = by_customer(training.segments_without_outliers(spark, odd_dir), features)
-    outliers = (features.frequency > features.frequency.quantile(0.99)) | (features.monetary > features.monetary.quantile(0.99))
+    outliers = (features > features.quantile(0.99))[["frequency", "monetary"]].any(axis=1)
     assert result.is_outlier.tolist() == outliers.tolist() and result.is_outlier["walk-in"]
 
     others, labels = features[~outliers], result.cluster[~outliers].to_numpy()
     assert_good_clustering(scale(others, others), labels, 4)
-    assert result.cluster.tolist() == nearest(scale(features, others), brute_force.means(scale(others, others), labels)).tolist()
+    centers = brute_force.means(scale(others, others), labels)
+    assert result.cluster.tolist() == nearest(scale(features, others), centers).tolist()
 
 
 def test_segment_stability(spark, odd_dir, features):
