@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.errors import ConfigurationError
+from buyerscope.session import runs_locally
 from buyerscope.sources.files import child
 from buyerscope.sources.sinks import write_table
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not runs_locally(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="buyerscope-")
     if not in_use:

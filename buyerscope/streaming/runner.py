@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from buyerscope.errors import TableNotFoundError
+from buyerscope.session import runs_locally
 from buyerscope.settings import DEFAULTS, StreamSettings
 from buyerscope.sources.files import child, escape_glob, exists
 from buyerscope.sources.schemas import SCHEMAS
@@ -101,7 +102,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with _state_on_disk(self.spark):
+            with _state_defaults(self.spark):
                 for name, sink in self._sinks.items():
                     checkpoint = child(self.folder, f"checkpoints/{name}")
                     queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -115,12 +116,16 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, while queries start and take their copy of them."""
+    config = dict(_STATE_CONFIG)
+    if runs_locally(spark):
+        # Each partition opens a store of its own, and adaptive execution cannot merge them.
+        config["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        missing = [name for name in _STATE_CONFIG if spark.conf.get(name, None) is None]
+        missing = [name for name in config if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.set(name, _STATE_CONFIG[name])
+            spark.conf.set(name, config[name])
         try:
             yield
         finally:
