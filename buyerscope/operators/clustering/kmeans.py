@@ -97,7 +97,7 @@ def fit_each_start(features: DataFrame, settings: FitSettings = DEFAULTS.fit) ->
 def fit_best(cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSettings) -> dict[tuple, Fit]:
     """The start with the least within-cluster sum of squares for each ``(group, k)``."""
     return {
-        key: min(starts, key=lambda fit: np.float32(fit.wcss))
+        key: starts[_cheapest([fit.wcss for fit in starts])]
         for key, starts in fit_starts(cloud, cluster_counts, settings, race=True).items()
     }
 
@@ -183,7 +183,7 @@ def _seed(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
     for _ in range(k):
         drawn = random.choice(len(chances), 2 + int(math.log(k)) if chosen else 1, p=chances / chances.sum())
         outcomes = np.minimum(squares, squares_to_centers(cells.positions, cells.positions[drawn]))
-        best = (outcomes @ cells.weights).astype(np.float32).argmin()
+        best = _cheapest(outcomes @ cells.weights)
         chosen.append(drawn[best])
         squares, chances = outcomes[best], outcomes[best] * cells.weights
     return cells.positions[chosen]
@@ -229,6 +229,11 @@ def _next_centers(fit: Fit, anchors: np.ndarray) -> np.ndarray:
     return centers
 
 
+def _cheapest(costs: Sequence[float]) -> int:
+    """The first of the least costs. Compared in single precision, ties do not hinge on the order of summation."""
+    return int(np.asarray(costs, dtype=np.float32).argmin())
+
+
 def _in_order(centers: np.ndarray) -> np.ndarray:
     """Sort centers by their coordinates, so that cluster numbers do not depend on the order they were drawn in."""
     return centers[np.lexsort(centers.round(9).T[::-1])]

@@ -7,14 +7,11 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from buyerscope.functions.money import comparable
 from buyerscope.functions.sql import first_match, literal
 from buyerscope.operators.quantiles import exact_quantiles
 
-# A sum of doubles depends on the order of its terms. Without the last digits, equal spends compare as equal.
-COMPARABLE_MONETARY = "round(monetary, 6)"
-MONETARY_IN_CENTS = "round(monetary, 2)"
-
-RFM_METRICS = {"recency": "recency", "frequency": "frequency", "monetary": COMPARABLE_MONETARY}
+RFM_METRICS = {"recency": "recency", "frequency": "frequency", "monetary": comparable("monetary")}
 DECILE_COLUMNS = tuple(f"{metric}_decile" for metric in RFM_METRICS)
 
 

@@ -2,12 +2,14 @@
 
 A window by customer would sort a walk-in account in a single task. The history of such a hot customer is therefore
 cut into slices, by day and by range of line numbers. Every slice is numbered on its own and then shifted by what
-came before it. All other customers are one slice each, so the transactions are shuffled just once.
+came before it. All other customers are one slice each. Redeliveries end up next to each other in a slice and are
+dropped there, so the wide rows are shuffled just once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from buyerscope.functions.calendar import calendar_columns
 from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import named
 from buyerscope.operators.skew import HotKeys, find_hot_keys
+from buyerscope.session import side_by_side
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 
 JOURNEY_ORDER = ("customer_id", "txn_date", "purchase_id")
@@ -30,14 +33,31 @@ _SLICE = ["customer_id", "_day", "_block"]
 _IN_PLACE = "merge"
 
 
+class JourneySkew(NamedTuple):
+    """The customers with too many rows for one task, and the lines that were delivered too often for one."""
+
+    customers: HotKeys
+    lines: HotKeys
+
+
+def find_journey_skew(deliveries: DataFrame, key: str = "purchase_id") -> JourneySkew:
+    """Look for both kinds of skew. Only two columns are read, so unchecked rows are the cheapest input."""
+    customers, lines = side_by_side(
+        deliveries.sparkSession,
+        lambda: find_hot_keys(deliveries.where("customer_id IS NOT NULL"), "customer_id"),
+        lambda: find_hot_keys(deliveries, key),
+    )
+    return JourneySkew(customers, lines)
+
+
 def with_line_columns(purchases: DataFrame) -> DataFrame:
     """Add the columns of the transaction table that depend on one row alone: calendar and spend."""
     return purchases.withColumns({**calendar_columns("txn_date"), "total_spend": total_spend()})
 
 
-def transaction_table(purchases: DataFrame, key: str = "purchase_id", hot: HotKeys | None = None) -> DataFrame:
-    """Valid purchases with their calendar, spend and journey columns."""
-    return with_line_columns(with_journeys(purchases, [key], hot)).selectExpr(key, *LINE_COLUMNS, *JOURNEY_COLUMNS)
+def transaction_table(deliveries: DataFrame, key: str = "purchase_id", skew: JourneySkew | None = None) -> DataFrame:
+    """Each valid purchase once, with its calendar, spend and journey columns."""
+    return with_line_columns(with_journeys(deliveries, key, skew)).selectExpr(key, *LINE_COLUMNS, *JOURNEY_COLUMNS)
 
 
 def first_purchases(deliveries: DataFrame, count: int) -> list[Row]:
@@ -55,40 +75,42 @@ def first_purchases(deliveries: DataFrame, count: int) -> list[Row]:
 
 
 def with_journeys(
-    transactions: DataFrame,
-    tiebreak: Sequence[str] = ("purchase_id",),
-    hot: HotKeys | None = None,
+    deliveries: DataFrame,
+    key: str = "purchase_id",
+    skew: JourneySkew | None = None,
     *,
     previous: Sequence[str] = (),
     customers: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``purchase_number``, from 1, and ``days_since_last_purchase``, null on a customer's first row.
+    """Each line once, with ``purchase_number`` from 1 and ``days_since_last_purchase``, which is null on the first.
 
     Args:
-        transactions: Valid rows: customer, date and tie-break are never null, and together they are unique.
-        tiebreak: Columns that order a customer's rows within a day, best led by a line number.
-        hot: Customers to slice. They are looked for in ``transactions`` if not given.
-        previous: Columns to copy from the customer's preceding row, as ``previous_<column>``.
+        deliveries: Rows whose customer, date and key are never null. Rows with the same key are copies.
+        key: Identifies a line, and orders a customer's lines within a day. Only an integer lets a day be sliced.
+        skew: What to spread over several tasks. It is looked for in ``deliveries`` if not given.
+        previous: Columns to copy from the customer's preceding line, as ``previous_<column>``.
         customers: A table with one row per customer to inner-join on the way, which needs no further shuffle of
-            the transactions.
+            the lines.
     """
-    hot = hot or find_hot_keys(transactions, "customer_id")
+    hot, hot_lines = skew or find_journey_skew(deliveries, key)
+    if hot_lines.hashes:
+        deliveries = _once_each(deliveries, key)
     carried = ("txn_date", *previous)
 
     if hot.hashes:
-        sliced = _with_slices(transactions, tiebreak, hot)
-        offsets = _slice_offsets(sliced.where(hot.condition), tiebreak, previous)
-        numbered = _join_offsets(_number(sliced, _SLICE, tiebreak, carried), offsets, hot, customers)
+        numbered = _number(_with_slices(deliveries, key, hot), _SLICE, key, carried)
+        hot_slices = _with_slices(_once_each(deliveries.where(hot.condition), key), key, hot)
+        numbered = _join_offsets(numbered, _slice_offsets(hot_slices, key, previous), hot, customers)
         number = "_number + coalesce(_rows_before, 0)"
         prior = {column: f"IF(_number > 1, _prior_{column}, _row_before.{column})" for column in carried}
     else:
-        numbered = _number(transactions, ["customer_id"], tiebreak, carried)
+        numbered = _number(deliveries, ["customer_id"], key, carried)
         numbered = numbered if customers is None else numbered.join(customers.hint(_IN_PLACE), "customer_id")
         number = "_number"
         prior = {column: f"_prior_{column}" for column in carried}
 
     return numbered.selectExpr(
-        *transactions.columns,
+        *deliveries.columns,
         f"{number} AS purchase_number",
         f"datediff(txn_date, {prior['txn_date']}) AS days_since_last_purchase",
         *(f"{prior[column]} AS previous_{column}" for column in previous),
@@ -96,25 +118,31 @@ def with_journeys(
     )
 
 
-def _number(rows: DataFrame, within: Sequence[str], tiebreak: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    window = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(('txn_date', *tiebreak))})"
+def _once_each(deliveries: DataFrame, key: str) -> DataFrame:
+    """Drop copies in a shuffle of their own, which combines them on the map side."""
+    return deliveries.dropDuplicates([key, "customer_id", "txn_date"])
+
+
+def _number(rows: DataFrame, within: Sequence[str], key: str, carried: Sequence[str]) -> DataFrame:
+    """The first copy of each line, with its number in its partition and some values of the line before it."""
+    window = f"OVER (PARTITION BY {', '.join(within)} ORDER BY txn_date, {key})"
     priors = (f"lag({column}) {window} AS _prior_{column}" for column in carried)
-    return rows.selectExpr("*", f"bigint(row_number() {window}) AS _number", *priors)
+    is_copy = f"lag({key}) {window} <=> {key} AS _is_copy"
+    return rows.selectExpr("*", f"bigint(dense_rank() {window}) AS _number", is_copy, *priors).where("NOT _is_copy")
 
 
-def _with_slices(transactions: DataFrame, tiebreak: Sequence[str], hot: HotKeys) -> DataFrame:
-    has_line_numbers = isinstance(transactions.schema[tiebreak[0]].dataType, IntegralType)
-    block = f"{tiebreak[0]} div {_LINES_PER_SLICE}" if has_line_numbers else "0L"
+def _with_slices(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    block = f"{key} div {_LINES_PER_SLICE}" if isinstance(rows.schema[key].dataType, IntegralType) else "0L"
     # Keys that cannot be null attract no inferred filters, so both uses of the slice counts can share one shuffle.
-    return transactions.selectExpr(
+    return rows.selectExpr(
         "*",
         f"coalesce(IF({hot.condition}, unix_date(txn_date), NULL), 0) AS _day",
         f"coalesce(IF({hot.condition}, {block}, NULL), 0L) AS _block",
     )
 
 
-def _slice_offsets(hot_rows: DataFrame, tiebreak: Sequence[str], previous: Sequence[str]) -> DataFrame:
-    """For each slice, how many of its customer's rows precede it and which is the last of them.
+def _slice_offsets(lines: DataFrame, key: str, previous: Sequence[str]) -> DataFrame:
+    """For each slice, how many of its customer's lines precede it and which is the last of them.
 
     This is found within each day and then across days, so that no task sees all of a customer's slices either.
     """
@@ -125,9 +153,9 @@ def _slice_offsets(hot_rows: DataFrame, tiebreak: Sequence[str], previous: Seque
             "* EXCEPT (size, tail)", f"sum(size) {window} - size AS {level}_rows", f"lag(tail) {window} AS {level}_tail"
         )
 
-    last_values = (f"max_by({column}, struct({', '.join(tiebreak)})) AS {column}" for column in previous)
-    last_row = f"struct({', '.join(('max(txn_date) AS txn_date', *last_values))})"
-    slices = hot_rows.groupBy(*_SLICE).agg(*named(size="count(*)", tail=last_row)).repartition("customer_id", "_day")
+    last_line = ", ".join(("max(txn_date) AS txn_date", *(f"max_by({name}, {key}) AS {name}" for name in previous)))
+    counted = lines.groupBy(*_SLICE).agg(*named(size="count(*)", tail=f"struct({last_line})"))
+    slices = counted.repartition("customer_id", "_day")
     days = slices.groupBy("customer_id", "_day").agg(*named(size="sum(size)", tail="max_by(tail, _block)"))
     return (
         look_back(slices, "customer_id, _day", "_block", "same_day")

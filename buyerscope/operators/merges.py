@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from buyerscope.functions.sql import named
-from buyerscope.operators.journeys import JOURNEY_COLUMNS, JOURNEY_ORDER, with_journeys
+from buyerscope.operators.journeys import JOURNEY_COLUMNS, JOURNEY_ORDER, JourneySkew, find_journey_skew, with_journeys
 from buyerscope.operators.ranking import with_position
-from buyerscope.operators.skew import HotKeys, find_hot_keys, salted_join
+from buyerscope.operators.skew import salted_join
 from buyerscope.operators.star import FIRST_CUSTOMER_ID
 from buyerscope.sources.scratch import pin, stage
 
@@ -47,21 +47,21 @@ def merge_customers(stored: DataFrame, scored: DataFrame) -> DataFrame:
     return changed.where("change_type = 'updated'").unionByName(inserted)
 
 
-def merge_journeys(stored: DataFrame, load: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def merge_journeys(stored: DataFrame, load: DataFrame, skew: JourneySkew | None = None) -> DataFrame:
     """A load's new purchases, and the stored ones whose journey columns they disturb, with ``change_type``.
 
     Only customers who occur in the load are renumbered. A purchase that is repeated in the load, or already
     stored, counts once. ``stored`` has the columns of ``load`` and the journey columns.
     """
-    hot = hot or find_hot_keys(stored.select("customer_id").union(load.select("customer_id")), "customer_id")
-    affected = salted_join(stored, load.select("customer_id").distinct(), hot, "purchase_id", "left_semi")
+    skew = skew or find_journey_skew(stored.unionByName(load, allowMissingColumns=True))
+    affected = salted_join(stored, load.select("customer_id").distinct(), skew.customers, "purchase_id", "left_semi")
     values = {column: f"first({column})" for column in load.columns if column not in JOURNEY_ORDER}
     as_stored = {f"stored_{column}": f"max({column})" for column in JOURNEY_COLUMNS}
     old_and_new = affected.unionByName(load, allowMissingColumns=True)
     history = old_and_new.groupBy(*JOURNEY_ORDER).agg(*named(**values, **as_stored))
     change_type = "IF(stored_purchase_number IS NULL, 'inserted', 'updated') AS change_type"
     return (
-        with_journeys(stage(history, "affected_history"), hot=hot)
+        with_journeys(stage(history, "affected_history"), skew=skew)
         .where(" OR ".join(f"{column} IS DISTINCT FROM stored_{column}" for column in JOURNEY_COLUMNS))
         .selectExpr(*load.columns, *JOURNEY_COLUMNS, change_type)
     )

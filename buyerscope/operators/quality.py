@@ -53,11 +53,15 @@ def failing(rows: DataFrame, checks: Checks) -> DataFrame:
     return rows.where(f"({all_of(checks.values())}) IS NOT TRUE").selectExpr("*", f"{reason} AS reason")
 
 
-def valid_purchases(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules, redelivered: bool = True) -> DataFrame:
-    """Every sound purchase once, with its ``total_spend``. Rows that cannot be ``redelivered`` need no shuffle."""
-    sound = passing(purchases, purchase_checks(rules)).withColumn("total_spend", total_spend())
+def sound_deliveries(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules) -> DataFrame:
+    """Every delivery of a sound purchase, with its ``total_spend``."""
+    return passing(purchases, purchase_checks(rules)).withColumn("total_spend", total_spend())
+
+
+def valid_purchases(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules) -> DataFrame:
+    """Every sound purchase once, with its ``total_spend``."""
     # The id alone decides. Naming customer and date too lets later filters on them move below the shuffle.
-    return sound.dropDuplicates(["purchase_id", "customer_id", "txn_date"]) if redelivered else sound
+    return sound_deliveries(purchases, rules).dropDuplicates(["purchase_id", "customer_id", "txn_date"])
 
 
 def accepted_rows(rows: DataFrame, checks: Checks, key: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,20 @@ from pyspark.sql import DataFrame
 from buyerscope.functions.sql import named
 from buyerscope.model import SegmentModel
 from buyerscope.operators.deciles import DECILE_COLUMNS, with_deciles
-from buyerscope.operators.features import customer_features
-from buyerscope.operators.journeys import JOURNEY_COLUMNS, JOURNEY_ORDER, LINE_COLUMNS, with_journeys, with_line_columns
+from buyerscope.operators.journeys import (
+    JOURNEY_COLUMNS,
+    JOURNEY_ORDER,
+    LINE_COLUMNS,
+    JourneySkew,
+    with_journeys,
+    with_line_columns,
+)
 from buyerscope.operators.ranking import with_position
 from buyerscope.operators.scoring import with_segment
-from buyerscope.operators.skew import HotKeys, find_hot_keys
 from buyerscope.operators.strategies import with_strategy
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, StrategyRules
+from buyerscope.sources.scratch import pin
 from buyerscope.sources.tables import lookup_table
 
 # The first surrogate key of each dimension.
@@ -50,46 +55,47 @@ class StarSchema(NamedTuple):
 class PreparedStar(NamedTuple):
     """Everything in the schema that needs no model. The keys are checkpointed, so all tables will agree on them."""
 
-    purchases: DataFrame
+    deliveries: DataFrame
     customers: DataFrame
     products: DataFrame
     regions: DataFrame
-    hot: HotKeys
 
-    def with_segments(self, model: SegmentModel, rules: StrategyRules = DEFAULTS.strategy) -> StarSchema:
+    def with_segments(
+        self, model: SegmentModel, rules: StrategyRules = DEFAULTS.strategy, skew: JourneySkew | None = None
+    ) -> StarSchema:
         """The finished schema under a model."""
         customers = build_customer_dimension(self.customers, model, rules)
-        fact = fact_table(self.purchases, customers, self.products, self.regions, self.hot)
+        fact = fact_table(self.deliveries, customers, self.products, self.regions, skew)
         return StarSchema(fact, self.products, self.regions, customers)
 
 
-def prepare_star(
-    purchases: DataFrame, metadata: DataFrame | Mapping, as_of: date, deliveries: DataFrame | None = None
-) -> PreparedStar:
-    """Hand out all keys and compute the customers' features and deciles.
+def prepare_star(deliveries: DataFrame, features: DataFrame, metadata: DataFrame | Mapping) -> PreparedStar:
+    """Hand out all keys and deciles, given valid purchases (redelivered or not) and their customers' features."""
 
-    ``deliveries`` may hold the same purchases with their redeliveries. If those are cheaper to read, they are used
-    wherever copies make no difference.
-    """
-    deliveries = purchases if deliveries is None else deliveries
-    parts = side_by_side(
-        purchases.sparkSession,
-        lambda: rank_customers(customer_features(purchases, as_of)),
-        lambda: build_product_dimension(deliveries),
-        lambda: build_region_dimension(deliveries, metadata),
-        lambda: find_hot_keys(deliveries, "customer_id"),
+    def number_products_and_regions() -> tuple[DataFrame, DataFrame]:
+        # The first sale of each product in each region decides both numberings, so one scan serves both.
+        openers = pin(first_appearances(deliveries, "product", "region"))
+        return build_product_dimension(openers), build_region_dimension(openers, metadata)
+
+    customers, (products, regions) = side_by_side(
+        deliveries.sparkSession, lambda: rank_customers(features), number_products_and_regions
     )
-    return PreparedStar(purchases, *parts)
+    return PreparedStar(deliveries, customers, products, regions)
 
 
-def number_members(purchases: DataFrame, column: str, start: int) -> DataFrame:
-    """A column's distinct values with ``<column>_id``, counted in order of first appearance in journey order.
+def first_appearances(purchases: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, each with the customer, date and id of its first purchase in journey order.
 
-    A value first appears at its least journey key, so the purchases are aggregated rather than sorted as a whole,
-    and repeated deliveries make no difference.
+    That is a minimum, so the purchases are not sorted as a whole, and redeliveries make no difference.
     """
-    members = purchases.groupBy(column).agg(*named(first_seen=f"min(struct({', '.join(JOURNEY_ORDER)}))"))
-    return with_position(members, ["first_seen"], f"{column}_id", start).drop("first_seen")
+    firsts = purchases.groupBy(*columns).agg(*named(first_seen=f"min(struct({', '.join(JOURNEY_ORDER)}))"))
+    return firsts.selectExpr(*columns, "first_seen.*")
+
+
+def number_members(purchases: DataFrame, column: str, start: int) -> DataFrame:
+    """A column's distinct values with ``<column>_id``, counted from ``start`` in order of first appearance."""
+    members = first_appearances(purchases, column)
+    return with_position(members, JOURNEY_ORDER, f"{column}_id", start).drop(*JOURNEY_ORDER)
 
 
 def build_product_dimension(purchases: DataFrame) -> DataFrame:
@@ -116,13 +122,17 @@ def build_customer_dimension(
 
 
 def fact_table(
-    purchases: DataFrame, customers: DataFrame, products: DataFrame, regions: DataFrame, hot: HotKeys | None = None
+    deliveries: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    regions: DataFrame,
+    skew: JourneySkew | None = None,
 ) -> DataFrame:
     """One row per valid purchase, with keys and attributes of the dimensions in place of product and region names.
 
     Purchases in a region that the dimension lacks drop out last, so they still count in the journey columns.
     """
-    transactions = with_line_columns(with_journeys(purchases, hot=hot, customers=customers))
+    transactions = with_line_columns(with_journeys(deliveries, skew=skew, customers=customers))
     return transactions.join(products, "product").join(regions, "region").selectExpr(*FACT_COLUMNS)
 
 

@@ -8,12 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.functions.money import in_cents
 from buyerscope.functions.sql import literal, named, share_of
 from buyerscope.model import MODEL_FEATURES
 from buyerscope.operators import features
 from buyerscope.operators.adapters import order_transactions
 from buyerscope.operators.correlation import mid_ranks, pearson
-from buyerscope.operators.deciles import DECILE_COLUMNS, MONETARY_IN_CENTS, RFM_METRICS, above_quantile, with_deciles
+from buyerscope.operators.deciles import DECILE_COLUMNS, RFM_METRICS, above_quantile, with_deciles
 from buyerscope.operators.ranking import with_running_total
 from buyerscope.operators.scaling import fit_scaler, standardize
 from buyerscope.plans.dataset import Dataset
@@ -81,8 +82,8 @@ def rfm_decile_cells(spark: SparkSession, data_dir: str, settings: Settings = DE
 def spend_concentration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All customers ranked by spend, with the share of all spend that they and those above them bring."""
     customers = pin(Dataset(spark, data_dir, settings).features.selectExpr("customer_id", "monetary"))
-    in_cents = customers.selectExpr("*", f"{MONETARY_IN_CENTS} AS rounded")
-    return with_running_total(in_cents, [F.desc("rounded"), "customer_id"], "monetary").selectExpr(
+    rankable = customers.selectExpr("*", f"{in_cents('monetary')} AS rounded")
+    return with_running_total(rankable, [F.desc("rounded"), "customer_id"], "monetary").selectExpr(
         "customer_id",
         "monetary",
         "position AS spend_rank",
@@ -115,20 +116,14 @@ def monthly_rfm_snapshots(
     snapshots = features.month_end_features(Dataset(spark, data_dir, settings).purchases, month or settings.as_of)
     if month:
         snapshots = snapshots.where(f"as_of = last_day({literal(month)})")
-    # Rebalancing gives each month a few well-sized files, and splits a large month over many tasks.
-    return write_table(
-        snapshots.hint("rebalance", "as_of"),
-        output_folder(spark, output),
-        "rfm_snapshots",
-        partition_by="as_of",
-        keep_other_partitions=month is not None,
-    )
+    folder = output_folder(spark, output)
+    return write_table(snapshots, folder, "rfm_snapshots", partition_by="as_of", keep_other_partitions=bool(month))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How strongly each pair of model features overlaps, by value (Pearson) and by rank (Spearman)."""
     customers = pin(Dataset(spark, data_dir, settings).features)
-    ranked_on = {feature: feature for feature in MODEL_FEATURES} | {"monetary": MONETARY_IN_CENTS}
+    ranked_on = {feature: feature for feature in MODEL_FEATURES} | {"monetary": in_cents("monetary")}
     by_value = pearson(customers, MODEL_FEATURES, "pearson")
     by_rank = pearson(mid_ranks(customers, "customer_id", ranked_on), MODEL_FEATURES, "spearman")
     return by_value.join(by_rank, ["feature_a", "feature_b"])

@@ -56,7 +56,7 @@ WITH {VALID}, {features()}
 SELECT customer_id, monetary, row_number() OVER ranking AS spend_rank,
     row_number() OVER ranking / count(*) OVER () AS customer_share,
     sum(monetary) OVER ranking / sum(monetary) OVER () AS cumulative_share
-FROM features WINDOW ranking AS (ORDER BY round(monetary, 2) DESC, customer_id)
+FROM features WINDOW ranking AS (ORDER BY round(monetary::DECIMAL(38, 8), 2) DESC, customer_id)
 """
 
 WINBACK_CANDIDATES = f"""
@@ -75,7 +75,7 @@ WITH {VALID}, {features()},
 names(place, feature) AS (
     VALUES (1, 'recency'), (2, 'frequency'), (3, 'monetary'), (4, 'customer_lifetime'), (5, 'avg_purchase_interval')
 ), amounts AS (
-    SELECT *, IF(feature = 'monetary', round(amount, 2), amount) AS level
+    SELECT *, IF(feature = 'monetary', round(amount::DECIMAL(38, 8), 2), amount) AS level
     FROM (UNPIVOT features ON COLUMNS(* EXCLUDE (customer_id)) INTO NAME feature VALUE amount)
 ), ranked AS (
     SELECT *, rank() OVER (PARTITION BY feature ORDER BY level)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.calendar import transaction_month
+from buyerscope.functions.money import in_cents
 from buyerscope.functions.sql import literal, named, share_of
-from buyerscope.operators.deciles import MONETARY_IN_CENTS
 from buyerscope.operators.features import combine_totals, purchase_totals, with_features
 from buyerscope.operators.months import fill_months
 from buyerscope.operators.profiles import segment_activity
@@ -88,7 +88,7 @@ def segment_spend_cube(spark: SparkSession, data_dir: str, settings: Settings =
 
 def recency_monetary_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The scatter plot of recency against spend as a grid of counts per segment: 30 days by a doubling of spend."""
-    binary_digits = f"length(bin(bigint({MONETARY_IN_CENTS})))"
+    binary_digits = f"length(bin(bigint({in_cents('monetary')})))"
     cell = named(
         recency_from=f"recency - pmod(recency, {RECENCY_STEP})", monetary_from=f"shiftleft(1L, {binary_digits} - 1)"
     )
@@ -116,7 +116,7 @@ def segment_top_products(spark: SparkSession, data_dir: str, settings: Settings
         .selectExpr("cluster", f"{share_of('spend')} AS cluster_share")
     )
     return (
-        top_per_group(sales, "cluster", "product", "round(total_spend, 2)", top, "product_rank")
+        top_per_group(sales, "cluster", "product", in_cents("total_spend"), top, "product_rank")
         .join(clusters, "cluster")
         .selectExpr(
             "cluster",
@@ -134,6 +134,6 @@ def top_customers_per_segment(
 ) -> DataFrame:
     """Each segment's highest-spending customers, as campaign targets."""
     customers = Dataset(spark, data_dir, settings).customers
-    return top_per_group(customers, "cluster", "customer_id", MONETARY_IN_CENTS, top, "spend_rank").selectExpr(
+    return top_per_group(customers, "cluster", "customer_id", in_cents("monetary"), top, "spend_rank").selectExpr(
         "cluster", "spend_rank", "customer_id", "recency", "frequency", "monetary"
     )

@@ -33,7 +33,8 @@ FROM sales JOIN region_metadata USING (region) GROUP BY CUBE (cluster, region, t
 
 RECENCY_MONETARY_GRID = f"""
 WITH {CUSTOMERS}
-SELECT cluster, recency // 30 * 30 AS recency_from, pow(2, floor(log2(round(monetary, 2))))::BIGINT AS monetary_from,
+SELECT cluster, recency // 30 * 30 AS recency_from,
+    pow(2, floor(log2(round(monetary::DECIMAL(38, 8), 2))))::BIGINT AS monetary_from,
     count(*) AS customer_count, avg(recency) AS mean_recency, avg(monetary) AS mean_monetary
 FROM customers GROUP BY ALL
 """
@@ -45,7 +46,8 @@ products AS (
     FROM sales GROUP BY cluster, product
 )
 SELECT cluster,
-    (row_number() OVER (PARTITION BY cluster ORDER BY round(total_spend, 2) DESC, product))::INT AS product_rank,
+    (row_number() OVER (PARTITION BY cluster ORDER BY round(total_spend::DECIMAL(38, 8), 2) DESC, product))::INT
+        AS product_rank,
     product, total_spend, buyer_count,
     (total_spend / sum(total_spend) OVER (PARTITION BY cluster))
         / (sum(total_spend) OVER (PARTITION BY product) / sum(total_spend) OVER ()) AS lift
@@ -55,7 +57,8 @@ FROM products QUALIFY product_rank <= 5
 TOP_CUSTOMERS_PER_SEGMENT = f"""
 WITH {CUSTOMERS}
 SELECT cluster,
-    (row_number() OVER (PARTITION BY cluster ORDER BY round(monetary, 2) DESC, customer_id))::INT AS spend_rank,
+    (row_number() OVER (PARTITION BY cluster ORDER BY round(monetary::DECIMAL(38, 8), 2) DESC, customer_id))::INT
+        AS spend_rank,
     customer_id, recency, frequency, monetary
 FROM customers QUALIFY spend_rank <= 100
 """

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.model import SegmentModel
 from buyerscope.operators.features import customer_features
-from buyerscope.operators.quality import enforce_purchases, passing, purchase_checks, valid_purchases
+from buyerscope.operators.journeys import JourneySkew, find_journey_skew
+from buyerscope.operators.quality import enforce_purchases, sound_deliveries, valid_purchases
 from buyerscope.operators.scoring import with_segment
-from buyerscope.operators.skew import HotKeys, find_hot_keys
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.models import latest_model, read_models
 from buyerscope.sources.schemas import SCHEMAS
@@ -42,7 +42,7 @@ class Dataset:
     @cached_property
     def sound_deliveries(self) -> DataFrame:
         """The valid purchases with their redeliveries. They save a shuffle where copies cannot change the answer."""
-        return passing(self.deliveries, purchase_checks(self.settings.rules))
+        return sound_deliveries(self.deliveries, self.settings.rules)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -51,12 +51,13 @@ class Dataset:
 
     def valid(self, deliveries: DataFrame) -> DataFrame:
         """Like :attr:`purchases`, for a part of the deliveries."""
-        return valid_purchases(deliveries, self.settings.rules, redelivered=not self.settings.accepted_location)
+        keep = sound_deliveries if self.settings.accepted_location else valid_purchases
+        return keep(deliveries, self.settings.rules)
 
     @cached_property
-    def hot_customers(self) -> HotKeys:
-        """The customers with too many purchases for one task."""
-        return find_hot_keys(self.deliveries.where("customer_id IS NOT NULL"), "customer_id")
+    def skew(self) -> JourneySkew:
+        """The customers and lines with too many rows for one task."""
+        return find_journey_skew(self.deliveries)
 
     @cached_property
     def features(self) -> DataFrame:

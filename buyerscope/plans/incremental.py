@@ -57,9 +57,8 @@ def incremental_rfm_upsert(
     deliveries = data.deliveries
     if open_from:
         deliveries = deliveries.where(f"booked_at < trunc({literal(open_from)}, 'quarter')")
-    pending = deliveries.selectExpr("*", "concat(year(booked_at), 'Q', quarter(booked_at)) AS load").where(
-        f"NOT array_contains({literal(table.applied_loads())}, load)"
-    )
+    by_quarter = deliveries.selectExpr("*", "concat(year(booked_at), 'Q', quarter(booked_at)) AS load")
+    pending = by_quarter.where(f"NOT array_contains({literal(table.applied_loads())}, load)")
     totals = purchase_totals(data.valid(pending), ("load", "customer_id"))
     loads = stage(totals, "loads", partition_by="load")
     for (load,) in sorted(loads.select("load").distinct().collect()):
@@ -68,9 +67,12 @@ def incremental_rfm_upsert(
 
 
 def customer_dimension_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, load: str = "latest"
 ) -> DataFrame:
-    """Publish the customer dimension as known at the cutoff, then refresh it without changing any surrogate key."""
+    """Publish the customer dimension as known at the cutoff, then refresh it without changing any surrogate key.
+
+    ``load`` names the refresh. A name is applied only once, so give each further refresh a new one.
+    """
     data = Dataset(spark, data_dir, settings)
     cutoff = literal(settings.cutoff)
     known = data.valid(data.deliveries.where(f"txn_date < {cutoff} AND booked_at < {cutoff}"))
@@ -78,9 +80,8 @@ def customer_dimension_upsert(
 
     table = _tracked_table(spark, output, "customer_keys", ["customer_id"], _DIMENSION_SCHEMA)
     _apply(table, "initial", lambda: merge_customers(table.read(), at_cutoff))
-    refresh = f"as-of-{settings.as_of}"
-    _apply(table, refresh, lambda: merge_customers(table.read(), data.customers))
-    return _changes_by(table, refresh).selectExpr(
+    _apply(table, load, lambda: merge_customers(table.read(), data.customers))
+    return _changes_by(table, load).selectExpr(
         "customer_id",
         "customer_dim_id",
         "cluster",
@@ -90,20 +91,22 @@ def customer_dimension_upsert(
 
 
 def late_rows_journey_repair(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, load: str = "latest"
 ) -> DataFrame:
-    """Store the journeys as booked before the cutoff, then merge the later bookings and repair what they disturb."""
+    """Store the journeys as booked before the cutoff, then merge the later bookings and repair what they disturb.
+
+    ``load`` names the merge. A name is applied only once, so give a new one when more bookings have arrived.
+    """
     data = Dataset(spark, data_dir, settings)
     cutoff = literal(settings.cutoff)
-    early = data.sound_deliveries.where(f"booked_at < {cutoff}").selectExpr(*JOURNEY_ORDER).distinct()
+    early = data.sound_deliveries.where(f"booked_at < {cutoff}").selectExpr(*JOURNEY_ORDER)
     late = data.sound_deliveries.where(f"booked_at >= {cutoff}").selectExpr(*JOURNEY_ORDER)
-    first_load = with_journeys(early, hot=data.hot_customers).selectExpr("*", "'inserted' AS change_type")
+    first_load = with_journeys(early, skew=data.skew).selectExpr("*", "'inserted' AS change_type")
 
     table = _tracked_table(spark, output, "journeys", JOURNEY_ORDER, _TRANSACTIONS_SCHEMA)
     _apply(table, "initial", lambda: first_load)
-    repair = f"booked-from-{settings.cutoff}"
-    _apply(table, repair, lambda: merge_journeys(table.read().drop("change_type", "load"), late, data.hot_customers))
-    return _changes_by(table, repair)
+    _apply(table, load, lambda: merge_journeys(table.read().drop("change_type", "load"), late, data.skew))
+    return _changes_by(table, load)
 
 
 def _tracked_table(spark: SparkSession, output: str | None, name: str, key: Sequence[str], schema: str) -> UpsertTable:

@@ -89,7 +89,7 @@ def enrich_purchases(
 ) -> DataFrame:
     """Write the transaction table: valid purchases with calendar, spend and journey columns."""
     data = Dataset(spark, data_dir, settings)
-    transactions = transaction_table(data.purchases, hot=data.hot_customers)
+    transactions = transaction_table(data.sound_deliveries, skew=data.skew)
     return write_table(transactions, output_folder(spark, output), "transactions")
 
 

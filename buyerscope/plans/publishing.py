@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,23 +30,30 @@ class ReportTables(NamedTuple):
         return summary.join(segments, "cluster", "left").join(sales, "cluster", "left").fillna(0)
 
 
-def write_star_schema(star: StarSchema, folder: str) -> StarSchema:
+def write_star_schema(star: StarSchema, folder: str, fact_by_month: bool = False) -> StarSchema:
     """Write the fact and the three dimensions as Parquet, and return them as read back."""
-    tables = {
-        "customer_segmentation_fact": star.fact,
-        "product_dimension": star.products,
-        "region_dimension": star.regions,
-        "customer_dimension": star.customers,
-    }
-    return StarSchema(*_write_all(tables, folder, "parquet"))
+    partition_by = "transaction_month" if fact_by_month else None
+    written = side_by_side(
+        star.fact.sparkSession,
+        lambda: write_table(star.fact, folder, "customer_segmentation_fact", partition_by=partition_by),
+        lambda: write_table(star.products, folder, "product_dimension"),
+        lambda: write_table(star.regions, folder, "region_dimension"),
+        lambda: write_table(star.customers, folder, "customer_dimension"),
+    )
+    return StarSchema(*written)
 
 
 def write_report_tables(
     star: StarSchema, summary: DataFrame, folder: str, file_format: str = "parquet"
 ) -> ReportTables:
     """Write the report tables in full, as Parquet or as CSV with headers, and return them as read back."""
-    tables = {"Transactions": star.fact, "Cluster_Summary": summary, "Customer_Segments": star.customers}
-    return ReportTables(*_write_all(tables, folder, file_format))
+    written = side_by_side(
+        summary.sparkSession,
+        lambda: write_table(star.fact, folder, "Transactions", file_format=file_format),
+        lambda: write_table(summary, folder, "Cluster_Summary", file_format=file_format),
+        lambda: write_table(star.customers, folder, "Customer_Segments", file_format=file_format),
+    )
+    return ReportTables(*written)
 
 
 def write_radar(summary: DataFrame, folder: str) -> DataFrame:
@@ -61,8 +66,3 @@ def write_report_text(summary: DataFrame, folder: str) -> DataFrame:
     lines = report_lines(summary)
     write_text_report(lines, folder, "segmentation_report", REPORT_TITLE)
     return lines
-
-
-def _write_all(tables: Mapping[str, DataFrame], folder: str, file_format: str) -> list[DataFrame]:
-    writes = [partial(write_table, rows, folder, name, file_format=file_format) for name, rows in tables.items()]
-    return side_by_side(next(iter(tables.values())).sparkSession, *writes)

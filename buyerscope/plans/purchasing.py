@@ -67,7 +67,7 @@ def repeat_purchase_funnel(
     """
     data = Dataset(spark, data_dir, settings)
     steps = (
-        with_journeys(data.purchases, hot=data.hot_customers)
+        with_journeys(data.sound_deliveries, skew=data.skew)
         .groupBy(*named(journey_step=f"int(least(purchase_number, {last_step}))"))
         .agg(
             *named(
@@ -92,7 +92,7 @@ def next_product_transitions(spark: SparkSession, data_dir: str, settings: Setti
     """Which product customers buy next after each product, how often and how soon, for cross-selling."""
     data = Dataset(spark, data_dir, settings)
     return (
-        with_journeys(data.purchases, hot=data.hot_customers, previous=["product"])
+        with_journeys(data.sound_deliveries, skew=data.skew, previous=["product"])
         .where("purchase_number > 1")
         .groupBy(*named(from_product="previous_product", to_product="product"))
         .agg(

@@ -60,7 +60,7 @@ def model_roundtrip(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the stored models as a flat table, load them again, and list their centers in scaled and original units."""
-    saved = save_models(Dataset(spark, data_dir, settings).models, output_folder(spark, output))
+    saved = save_models(Dataset(spark, data_dir, settings).models, output_folder(spark, output), keep_others=True)
     return flatten_models(nest_models(saved))
 
 

@@ -11,6 +11,8 @@ from buyerscope.functions.demand import total_spend
 from buyerscope.model import MODEL_FEATURES, SegmentModel
 from buyerscope.operators.adapters import with_line_numbers
 from buyerscope.operators.clustering.selection import sweep_cluster_counts
+from buyerscope.operators.features import customer_features
+from buyerscope.operators.journeys import find_journey_skew
 from buyerscope.operators.profiles import summarize_clusters
 from buyerscope.operators.quality import enforce_purchases, purchase_checks
 from buyerscope.operators.scoring import with_segment
@@ -52,13 +54,20 @@ def run_segmentation(
     checks = purchase_checks(settings.rules)
     accepted, write_rejected = write_accepted(deliveries, checks, "purchase_id", output, "purchases")
 
-    prepared = prepare_star(accepted.withColumn("total_spend", total_spend()), region_metadata, settings.as_of)
-    sweep, _ = side_by_side(spark, lambda: sweep_cluster_counts(prepared.customers, settings.fit), write_rejected)
+    features = customer_features(accepted.withColumn("total_spend", total_spend()), settings.as_of)
+    prepared = prepare_star(accepted, features, region_metadata)
+    sweep, skew, _ = side_by_side(
+        spark,
+        lambda: sweep_cluster_counts(prepared.customers, settings.fit),
+        lambda: find_journey_skew(accepted),
+        write_rejected,
+    )
     model = sweep.model
     summary = pin(summarize_clusters(with_segment(prepared.customers, model), model, settings.strategy))
 
     def write_tables() -> StarSchema:
-        written = publishing.write_star_schema(prepared.with_segments(model, settings.strategy), output)
+        schema = prepared.with_segments(model, settings.strategy, skew)
+        written = publishing.write_star_schema(schema, output, settings.fact_by_month)
         publishing.write_report_tables(written, summary, output, settings.report_format)
         return written
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import named
 from buyerscope.operators import star
 from buyerscope.operators.features import purchase_totals, with_features
@@ -14,6 +13,7 @@ from buyerscope.operators.profiles import summarize_clusters
 from buyerscope.operators.scoring import with_segment
 from buyerscope.plans import publishing
 from buyerscope.plans.dataset import Dataset
+from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.scratch import output_folder, pin
 from buyerscope.sources.tables import small_table
@@ -46,7 +46,7 @@ def fact_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """The first fact rows in journey order. Only their customers are numbered and scored, not the whole fact."""
     data = Dataset(spark, data_dir, settings)
     in_fact = data.sound_deliveries.join(data.table("region_metadata"), "region", "left_semi")
-    first = first_purchases(in_fact.select(*JOURNEY_ORDER, total_spend()), rows)
+    first = first_purchases(in_fact.selectExpr(*JOURNEY_ORDER, "total_spend"), rows)
     shown = small_table(
         spark,
         [(row_no, *row) for row_no, row in enumerate(first, start=1)],
@@ -97,10 +97,8 @@ def publish_star_schema(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the fact table and the product, region and customer dimensions for BI tools, and return the fact."""
-    data = Dataset(spark, data_dir, settings)
-    model = data.model
-    schema = _prepare_star(data).with_segments(model, settings.strategy)
-    return publishing.write_star_schema(schema, output_folder(spark, output)).fact
+    schema, _ = _build_star(Dataset(spark, data_dir, settings))
+    return publishing.write_star_schema(schema, output_folder(spark, output), settings.fact_by_month).fact
 
 
 def publish_report_tables(
@@ -108,10 +106,8 @@ def publish_report_tables(
 ) -> DataFrame:
     """Write the three report tables, and reconcile them per cluster as they are read back."""
     data = Dataset(spark, data_dir, settings)
-    model = data.model
-    prepared = _prepare_star(data)
-    schema = prepared.with_segments(model, settings.strategy)
-    summary = summarize_clusters(with_segment(prepared.customers, model), model, settings.strategy)
+    schema, features = _build_star(data)
+    summary = summarize_clusters(with_segment(features, data.model), data.model, settings.strategy)
     written = publishing.write_report_tables(schema, summary, output_folder(spark, output), settings.report_format)
     return written.reconciliation()
 
@@ -130,5 +126,9 @@ def segment_report_lines(
     return publishing.write_report_text(pin(cluster_summary(spark, data_dir, settings)), output_folder(spark, output))
 
 
-def _prepare_star(data: Dataset) -> star.PreparedStar:
-    return star.prepare_star(data.purchases, data.table("region_metadata"), data.settings.as_of, data.sound_deliveries)
+def _build_star(data: Dataset) -> tuple[star.StarSchema, DataFrame]:
+    """The schema, and the checkpointed customer features that it rests on."""
+    inputs = data.sound_deliveries, data.features, data.table("region_metadata")
+    model = data.model
+    prepared, skew = side_by_side(data.spark, lambda: star.prepare_star(*inputs), lambda: data.skew)
+    return prepared.with_segments(model, data.settings.strategy, skew), prepared.customers

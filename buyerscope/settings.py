@@ -118,7 +118,8 @@ class Settings:
 
     Attributes:
         cutoff: First day of the first month that is held out from training.
-        strict: Stop at the first broken quality rule instead of setting the bad rows aside.
+        strict: Stop a batch job at the first broken quality rule instead of setting the bad rows aside.
+        fact_by_month: Partition the fact table by month, so that readers can skip months. This multiplies its files.
         report_format: ``"parquet"`` or ``"csv"``, for the three report tables.
         model_location: Saved models to use instead of the data folder's ``stored_models``.
         accepted_location: The ``accepted_purchases`` of an earlier run, for batch jobs to read instead of the data
@@ -132,6 +133,7 @@ class Settings:
     stream: StreamSettings = StreamSettings()
     cutoff: date = date(2024, 7, 1)
     strict: bool = False
+    fact_by_month: bool = False
     report_format: str = "parquet"
     model_location: str | None = None
     accepted_location: str | None = None

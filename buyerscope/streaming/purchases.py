@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.calendar import week_start
-from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import named
 from buyerscope.operators.features import customer_features
 from buyerscope.operators.journeys import LINE_COLUMNS, with_line_columns
-from buyerscope.operators.quality import failing, passing, purchase_checks, range_checks
+from buyerscope.operators.quality import failing, purchase_checks, range_checks, sound_deliveries
 from buyerscope.operators.scoring import with_segment
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, QualityRules, Settings
@@ -19,7 +18,7 @@ from buyerscope.streaming.runner import StreamJob, first_deliveries
 
 
 def _valid_purchases(job: StreamJob, rules: QualityRules, *columns: str) -> DataFrame:
-    sound = passing(job.source("purchases"), purchase_checks(rules)).withColumn("total_spend", total_spend())
+    sound = sound_deliveries(job.source("purchases"), rules)
     return first_deliveries(sound.selectExpr("purchase_id", *columns), "purchase_id")
 
 
@@ -117,7 +116,7 @@ def stream_reactivations(
                    struct(day AS return_date, {before} AS previous_date, datediff(day, {before}) AS gap_days))"""
     returns = f"filter({gaps}, gap -> gap.gap_days > {settings.strategy.inactive_days})"
     customers = (
-        passing(job.source("purchases"), purchase_checks(settings.rules))
+        sound_deliveries(job.source("purchases"), settings.rules)
         .groupBy("customer_id")
         .agg(*named(days="sort_array(collect_set(txn_date))"))
         .selectExpr("customer_id", f"{returns} AS returns")

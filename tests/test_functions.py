@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerscope.functions import calendar, text
+from buyerscope.functions.money import in_cents
 from buyerscope.functions.sql import is_finite, literal
 from buyerscope.operators.pricing import with_adjusted_units
 from buyerscope.settings import DemandFactors
@@ -74,6 +75,11 @@ def test_text_readers_accept_one_form(spark, reader, readable, unreadable):
     assert evaluate(spark, reader, expected, "string") == list(expected.values())
 
 
+def test_half_a_cent_goes_up_whatever_the_order_of_summation(spark):
+    amounts = [101.02499999999999, 101.025, 101.02500000000002, 101.0249]
+    assert evaluate(spark, lambda _: F.expr(in_cents("value")), amounts, "double") == [101.03] * 3 + [101.02]
+
+
 def test_literals_come_back_unchanged(spark):
     values = [0.1 + 0.2, -1e-300, inf, -(2**63), date(2024, 2, 29), "it's \\ here", [1.5, -2.0]]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

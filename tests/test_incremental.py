@@ -78,3 +78,15 @@ def test_an_open_quarter_waits_and_then_needs_no_earlier_purchases(spark, data_d
     table = incremental.incremental_rfm_upsert(spark, last_quarter, tmp_path)
     assert_same_table(table, query(data_dir, statement("incremental_rfm_upsert")))
     assert incremental.customer_totals_table(spark, tmp_path).applied_loads() == ["2024Q2", "2024Q4"]
+
+
+def test_a_further_load_adds_only_what_is_not_stored_yet(spark, tmp_path):
+    incremental.late_rows_journey_repair(spark, write_tables(tmp_path, purchases=PURCHASES[1:4]), tmp_path)
+    write_tables(tmp_path, purchases=[Purchase(7, "B", date(2024, 3, 31), booked_at=AUTUMN)])
+    table = incremental.late_rows_journey_repair(spark, tmp_path, tmp_path, load="next")
+    assert sorted_rows(table.select("purchase_id", "purchase_number", "change_type")) == [
+        (2, 3, "updated"),
+        (3, 1, "unchanged"),
+        (4, 1, "unchanged"),
+        (7, 2, "inserted"),
+    ]

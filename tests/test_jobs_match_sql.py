@@ -21,7 +21,7 @@ def retail_results(request, spark, retail_dir):
 
 
 def test_odd_rows_include_a_customer_large_enough_to_be_sliced(spark, odd_dir):
-    assert len(Dataset(spark, odd_dir).hot_customers.hashes) == 1
+    assert len(Dataset(spark, odd_dir).skew.customers.hashes) == 1
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

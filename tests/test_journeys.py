@@ -5,13 +5,19 @@ from datetime import date, timedelta
 
 import pytest
 
-from buyerscope.operators.journeys import JOURNEY_COLUMNS, first_purchases, transaction_table, with_journeys
+from buyerscope.operators.journeys import (
+    JOURNEY_COLUMNS,
+    JourneySkew,
+    first_purchases,
+    transaction_table,
+    with_journeys,
+)
 from buyerscope.operators.skew import HotKeys, find_hot_keys, salted_join
 from buyerscope.sources.tables import small_table
 from tests.compare import sorted_rows
 from tests.datasets import FOUR_CUSTOMERS, Purchase, arrow_table
 
-NOBODY = HotKeys(("customer_id",))
+NOTHING = HotKeys(())
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +36,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def purchases(cluster, rows):
-    return cluster.createDataFrame(arrow_table("purchases", rows)).repartition(3)
+    deliveries = rows + rows[::3] + rows[:1] * 40
+    return cluster.createDataFrame(arrow_table("purchases", deliveries)).repartition(3)
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +45,10 @@ def hot(purchases):
     return find_hot_keys(purchases, "customer_id", min_rows=100)
 
 
-def walk_through(rows, tiebreak):
+def walk_through(rows, key):
     """Journeys from one loop over the sorted rows."""
     result, previous, number = [], None, 0
-    for row in sorted(rows, key=lambda row: (row.customer_id, row.txn_date, getattr(row, tiebreak))):
+    for row in sorted(rows, key=lambda row: (row.customer_id, row.txn_date, getattr(row, key))):
         if previous and previous.customer_id == row.customer_id:
             number += 1
             result.append((row.purchase_id, number, (row.txn_date - previous.txn_date).days, previous.product))
@@ -81,16 +88,18 @@ def test_only_large_customers_are_hot(purchases, hot):
     assert sorted_rows(purchases.where(hot.condition).select("customer_id").distinct()) == [("",), ("walk-in",)]
 
 
-@pytest.mark.parametrize("tiebreak", ["purchase_id", "product"])
-@pytest.mark.parametrize("sliced", [True, False])
-def test_slicing_does_not_change_journeys(purchases, rows, hot, sliced, tiebreak):
-    journeys = with_journeys(purchases, [tiebreak], hot if sliced else NOBODY, previous=["product"])
-    assert journey_rows(journeys) == walk_through(rows, tiebreak)
+@pytest.mark.parametrize("key", ["purchase_id", "product"])
+@pytest.mark.parametrize("spread", ["nothing", "customers", "customers and lines"])
+def test_journeys_do_not_depend_on_what_is_spread(purchases, rows, hot, spread, key):
+    lines = find_hot_keys(purchases, key, min_rows=30) if "lines" in spread else NOTHING
+    skew = JourneySkew(hot if "customers" in spread else NOTHING, lines)
+    assert len(lines.hashes) == ("lines" in spread)
+    assert journey_rows(with_journeys(purchases, key, skew, previous=["product"])) == walk_through(rows, key)
 
 
 def test_customers_are_inner_joined_on_the_way(cluster, purchases, rows, hot):
     customers = small_table(cluster, [("walk-in", 1), ("regular 7", 2), ("absent", 3)], "customer_id string, tier int")
-    journeys = with_journeys(purchases, hot=hot, previous=["product"], customers=customers)
+    journeys = with_journeys(purchases, skew=JourneySkew(hot, NOTHING), previous=["product"], customers=customers)
     matching = [row for row in rows if row.customer_id in ("walk-in", "regular 7")]
     assert journey_rows(journeys) == walk_through(matching, "purchase_id")
     assert sorted_rows(journeys.select("customer_id", "tier").distinct()) == [("regular 7", 2), ("walk-in", 1)]

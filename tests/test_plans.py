@@ -62,11 +62,11 @@ def test_successive_windows_share_one_shuffle_by_customer(cluster, odd_dir, job)
 
 def test_journeys_and_the_customer_join_share_one_shuffle_that_spreads_a_hot_customer(data):
     customers = data.deliveries.select("customer_id").distinct()
-    journeys = with_journeys(data.purchases, hot=data.hot_customers, customers=customers)
+    journeys = with_journeys(data.sound_deliveries, skew=data.skew, customers=customers)
     journeys = journeys.selectExpr("*", "spark_partition_id() AS task")
     tasks = journeys.toPandas().query("customer_id == 'walk-in'").task
 
     assert tasks.value_counts(normalize=True).max() < 0.5
-    join, _ = plan(journeys).split("Window [row_number()")
-    assert "SortMergeJoin" in join and "Exchange" not in join
+    from_result_to_scan = plan(journeys).split("FileScan")[0]
+    assert re.findall("SortMergeJoin|Window|Exchange", from_result_to_scan) == ["SortMergeJoin", "Window", "Exchange"]
     assert "ReusedExchange" in plan(journeys)
