@@ -49,11 +49,6 @@ def purchase_totals(transactions: DataFrame, by: Sequence[str] = ("customer_id",
     return transactions.groupBy(*by).agg(*named(**_TOTALS, **extra))
 
 
-def combine_totals(totals: DataFrame) -> DataFrame:
-    """Each customer's totals from partial ones, such as their totals per product."""
-    return totals.groupBy("customer_id").agg(*named(**_COMBINED_TOTALS))
-
-
 def totals_over(totals: DataFrame, window: str) -> DataFrame:
     """Replace partial totals by their combination over an SQL window."""
     combined = (f"{total} OVER ({window}) AS {name}" for name, total in _COMBINED_TOTALS.items())

@@ -93,18 +93,20 @@ def with_journeys(
             the lines.
     """
     hot, hot_lines = skew or find_journey_skew(deliveries, key)
+    rows = deliveries
     if hot_lines.hashes:
-        deliveries = _once_each(deliveries, key)
+        thinned = _once_each(deliveries.where(hot_lines.condition), key)
+        rows = deliveries.where(f"NOT ({hot_lines.condition})").unionByName(thinned)
     carried = ("txn_date", *previous)
 
     if hot.hashes:
-        numbered = _number(_with_slices(deliveries, key, hot), _SLICE, key, carried)
+        numbered = _number(_with_slices(rows, key, hot), _SLICE, key, carried)
         hot_slices = _with_slices(_once_each(deliveries.where(hot.condition), key), key, hot)
         numbered = _join_offsets(numbered, _slice_offsets(hot_slices, key, previous), hot, customers)
         number = "_number + coalesce(_rows_before, 0)"
         prior = {column: f"IF(_number > 1, _prior_{column}, _row_before.{column})" for column in carried}
     else:
-        numbered = _number(deliveries, ["customer_id"], key, carried)
+        numbered = _number(rows, ["customer_id"], key, carried)
         numbered = numbered if customers is None else numbered.join(customers.hint(_IN_PLACE), "customer_id")
         number = "_number"
         prior = {column: f"_prior_{column}" for column in carried}

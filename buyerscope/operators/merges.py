@@ -28,6 +28,12 @@ def merge_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
     )
 
 
+def new_customers(scored: DataFrame, first_id: int = FIRST_CUSTOMER_ID) -> DataFrame:
+    """Customers as inserted rows of the dimension, with a ``customer_dim_id`` in order of ``customer_id``."""
+    numbered = with_position(scored.select("customer_id", "cluster"), ["customer_id"], "customer_dim_id", first_id)
+    return numbered.selectExpr("*", "int(NULL) AS previous_cluster", "'inserted' AS change_type")
+
+
 def merge_customers(stored: DataFrame, scored: DataFrame) -> DataFrame:
     """Customers who are new or have changed cluster, with ``previous_cluster`` and ``change_type``.
 
@@ -36,15 +42,10 @@ def merge_customers(stored: DataFrame, scored: DataFrame) -> DataFrame:
     """
     next_id = stored.selectExpr(f"coalesce(max(customer_dim_id) + 1, {FIRST_CUSTOMER_ID})").first()[0]
     known = stored.selectExpr("customer_id", "customer_dim_id", "cluster AS previous_cluster")
-    changed = pin(
-        scored.select("customer_id", "cluster")
-        .join(known, "customer_id", "left")
-        .where("cluster IS DISTINCT FROM previous_cluster")
-        .selectExpr("*", "IF(customer_dim_id IS NULL, 'inserted', 'updated') AS change_type")
-    )
-    newcomers = changed.where("change_type = 'inserted'").drop("customer_dim_id")
-    inserted = with_position(newcomers, ["customer_id"], "customer_dim_id", next_id)
-    return changed.where("change_type = 'updated'").unionByName(inserted)
+    compared = scored.select("customer_id", "cluster").join(known, "customer_id", "left")
+    changed = pin(compared.where("cluster IS DISTINCT FROM previous_cluster"))
+    updated = changed.where("customer_dim_id IS NOT NULL").selectExpr("*", "'updated' AS change_type")
+    return updated.unionByName(new_customers(changed.where("customer_dim_id IS NULL"), next_id))
 
 
 def merge_journeys(stored: DataFrame, load: DataFrame, skew: JourneySkew | None = None) -> DataFrame:

@@ -49,8 +49,8 @@ def segment_activity(transactions: DataFrame, model: SegmentModel, as_of: date,
     """``purchase_count``, ``units`` and ``total_spend`` per customer and dimensions, with the customer's ``cluster``.
 
     The cluster rests on all the customer's purchases. It is found by combining these very rows, so the purchases are
-    read once and never joined. Use dimensions with a fixed number of values, such as months or listed regions: they
-    bound the rows of one customer.
+    read once and never joined. The dimensions bound the rows of one customer, so they must not grow with the
+    purchases: months, listed regions or the products on sale.
     """
     activity = purchase_totals(transactions, ("customer_id", *dimensions), units="sum(units_purchased)")
     activity = activity.selectExpr("*", "frequency AS purchase_count", "monetary AS total_spend")

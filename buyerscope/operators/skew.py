@@ -32,12 +32,11 @@ class HotKeys:
         return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(literal, self.hashes))})"
 
 
-def find_hot_keys(rows: DataFrame, *columns: str, min_rows: int = 10_000) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *columns: str, min_rows: int = 2_000, fraction: float = 0.01) -> HotKeys:
     """The most frequent keys among those with about ``min_rows`` rows or more.
 
-    Like Spark's own range partitioner, this judges sizes from a sample, in which such a key shows about 100 times.
+    Like Spark's own range partitioner, this judges sizes from a ``fraction`` of the rows.
     """
-    fraction = min(1.0, 100 / min_rows)
     keys = rows.selectExpr(f"xxhash64({', '.join(columns)}) AS key").sample(fraction, seed=0)
     frequent = keys.groupBy("key").count().where(f"count >= {literal(min_rows * fraction)}")
     hottest = frequent.orderBy("count", ascending=False).take(MAX_HOT_KEYS)

@@ -7,23 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.functions.calendar import transaction_month
 from buyerscope.functions.money import in_cents
 from buyerscope.functions.sql import literal, named, share_of
-from buyerscope.operators.features import combine_totals, purchase_totals, with_features
 from buyerscope.operators.months import fill_months
 from buyerscope.operators.profiles import segment_activity
 from buyerscope.operators.ranking import top_per_group
-from buyerscope.operators.scoring import with_segment
-from buyerscope.operators.skew import find_hot_keys, salted_join
 from buyerscope.operators.star import with_listed_region
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
-from buyerscope.sources.scratch import pin, stage
+from buyerscope.sources.scratch import pin
 
 # Width of a grid cell along the recency axis, in days.
 RECENCY_STEP = 30
 
 
 def _activity(data: Dataset, *dimensions: str) -> DataFrame:
-    """Each customer's cluster and activity by ``listed_region``, ``transaction_month`` or both.
+    """Each customer's cluster and activity by any of ``product``, ``listed_region`` and ``transaction_month``.
 
     Purchases in regions without metadata shape the clusters, but are left out of any result by region.
     """
@@ -101,13 +98,10 @@ def recency_monetary_grid(spark: SparkSession, data_dir: str, settings: Settings
 
 def segment_top_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:
     """Each segment's best-selling products. ``lift`` is a product's share there over its share of all spend."""
-    data = Dataset(spark, data_dir, settings)
-    bought = stage(purchase_totals(data.purchases, ("customer_id", "product")), "bought")
-    customers = with_segment(with_features(combine_totals(bought), settings.as_of), data.model)
     sales = pin(
-        salted_join(bought, customers.select("customer_id", "cluster"), find_hot_keys(bought, "customer_id"), "product")
+        _activity(Dataset(spark, data_dir, settings), "product")
         .groupBy("cluster", "product")
-        .agg(*named(total_spend="sum(monetary)", buyer_count="count(*)"))
+        .agg(*named(total_spend="sum(total_spend)", buyer_count="count(*)"))
         .selectExpr("*", "sum(total_spend) OVER (PARTITION BY product) AS product_spend")
     )
     clusters = (

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from buyerscope.functions.sql import literal
 from buyerscope.operators.features import customer_features, purchase_totals, with_features
 from buyerscope.operators.journeys import JOURNEY_ORDER, with_journeys
-from buyerscope.operators.merges import merge_customers, merge_journeys, merge_totals
+from buyerscope.operators.merges import merge_customers, merge_journeys, merge_totals, new_customers
 from buyerscope.operators.scoring import with_segment
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
@@ -48,21 +48,20 @@ def incremental_rfm_upsert(
 ) -> DataFrame:
     """Keep the customer features current by merging one booking quarter after another into a stored table.
 
-    Quarters that are already applied are skipped. The others are totaled in a single pass over the purchases, and
-    each merge then reads only its own quarter's totals. A quarter is applied once and for all, so one that may still
-    get bookings must wait: ``open_from`` is a day in the first such quarter, normally today.
+    A load is named by its quarter's first day, and skipped if it is already applied. The others are totaled in a
+    single pass over the purchases, and each merge then reads only its own totals. A quarter is applied once and for
+    all, so one that may still get bookings must wait: ``open_from`` is a day in the first such quarter, normally today.
     """
     table = customer_totals_table(spark, output_folder(spark, output))
     data = Dataset(spark, data_dir, settings)
     deliveries = data.deliveries
     if open_from:
         deliveries = deliveries.where(f"booked_at < trunc({literal(open_from)}, 'quarter')")
-    by_quarter = deliveries.selectExpr("*", "concat(year(booked_at), 'Q', quarter(booked_at)) AS load")
-    pending = by_quarter.where(f"NOT array_contains({literal(table.applied_loads())}, load)")
-    totals = purchase_totals(data.valid(pending), ("load", "customer_id"))
-    loads = stage(totals, "loads", partition_by="load")
-    for (load,) in sorted(loads.select("load").distinct().collect()):
-        apply_totals(table, load, loads.where(f"load = {literal(load)}"))
+    by_quarter = deliveries.selectExpr("*", "trunc(booked_at, 'quarter') AS quarter")
+    pending = by_quarter.where(f"NOT array_contains({literal(table.applied_loads())}, string(quarter))")
+    loads = stage(purchase_totals(data.valid(pending), ("quarter", "customer_id")), "loads", partition_by="quarter")
+    for (first_day,) in sorted(loads.select("quarter").distinct().selectExpr("string(quarter)").collect()):
+        apply_totals(table, first_day, loads.where(f"quarter = {literal(first_day)}"))
     return with_features(table.read(), settings.as_of).selectExpr("* EXCEPT (load_count)", "load_count")
 
 
@@ -79,7 +78,7 @@ def customer_dimension_upsert(
     at_cutoff = with_segment(customer_features(known, settings.last_training_day), data.model)
 
     table = _tracked_table(spark, output, "customer_keys", ["customer_id"], _DIMENSION_SCHEMA)
-    _apply(table, "initial", lambda: merge_customers(table.read(), at_cutoff))
+    _apply(table, "initial", lambda: new_customers(at_cutoff))
     _apply(table, load, lambda: merge_customers(table.read(), data.customers))
     return _changes_by(table, load).selectExpr(
         "customer_id",

@@ -61,9 +61,7 @@ class StreamJob:
         """An input table as a stream, with its declared schema."""
         if not exists(self.spark, path := table_path(self._data_dir, table)):
             raise TableNotFoundError(path)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if self._settings.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._settings.files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=self._settings.files_per_batch)
         # Spark would otherwise skip a file that turns up with a time stamp a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
         # A plain path must be a folder; a pattern also matches a table that is a single file.
@@ -77,7 +75,7 @@ class StreamJob:
 
     def upsert(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> Callable[[], DataFrame]:
         """Keep a table equal to a streaming aggregate by writing the rows that each batch changes."""
-        table = UpsertTable(self.spark, child(self.folder, name), key, aggregate.schema)
+        table = UpsertTable(self.spark, child(self.folder, name), key, aggregate.schema, self._settings.compact_after)
         self.for_each_load(aggregate, name, table, lambda changes, load: table.upsert(load, changes))
         return table.read
 

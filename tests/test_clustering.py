@@ -1,15 +1,18 @@
 """K-means, silhouettes and the choice of k on points that the tests lay out."""
 
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 from pytest import approx
 
 from buyerscope import MODEL_FEATURES, SegmentModel
-from buyerscope.operators.clustering import kmeans, points
+from buyerscope.operators.clustering import cells, kmeans, points, silhouette
 from buyerscope.operators.clustering.online import TrackedCenter, follow
 from buyerscope.operators.clustering.points import EVERYONE, PointCloud
 from buyerscope.operators.clustering.selection import choose_k, sweep_cluster_counts
@@ -144,6 +147,13 @@ def test_sweep_on_too_few_points(spark, values, chosen):
     assert sweep.chosen == len(sweep.model.centers) == len(sweep.fits) == chosen
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    shipped = [points._pack_points, points._measure_blocks, cells._draw, cells._cell_moments, cells.Cells]
+    shipped += [kmeans._moments_and_arrivals, silhouette._bracket, silhouette._sums_between]
+    load = "import pickle, sys; sys.modules['buyerscope'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
+
+
 def test_centers_follow_a_batch_by_weight_and_resist_absurd_rows(spark):
     tracked = [TrackedCenter(n, center, 4.0, 10) for n, center in enumerate(recency_model(0, 20, -50).centers)]
     moved = follow(tracked, frame(spark, on_a_line(2, 6, 1e9)), UNSCALED, StreamSettings(decay=0.5, max_pull=9))

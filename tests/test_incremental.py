@@ -77,7 +77,7 @@ def test_an_open_quarter_waits_and_then_needs_no_earlier_purchases(spark, data_d
     last_quarter = write_tables(tmp_path / "last_quarter", purchases=PURCHASES[3:])
     table = incremental.incremental_rfm_upsert(spark, last_quarter, tmp_path)
     assert_same_table(table, query(data_dir, statement("incremental_rfm_upsert")))
-    assert incremental.customer_totals_table(spark, tmp_path).applied_loads() == ["2024Q2", "2024Q4"]
+    assert incremental.customer_totals_table(spark, tmp_path).applied_loads() == ["2024-04-01", "2024-10-01"]
 
 
 def test_a_further_load_adds_only_what_is_not_stored_yet(spark, tmp_path):

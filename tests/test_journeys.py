@@ -42,7 +42,7 @@ def purchases(cluster, rows):
 
 @pytest.fixture(scope="module")
 def hot(purchases):
-    return find_hot_keys(purchases, "customer_id", min_rows=100)
+    return find_hot_keys(purchases, "customer_id", min_rows=100, fraction=1.0)
 
 
 def walk_through(rows, key):
@@ -91,7 +91,7 @@ def test_only_large_customers_are_hot(purchases, hot):
 @pytest.mark.parametrize("key", ["purchase_id", "product"])
 @pytest.mark.parametrize("spread", ["nothing", "customers", "customers and lines"])
 def test_journeys_do_not_depend_on_what_is_spread(purchases, rows, hot, spread, key):
-    lines = find_hot_keys(purchases, key, min_rows=30) if "lines" in spread else NOTHING
+    lines = find_hot_keys(purchases, key, min_rows=30, fraction=1.0) if "lines" in spread else NOTHING
     skew = JourneySkew(hot if "customers" in spread else NOTHING, lines)
     assert len(lines.hashes) == ("lines" in spread)
     assert journey_rows(with_journeys(purchases, key, skew, previous=["product"])) == walk_through(rows, key)

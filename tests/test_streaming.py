@@ -52,6 +52,17 @@ def test_restart_with_a_replayed_batch_neither_loses_nor_doubles(restarted_resul
     assert_same_table(restarted_results[name].result(), query(odd_dir, statement(name)))
 
 
+def test_a_backlog_is_worked_off_in_batches_and_compacted(spark, tmp_path):
+    for number in (1, 2, 1, 3):
+        write_tables(tmp_path, purchases=[Purchase(number)])
+    settings = Settings(stream=StreamSettings(files_per_batch=1, compact_after=2))
+    daily = purchases.stream_quality_monitor(spark, tmp_path, tmp_path, settings)
+
+    assert daily.select("row_count", "duplicates").collect() == [(4, 1)]
+    kinds = [folder.name.split("-")[1] for folder in sorted((tmp_path / "daily_quality").iterdir())]
+    assert kinds == ["full", "changes", "changes", "full"]
+
+
 def test_a_late_purchase_withdraws_a_reactivation(spark, tmp_path):
     write_tables(tmp_path, purchases=[Purchase(1, txn_date=date(2024, 1, 1)), Purchase(2, txn_date=date(2024, 10, 1))])
     found = purchases.stream_reactivations(spark, tmp_path, tmp_path / "out")
