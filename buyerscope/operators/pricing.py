@@ -11,6 +11,7 @@ from buyerscope.errors import DataQualityError
 from buyerscope.functions.calendar import season_flags
 from buyerscope.functions.demand import clip_round_units, demand_uplift, seasonal_adjust
 from buyerscope.functions.sql import is_finite
+from buyerscope.operators.skew import broadcast_if_small
 from buyerscope.settings import DEFAULTS, DemandFactors, QualityRules
 from buyerscope.sources.tables import lookup_table
 
@@ -19,9 +20,10 @@ def with_catalog_price(lines: DataFrame, bands: DataFrame | Mapping, strict: boo
     """Add ``unit_price``, at ``price_position`` between the ends of the product's band, and a ``status``.
 
     The status is ``priced``, ``unknown_product`` or ``no_position``; only priced lines get a price. With ``strict``,
-    an unknown product is an error. Spark broadcasts the catalog if its size allows that.
+    an unknown product is an error.
     """
-    banded = lines.join(lookup_table(lines.sparkSession, bands, "price_bands"), "product", "left")
+    catalog = broadcast_if_small(lookup_table(lines.sparkSession, bands, "price_bands"))
+    banded = lines.join(catalog, "product", "left")
     if strict and (unknown := banded.where("price_low IS NULL").count()):
         raise DataQualityError("unknown_product", unknown)
     has_position = is_finite("price_position")

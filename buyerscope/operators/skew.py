@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from buyerscope.functions.sql import literal
 
@@ -43,6 +44,14 @@ def find_hot_keys(rows: DataFrame, *columns: str, min_rows: int = 2_000, fractio
     return HotKeys(columns, tuple(sorted(row.key for row in hottest)))
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = 50_000) -> DataFrame:
+    """Mark a lookup table for broadcast if it is short, so that a dominant product or region is never shuffled.
+
+    A longer one is returned as it is, and left to a shuffle join whose skew adaptive execution splits.
+    """
+    return F.broadcast(lookup) if len(lookup.select().take(max_rows + 1)) <= max_rows else lookup
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner") -> DataFrame:
     """Join on ``hot.columns``, dealing a hot key's rows out by ``spread_by`` and repeating its lookup row to match.
 

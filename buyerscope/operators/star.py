@@ -20,6 +20,7 @@ from buyerscope.operators.journeys import (
 )
 from buyerscope.operators.ranking import with_position
 from buyerscope.operators.scoring import with_segment
+from buyerscope.operators.skew import broadcast_if_small
 from buyerscope.operators.strategies import with_strategy
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, StrategyRules
@@ -75,7 +76,7 @@ def prepare_star(deliveries: DataFrame, features: DataFrame, metadata: DataFrame
     def number_products_and_regions() -> tuple[DataFrame, DataFrame]:
         # The first sale of each product in each region decides both numberings, so one scan serves both.
         openers = pin(first_appearances(deliveries, "product", "region"))
-        return build_product_dimension(openers), build_region_dimension(openers, metadata)
+        return build_product_dimension(openers), pin(build_region_dimension(openers, metadata))
 
     customers, (products, regions) = side_by_side(
         deliveries.sparkSession, lambda: rank_customers(features), number_products_and_regions
@@ -132,8 +133,12 @@ def fact_table(
 
     Purchases in a region that the dimension lacks drop out last, so they still count in the journey columns.
     """
-    transactions = with_line_columns(with_journeys(deliveries, skew=skew, customers=customers))
-    return transactions.join(products, "product").join(regions, "region").selectExpr(*FACT_COLUMNS)
+    return (
+        with_line_columns(with_journeys(deliveries, skew=skew, customers=customers))
+        .join(broadcast_if_small(products), "product")
+        .join(broadcast_if_small(regions), "region")
+        .selectExpr(*FACT_COLUMNS)
+    )
 
 
 def with_listed_region(purchases: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _activity(data: Dataset, *dimensions: str) -> DataFrame:
     purchases = data.purchases.withColumn("transaction_month", transaction_month("txn_date"))
     if "listed_region" not in dimensions:
         return segment_activity(purchases, data.model, data.settings.as_of, *dimensions)
-    purchases = with_listed_region(purchases, data.table("region_metadata"))
+    purchases = with_listed_region(purchases, data.lookup("region_metadata"))
     activity = segment_activity(purchases, data.model, data.settings.as_of, *dimensions)
     return activity.withColumnRenamed("listed_region", "region").where("region IS NOT NULL")
 

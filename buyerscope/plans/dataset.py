@@ -12,6 +12,7 @@ from buyerscope.operators.features import customer_features
 from buyerscope.operators.journeys import JourneySkew, find_journey_skew
 from buyerscope.operators.quality import enforce_purchases, sound_deliveries, valid_purchases
 from buyerscope.operators.scoring import with_segment
+from buyerscope.operators.skew import broadcast_if_small
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.models import latest_model, read_models
 from buyerscope.sources.schemas import SCHEMAS
@@ -30,6 +31,10 @@ class Dataset:
         """An input table as it is stored."""
         return read_table(self.spark, self.folder, name)
 
+    def lookup(self, name: str) -> DataFrame:
+        """A list of products or regions, ready to be joined to purchases."""
+        return broadcast_if_small(self.table(name))
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """All rows of ``purchases``. In a strict run they must first pass the quality gate."""

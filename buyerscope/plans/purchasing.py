@@ -109,9 +109,8 @@ def next_product_transitions(spark: SparkSession, data_dir: str, settings: Setti
 def price_band_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prices paid for each product against its band, including products without a band or without sales."""
     data = Dataset(spark, data_dir, settings)
-    bands = data.table("price_bands")
     sold = (
-        data.purchases.join(bands, "product", "left")
+        data.purchases.join(data.lookup("price_bands"), "product", "left")
         .groupBy("product")
         .agg(
             *named(
@@ -122,7 +121,7 @@ def price_band_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
             )
         )
     )
-    return sold.join(bands, "product", "full").selectExpr(
+    return sold.join(data.table("price_bands"), "product", "full").selectExpr(
         "product",
         "price_low IS NOT NULL AS has_band",
         "coalesce(purchase_count, 0) AS purchase_count",

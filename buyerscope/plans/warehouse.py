@@ -45,7 +45,7 @@ def customer_dimension(spark: SparkSession, data_dir: str, settings: Settings =
 def fact_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rows: int = 5) -> DataFrame:
     """The first fact rows in journey order. Only their customers are numbered and scored, not the whole fact."""
     data = Dataset(spark, data_dir, settings)
-    in_fact = data.sound_deliveries.join(data.table("region_metadata"), "region", "left_semi")
+    in_fact = data.sound_deliveries.join(data.lookup("region_metadata"), "region", "left_semi")
     first = first_purchases(in_fact.selectExpr(*JOURNEY_ORDER, "total_spend"), rows)
     shown = small_table(
         spark,
@@ -74,7 +74,7 @@ def fact_row_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     data = Dataset(spark, data_dir, settings)
     # All listed regions fall into one group per customer, whose region is null.
     visits = (
-        star.with_listed_region(data.purchases, data.table("region_metadata"))
+        star.with_listed_region(data.purchases, data.lookup("region_metadata"))
         .groupBy("customer_id", *named(region="IF(listed_region IS NULL, region, NULL)"))
         .agg(*named(purchases="count(*)", spend="sum(total_spend)"))
         .selectExpr("*", "bool_or(region IS NULL) OVER (PARTITION BY customer_id) AS stays_in_fact")

@@ -13,7 +13,6 @@ from buyerscope.operators.scoring import with_segment
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, QualityRules, Settings
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
-from buyerscope.sources.tables import read_table
 from buyerscope.streaming.runner import StreamJob, first_deliveries
 
 
@@ -85,7 +84,7 @@ def stream_weekly_region_spend(
     job = StreamJob(spark, data_dir, output, settings.stream)
     weekly = (
         _valid_purchases(job, settings.rules, "region", "txn_date", "booked_at", "total_spend")
-        .join(read_table(spark, data_dir, "region_metadata"), "region")
+        .join(Dataset(spark, data_dir).lookup("region_metadata"), "region")
         .withColumn("week_start", week_start("txn_date"))
         .groupBy("region", "week_start")
         .agg(

@@ -9,6 +9,7 @@ import pytest
 from buyerscope import Settings
 from buyerscope.operators.journeys import with_journeys
 from buyerscope.operators.scoring import classify
+from buyerscope.operators.skew import broadcast_if_small
 from buyerscope.plans import dashboards, scoring
 from buyerscope.plans.dataset import Dataset
 
@@ -48,6 +49,11 @@ def test_accepted_purchases_need_one_shuffle_less(cluster, odd_dir):
     assert shuffle_keys(data.features) == ["customer_id"]
 
 
+@pytest.mark.parametrize(("rows", "join"), [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_bound(cluster, rows, join):
+    assert join in plan(cluster.range(100).join(broadcast_if_small(cluster.range(rows), max_rows=5), "id"))
+
+
 def test_scoring_is_a_projection(data):
     assert not re.search("Exchange|Join|Python|Arrow", plan(classify(data.table("score_requests"), data.model)))
 
