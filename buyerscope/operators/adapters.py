@@ -12,6 +12,8 @@ from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import all_of, literal
 from buyerscope.operators.quality import completeness_check, range_checks
 from buyerscope.operators.ranking import with_position
+from buyerscope.operators.skew import find_hot_keys, salted_join
+from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, QualityRules
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 from buyerscope.sources.tables import require_columns
@@ -72,8 +74,7 @@ def order_transactions(
 ) -> DataFrame:
     """One transaction per order line that has a customer, a date, and a quantity and list price in range.
 
-    Only the whole part of a quantity is sold. Both joins read plain scans, so adaptive execution can broadcast a
-    small side or split a part or order that dominates the lines.
+    Only the whole part of a quantity is sold. A part or an order that dominates the lines is salted.
     """
     lines = lineitem.where(f"l_quantity BETWEEN {literal(rules.min_units)} AND {literal(rules.max_units)}").selectExpr(
         "l_orderkey AS order_id", "l_partkey AS product", "bigint(l_quantity) AS units_purchased"
@@ -82,5 +83,10 @@ def order_transactions(
     headers = orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL").selectExpr(
         "o_orderkey AS order_id", "o_custkey AS customer_id", "date(o_orderdate) AS txn_date"
     )
-    priced = lines.join(prices.where(range_checks(rules)["price_range"]), "product")
-    return priced.withColumn("total_spend", total_spend()).join(headers, "order_id")
+    hot_parts, hot_orders = side_by_side(
+        lines.sparkSession, lambda: find_hot_keys(lines, "product"), lambda: find_hot_keys(lines, "order_id")
+    )
+    # Order lines have no id and may be repeated, so they are dealt out by their place in the scan.
+    placed = lines.selectExpr("*", "monotonically_increasing_id() AS _place")
+    priced = salted_join(placed, prices.where(range_checks(rules)["price_range"]), hot_parts, "_place")
+    return salted_join(priced.withColumn("total_spend", total_spend()), headers, hot_orders, "_place").drop("_place")

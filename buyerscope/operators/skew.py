@@ -57,6 +57,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str
 
     Salts come from a hash, so a task that is run again sends its rows to the same place.
     """
+    if not hot.hashes:
+        return rows.join(lookup, list(hot.columns), how)
     salted = rows.selectExpr("*", f"IF({hot.condition}, pmod(hash({spread_by}), {_SALTS}), 0) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, IF({hot.condition}, {_SALTS - 1}, 0))) AS _salt")
     return salted.join(repeated, [*hot.columns, "_salt"], how).drop("_salt")

@@ -259,8 +259,9 @@ def _odd_orders(dice: random.Random) -> dict[str, list[tuple]]:
     moments += [datetime(1998, month, 1, 1) for month in range(1, 13)]
     quantities = [None, nan, 0.9, 1.0, 2.9, 17.0, 50.0, 50.1]
     lineitem = [(dice.randrange(45), dice.choice([None, *range(9)]), dice.choice(quantities)) for _ in range(400)]
+    orders = [(key, dice.choice([None, *range(12)]), dice.choice(moments)) for key in range(40)]
     return {
-        "orders": [(key, dice.choice([None, *range(12)]), dice.choice(moments)) for key in range(40)],
+        "orders": [*orders, (99, 3, datetime(1999, 9, 9))],
         "part": list(enumerate([10.0, 5000.0, 901.5, 75.25, 9.99, 5000.5, nan, None])),
-        "lineitem": lineitem + lineitem[:30],
+        "lineitem": lineitem + lineitem[:30] + [(99, 2, 3.0)] * 5_000,
     }
