@@ -6,10 +6,13 @@ adds the totals of the ranges before it. Only those totals, one row per range, l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql.types import DoubleType, StructType
 
 from buyerscope.functions.sql import literal, named
 from buyerscope.session import shuffle_partitions
@@ -31,14 +34,26 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
-    """Add ``position`` from 1, the ``running_total`` of ``value`` up to the row, ``row_count`` and ``grand_total``."""
-    laid_out, ranges = _sort_into_ranges(rows, order, total=f"coalesce(double(sum({value})), 0D)")
-    before = list(accumulate((part.total for part in ranges), initial=0.0))
-    within_range = f"sum({value}) OVER (PARTITION BY _range ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-    return laid_out.selectExpr(
+    """Add ``position`` from 1, the ``running_total`` of ``value`` up to the row, ``row_count`` and ``grand_total``.
+
+    ``value`` is a column of longs or doubles, in which null counts as zero. The totals have the same type.
+    """
+    kind = rows.schema[value].dataType
+    laid_out, ranges = _sort_into_ranges(rows, order, total=f"sum(coalesce({value}, 0))")
+    before = list(accumulate((part.total for part in ranges), initial=0.0 if kind == DoubleType() else 0))
+
+    # A task reads one range in order, so its sums need no further shuffle.
+    def within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in batches:
+            totals = pc.cumulative_sum(batch[value].fill_null(0), start=carried)
+            carried = totals[-1]
+            yield batch.append_column("_within", totals)
+
+    return laid_out.mapInArrow(within_range, StructType(list(laid_out.schema)).add("_within", kind)).selectExpr(
         *rows.columns,
         f"{_position(ranges, 1)} AS position",
-        f"{_by_range(ranges, before)} + {within_range} AS running_total",
+        f"{_by_range(ranges, before)} + _within AS running_total",
         f"{literal(sum(part.size for part in ranges))} AS row_count",
         f"{literal(before[-1])} AS grand_total",
     )

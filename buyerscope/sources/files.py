@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +30,24 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getParent().getName() for marker in _glob(spark, child(escape_glob(parent), "*/_SUCCESS")))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove it with all that it holds when the block ends."""
+    folder = child(parent, f"buyerscope-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _glob(spark: SparkSession, pattern: str) -> list:
     """Matching Hadoop paths. PySpark has no file listing of its own, and its readers hide names that start with '_'."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _resolve(spark, pattern)
     return [status.getPath() for status in file_system.globStatus(path) or ()]
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

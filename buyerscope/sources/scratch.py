@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.errors import ConfigurationError
 from buyerscope.session import runs_locally
-from buyerscope.sources.files import child
+from buyerscope.sources.files import child, temporary_folder
 from buyerscope.sources.sinks import write_table
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -41,3 +46,14 @@ def pin(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`pin`, but as Parquet: for large tables of which later passes read only some columns or rows."""
     return write_table(rows, output_folder(rows.sparkSession), name, partition_by=partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function that writes rows as a table and reads them back. The tables go when the block ends.
+
+    A result that must outlive the block is pinned or written elsewhere inside it.
+    """
+    numbers = count()
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: write_table(rows, folder, f"step-{next(numbers)}")
