@@ -7,7 +7,6 @@ squared distance from the mean (Bachem, Lucic and Krause, "Scalable k-Means Clus
 
 from __future__ import annotations
 
-from collections.abc import Hashable
 from functools import partial
 from typing import NamedTuple
 
@@ -29,21 +28,24 @@ class Cells(NamedTuple):
     clusters: np.ndarray
 
 
-def draw_anchors(cloud: PointCloud, count: int, seed: int) -> dict[Hashable, np.ndarray]:
-    """For each group ``count`` distinct points, or all it has. The draw does not depend on order or partitioning."""
-    draw = partial(_draw, count=count, seed=seed)
-    drawn = cloud.aggregate({(group,): draw for group in cloud.groups}, lambda a, b: draw(np.vstack([a, b])))
-    return {group: anchors for (group,), anchors in drawn.items()}
+def draw_anchors(cloud: PointCloud, count: int, seed: int, draws: int = 1) -> dict[tuple, np.ndarray]:
+    """For each ``(group, draw)``, ``count`` distinct points or all that the group has, in one pass.
+
+    The draws are independent of each other, and of order and partitioning.
+    """
+    seeds = np.random.SeedSequence(seed).generate_state(draws, np.uint64)
+    lotteries = [partial(_draw, count=count, seed=own) for own in seeds]
+    measures = {(group, draw): lotteries[draw] for group in cloud.groups for draw in range(draws)}
+    return cloud.aggregate(measures, reapply=True)
 
 
 def summarize(
-    cloud: PointCloud, anchors: dict[Hashable, np.ndarray], clusterings: dict[tuple, np.ndarray | None]
+    cloud: PointCloud, anchors: dict[tuple, np.ndarray], clusterings: dict[tuple, np.ndarray] | None = None
 ) -> dict[tuple, Cells]:
-    """Cells for each key, whose first item is a group. If centers are given, cells are cut so that none spans two."""
-    totals = cloud.aggregate(
-        {key: partial(_cell_moments, anchors=anchors[key[0]], centers=centers) for key, centers in clusterings.items()}
-    )
-    return {key: _filled_cells(anchors[key[0]], total) for key, total in totals.items()}
+    """Cells for each key, whose first item is a group. If it has centers, cells are cut so that none spans two."""
+    centers = clusterings or {}
+    measures = {key: partial(_cell_moments, anchors=own, centers=centers.get(key)) for key, own in anchors.items()}
+    return {key: _filled_cells(anchors[key], total) for key, total in cloud.aggregate(measures).items()}
 
 
 def _draw(points: np.ndarray, count: int, seed: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """K-means with many starts, cluster counts and groups in the same few passes over the customers.
 
 As in k-means|| (Bahmani et al., "Scalable K-Means++", 2012), initial centers come from clustering a small weighted
-summary of the points. Lloyd's iterations then run on all points. Each iteration is one aggregation that serves every
-start that has not converged yet.
+summary of the points, of which each start draws its own. Lloyd's iterations then run on all points until every start
+has converged. Each iteration is one aggregation that serves all the starts that still move.
 """
 
 from __future__ import annotations
@@ -30,9 +30,6 @@ log = logging.getLogger(__name__)
 
 _CELLS_PER_CLUSTER = 64
 
-# When only the best start is wanted, one that would need more iterations than this to catch up with it is given up.
-_PATIENCE = 10
-
 Candidates = dict[tuple, np.ndarray]
 
 
@@ -90,7 +87,7 @@ def fit_each_start(features: DataFrame, settings: FitSettings = DEFAULTS.fit) ->
     """One model per independent start, rather than the best of them."""
     scaler = fit_scaler(features)
     with PointCloud(features, {EVERYONE: scaler}) as cloud:
-        fits = [fit for starts in fit_starts(cloud, [settings.clusters], settings).values() for fit in starts]
+        fits = next(iter(fit_starts(cloud, [settings.clusters], settings, refine_seeds=False).values()), [])
     return [SegmentModel.of(scaler, fit.centers) for fit in fits] or [SegmentModel(scaler, ())] * settings.starts
 
 
@@ -98,24 +95,23 @@ def fit_best(cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSett
     """The start with the least within-cluster sum of squares for each ``(group, k)``."""
     return {
         key: starts[_cheapest([fit.wcss for fit in starts])]
-        for key, starts in fit_starts(cloud, cluster_counts, settings, race=True).items()
+        for key, starts in fit_starts(cloud, cluster_counts, settings).items()
     }
 
 
 def fit_starts(
-    cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSettings, race: bool = False
+    cloud: PointCloud, cluster_counts: Sequence[int], settings: FitSettings, refine_seeds: bool = True
 ) -> dict[tuple, list[Fit]]:
     """Every start's fit for each ``(group, k)``, with k capped by the group's number of distinct points.
 
-    In a ``race``, starts that fall hopelessly behind are left unfinished, since they would only cost passes.
+    With ``refine_seeds``, a start first converges on its own summary, which saves most passes over the points.
     """
-    anchors = draw_anchors(cloud, _CELLS_PER_CLUSTER * max(cluster_counts), settings.seed)
-    summaries = summarize(cloud, anchors, {(group,): None for group in anchors})
-    cells = {group: summary for (group,), summary in summaries.items()}
+    anchors = draw_anchors(cloud, _CELLS_PER_CLUSTER * max(cluster_counts), settings.seed, settings.starts)
+    cells = summarize(cloud, anchors)
 
     def on_cells(candidates: Candidates) -> Candidates:
         return {
-            key: cluster_moments(cells[key[0]].positions, centers, cells[key[0]].weights)
+            key: cluster_moments(cells[key[:2]].positions, centers, cells[key[:2]].weights)
             for key, centers in candidates.items()
         }
 
@@ -124,21 +120,22 @@ def fit_starts(
         return cloud.aggregate({key: partial(cluster_moments, centers=centers) for key, centers in candidates.items()})
 
     seeded = {
-        (group, k, start): _seed(summary, k, np.random.default_rng([settings.seed, k, start]))
-        for group, summary in cells.items()
+        (group, start, k): _seed(summary, k, np.random.default_rng([settings.seed, k, start]))
+        for (group, start), summary in sorted(cells.items(), key=lambda item: item[0][1])
         for k in sorted({min(k, len(summary.weights)) for k in cluster_counts})
-        for start in range(settings.starts)
     }
-    on_summary = _converge(seeded, on_cells, anchors, replace(settings, tolerance=1e-9))
-    initial = {key: _in_order(fit.centers) for key, fit in on_summary.items()}
+    if refine_seeds:
+        on_summary = _converge(seeded, on_cells, anchors, replace(settings, tolerance=1e-9))
+        seeded = {key: fit.centers for key, fit in on_summary.items()}
+    initial = {key: _in_order(centers) for key, centers in seeded.items()}
 
     # Starts that reached the same centers would take the same steps from here on.
     leaders = {}
     leader_of = {key: leaders.setdefault((key[0], centers.round(9).tobytes()), key) for key, centers in initial.items()}
-    fits = _converge({key: initial[key] for key in leaders.values()}, on_all_points, anchors, settings, race)
+    fits = _converge({key: initial[key] for key in leaders.values()}, on_all_points, anchors, settings)
 
     by_count = defaultdict(list)
-    for (group, k, _), leader in leader_of.items():
+    for (group, _, k), leader in leader_of.items():
         by_count[group, k].append(fits[leader])
     return dict(by_count)
 
@@ -192,19 +189,17 @@ def _seed(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
 def _converge(
     candidates: Candidates,
     measure: Callable[[Candidates], Candidates],
-    anchors: Mapping[Hashable, np.ndarray],
+    anchors: Mapping[tuple, np.ndarray],
     settings: FitSettings,
-    race: bool = False,
 ) -> dict[tuple, Fit]:
     """Lloyd's iterations. Each fit holds the last centers that were measured, so its sizes and costs are exact."""
     fits = {}
     for _ in range(settings.max_iterations):
         measured = {key: Fit.measured(candidates[key], totals) for key, totals in measure(candidates).items()}
         fits.update(measured)
-        running = _contenders(fits) if race else measured
         candidates = {
-            key: _next_centers(fit, anchors[key[0]])
-            for key, fit in running.items()
+            key: _next_centers(fit, anchors[key[:2]])
+            for key, fit in measured.items()
             if not fit.has_settled(settings.tolerance)
         }
         if not candidates:
@@ -213,14 +208,6 @@ def _converge(
     return fits
 
 
-def _contenders(fits: Mapping[tuple, Fit]) -> dict[tuple, Fit]:
-    """The starts that lead their ``(group, k)`` or could soon, if they keep gaining at their present pace."""
-    best = defaultdict(lambda: math.inf)
-    for (group, k, _), fit in fits.items():
-        best[group, k] = min(best[group, k], fit.wcss)
-    return {key: fit for key, fit in fits.items() if fit.wcss - _PATIENCE * fit.gains.sum() <= best[key[:2]]}
-
-
 def _next_centers(fit: Fit, anchors: np.ndarray) -> np.ndarray:
     """Each cluster's mean. An empty cluster starts afresh from the anchor that is furthest from all centers."""
     centers = fit.centers + fit.shifts

@@ -1,4 +1,4 @@
-"""Mini-batch K-means (Sculley, "Web-Scale K-Means Clustering", 2010), in which older batches fade."""
+"""Mini-batch K-means (Sculley, "Web-Scale K-Means Clustering", 2010), in which older rows fade."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ class TrackedCenter(NamedTuple):
 
 def start_tracking(model: SegmentModel, settings: StreamSettings = DEFAULTS.stream) -> list[TrackedCenter]:
     """A model's centers before they have seen any batch."""
-    return [TrackedCenter(cluster, center, settings.prior_weight, 0) for cluster, center in enumerate(model.centers)]
+    weight = float(settings.prior_weight)
+    return [TrackedCenter(cluster, center, weight, 0) for cluster, center in enumerate(model.centers)]
 
 
 def follow(
@@ -34,11 +35,11 @@ def follow(
 ) -> list[TrackedCenter]:
     """Move each center to the weighted mean of itself and the batch's rows that are nearest to it.
 
-    Callers state their own figures, so one absurd row must not carry a center off: its pull is shortened to
-    ``max_pull``. The batch is read once, and only one row per cluster leaves the executors.
+    Weights fade with every row that a center draws, so they do not depend on how the rows are batched. If set,
+    ``max_pull`` keeps an absurd row from carrying a center off. Only one row per cluster leaves the executors.
     """
     model = SegmentModel.of(scaler, (old.center for old in tracked))
-    excess = f"greatest(distance / {literal(settings.max_pull)}, 1D)"
+    excess = f"greatest(distance / {literal(settings.max_pull)}, 1D)" if settings.max_pull else "1D"
     pulls = ", ".join(f"sum(nanvl(({offset}) / {excess}, 0D))" for offset in offsets_from_center(model))
     totals = (
         with_segment(batch, model, distance="distance")
@@ -48,9 +49,13 @@ def follow(
     drawn = {cluster: (size, pull) for cluster, size, pull in totals.collect()}
 
     def move(old: TrackedCenter) -> TrackedCenter:
-        count, pull = drawn.get(old.cluster, (0, None))
-        weight = float(old.weight * settings.decay + count)
-        center = [value + offset / weight for value, offset in zip(old.center, pull)] if count else old.center
+        if old.cluster not in drawn:
+            return old
+        count, pull = drawn[old.cluster]
+        kept = settings.decay**count
+        added = (1 - kept) / (1 - settings.decay) if settings.decay < 1 else count
+        weight = float(old.weight * kept + added)
+        center = [value + offset * (added / count) / weight for value, offset in zip(old.center, pull)]
         return TrackedCenter(old.cluster, center, weight, old.request_count + count)
 
     return [move(old) for old in tracked]

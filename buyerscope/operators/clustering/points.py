@@ -16,7 +16,7 @@ from buyerscope.model import Scaler
 
 # Summarizes one block of points as a matrix whose size does not depend on the block's.
 Measure = Callable[[np.ndarray], np.ndarray]
-Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Merge = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 # The group of all rows when there is no grouping column.
 EVERYONE = None
@@ -54,8 +54,11 @@ class PointCloud:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def aggregate(self, measures: Mapping[tuple, Measure], merge: Merge = np.add) -> dict[tuple, np.ndarray]:
-        """Take all measures in one pass and merge each one's results. A key's first item is the group to measure."""
+    def aggregate(self, measures: Mapping[tuple, Measure], reapply: bool = False) -> dict[tuple, np.ndarray]:
+        """Take all measures in one pass. A key's first item is the group to measure.
+
+        A measure's results are added up or, with ``reapply``, stacked and measured again.
+        """
         keys = list(measures)
         if not keys:
             return {}
@@ -64,6 +67,7 @@ class PointCloud:
         for slot, key in enumerate(keys):
             work[indexes[key[0]]].append((slot, measures[key]))
 
+        merge = partial(_measure_again, list(measures.values())) if reapply else _add
         results = self._blocks.mapInArrow(partial(_measure_blocks, work=work, merge=merge), _MATRICES)
         if self._tasks > _MERGING_TASKS:
             lanes = results.selectExpr("*", f"spark_partition_id() % {_MERGING_TASKS} AS lane")
@@ -97,10 +101,18 @@ def _merge_results(batches: Iterable[pa.RecordBatch], merge: Merge) -> Iterator[
     yield _encode(_merged(_decode(batches), merge))
 
 
+def _add(slot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left + right
+
+
+def _measure_again(measures: list[Measure], slot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return measures[slot](np.vstack([left, right]))
+
+
 def _merged(matrices: Iterable[tuple[int, np.ndarray]], merge: Merge) -> dict[int, np.ndarray]:
     totals = {}
     for slot, matrix in matrices:
-        totals[slot] = merge(totals[slot], matrix) if slot in totals else matrix
+        totals[slot] = merge(slot, totals[slot], matrix) if slot in totals else matrix
     return totals
 
 

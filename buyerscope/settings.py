@@ -98,23 +98,23 @@ class StreamSettings:
         compact_after: Micro-batches after which a keyed table is written in full. Fewer make reads cheaper and
             writes dearer.
         prior_weight: Number of requests that a saved center counts for when it starts to follow a stream.
-        decay: Share of its weight that a center keeps from one micro-batch to the next.
-        max_pull: A request further from its center than this, in scaled units, pulls as if it were this far.
+        decay: Share of its weight that a center keeps with each request that it draws.
+        max_pull: If set, a request further from its center, in scaled units, pulls as if it were this far.
     """
 
     trigger_interval: str | None = None
     files_per_batch: int = 1_000
     compact_after: int = 30
     prior_weight: float = 100.0
-    decay: float = 0.9
-    max_pull: float = 10.0
+    decay: float = 0.99999
+    max_pull: float | None = None
 
     def __post_init__(self):
         _require(self.files_per_batch > 0, "files_per_batch must be positive")
         _require(self.compact_after > 0, "compact_after must be positive")
         _require(self.prior_weight >= 0, "prior_weight must not be negative")
         _require(0 <= self.decay <= 1, "decay must lie between 0 and 1")
-        _require(self.max_pull > 0, "max_pull must be positive")
+        _require(self.max_pull is None or self.max_pull > 0, "max_pull must be positive")
 
 
 @dataclass(frozen=True)

@@ -157,5 +157,41 @@ def test_task_code_loads_where_the_package_is_not_installed():
 def test_centers_follow_a_batch_by_weight_and_resist_absurd_rows(spark):
     tracked = [TrackedCenter(n, center, 4.0, 10) for n, center in enumerate(recency_model(0, 20, -50).centers)]
     moved = follow(tracked, frame(spark, on_a_line(2, 6, 1e9)), UNSCALED, StreamSettings(decay=0.5, max_pull=9))
-    assert [new.center[0] for new in moved] == approx([2, 23, -50])
-    assert [(new.weight, new.request_count) for new in moved] == [(4, 12), (3, 11), (2, 10)]
+    assert [new.center[0] for new in moved] == approx([2.4, 23, -50])
+    assert [(new.weight, new.request_count) for new in moved] == [(2.5, 12), (3, 11), (4, 10)]
+
+
+def test_centers_fade_alike_in_one_batch_and_in_several(spark):
+    settings, start = StreamSettings(decay=0.9), [TrackedCenter(0, (0.0,) * 5, 4.0, 0)]
+    (at_once,) = follow(start, frame(spark, on_a_line(50, 50, 50)), UNSCALED, settings)
+    begun = follow(start, frame(spark, on_a_line(50)), UNSCALED, settings)
+    (in_steps,) = follow(begun, frame(spark, on_a_line(50, 50)), UNSCALED, settings)
+    assert (in_steps.center[0], in_steps.weight) == approx((at_once.center[0], at_once.weight))
+
+
+def test_every_start_settles_and_the_best_of_all_is_returned(spark, blobs):
+    with PointCloud(frame(spark, blobs), {EVERYONE: UNSCALED}) as cloud:
+        starts = kmeans.fit_starts(cloud, [8], FitSettings())[EVERYONE, 8]
+        best = kmeans.fit_best(cloud, [8], FitSettings())[EVERYONE, 8]
+    assert len(starts) == 10 and all(fit.has_settled(0.01) for fit in starts)
+    assert best.wcss == approx(min(fit.wcss for fit in starts))
+    assert len({round(fit.wcss) for fit in starts}) > 1
+
+
+def test_single_starts_are_independent(spark, monkeypatch):
+    """A square's corners split equally well across and down."""
+    corners = np.repeat([(x, y, 0, 0, 0) for x in (-1.0, 1.0) for y in (-1.0, 1.0)], 100, axis=0)
+    corners[:, :2] += np.random.default_rng(0).normal(0, 0.05, (400, 2))
+    seeds, in_order = [], kmeans._in_order
+    monkeypatch.setattr(kmeans, "_in_order", lambda centers: seeds.append(centers.tobytes()) or in_order(centers))
+    fits = kmeans.fit_each_start(frame(spark, corners), FitSettings(clusters=2, starts=5))
+    assert len(set(seeds)) == 5
+    assert len({tuple(brute_force.nearest(corners, np.array(fit.centers))) for fit in fits}) > 1
+
+
+def test_silhouette_cells_are_refined_for_as_long_as_needed(spark, blobs, monkeypatch):
+    monkeypatch.setattr(silhouette, "_FIRST_CELL_COUNT", 1)
+    rows, centers = blobs[::8], blobs[[0, 800]]
+    with PointCloud(frame(spark, rows), {EVERYONE: UNSCALED}) as cloud:
+        (found,) = estimate_silhouettes(cloud, {(EVERYONE,): centers}, FitSettings(silhouette_error=1e-12)).values()
+    assert found.score == approx(brute_force.silhouettes(rows, brute_force.nearest(rows, centers)).mean(), abs=1e-6)
