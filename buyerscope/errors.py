@@ -31,7 +31,3 @@ class MissingColumnsError(BuyerscopeError):
 
 class ModelNotFoundError(BuyerscopeError):
     """There is no saved model to score with."""
-
-
-class TooManyModelsError(BuyerscopeError):
-    """A job would have to hold more models at once than is safe to send to every task."""

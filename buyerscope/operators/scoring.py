@@ -7,6 +7,7 @@ streams as well as on tables. Distances are Euclidean in scaled units, and the l
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,10 @@ def with_segment(
         distance: If given, the name of a further column with the distance to that center.
         within: If given, the struct column that holds the features.
     """
-    extra = [f"sqrt(array_min(_squares)) AS {distance}"] if distance else []
+    # A row so far out that its squares overflow is as far from any center as from the origin.
+    far_out = reduce("hypot({}, {})".format, (f"_z{axis}" for axis in range(len(model.features))), "0D")
+    length = f"IF(array_min(_squares) = double('inf'), {far_out}, sqrt(array_min(_squares)))"
+    extra = [f"{length} AS {distance}"] if distance else []
     return _measure(rows, model, within).selectExpr(*_kept(rows), f"{_nearest('_squares')} AS {name}", *extra)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.sql import first_match, literal, named, share_of
@@ -11,7 +13,7 @@ from buyerscope.operators.scoring import classify, scorable, with_margins, with_
 from buyerscope.operators.strategies import saved_strategies, with_strategy
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
-from buyerscope.sources.models import all_models, flatten_models, load_model, nest_models, save_models
+from buyerscope.sources.models import flatten_models, load_model, model_batches, nest_models, save_models
 from buyerscope.sources.scratch import output_folder
 from buyerscope.sources.tables import read_parquet, table_path
 
@@ -38,11 +40,16 @@ def predict_segment(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def predict_with_model_in_force(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay scoring history: classify each usable request with the last model saved on or before its day."""
     data = Dataset(spark, data_dir, settings)
-    models = all_models(data.models)
-    newest_first = [literal(day) for day in sorted(models, reverse=True)]
-    in_force = first_match((f"date(requested_at) >= {day}", day) for day in newest_first)
-    requests = data.requests.where(scorable()).selectExpr("*", f"date({in_force}) AS saved_on")
-    return with_segment_by(requests, models, "saved_on").selectExpr("request_id", "saved_on", "cluster")
+    requests, answers = data.requests.where(scorable()), []
+    batches = list(model_batches(data.models)) or [{}]
+    for models in batches:
+        in_force = first_match((f"date(requested_at) >= {day}", day) for day in map(literal, models))
+        dated = requests.selectExpr("*", f"date({in_force}) AS saved_on")
+        if models is not batches[-1]:
+            is_older = f"requested_at < {literal(min(models))}"
+            dated, requests = dated.where(f"NOT {is_older}"), requests.where(is_older)
+        answers.append(with_segment_by(dated, models, "saved_on").selectExpr("request_id", "saved_on", "cluster"))
+    return reduce(DataFrame.union, answers)
 
 
 def score_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,8 +67,9 @@ def model_roundtrip(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the stored models as a flat table, load them again, and list their centers in scaled and original units."""
-    saved = save_models(Dataset(spark, data_dir, settings).models, output_folder(spark, output), keep_others=True)
-    return flatten_models(nest_models(saved))
+    models = Dataset(spark, data_dir, settings).models
+    saved = save_models(models, output_folder(spark, output), keep_others=True)
+    return flatten_models(nest_models(saved.join(models, "saved_on", "left_semi")))
 
 
 def assignment_margins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,12 +8,13 @@ Models are tables, not pickles, so any SQL tool can inspect them. Two layouts ho
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.errors import ModelNotFoundError, TableNotFoundError, TooManyModelsError
-from buyerscope.functions.sql import named
+from buyerscope.errors import ModelNotFoundError, TableNotFoundError
+from buyerscope.functions.sql import literal, named
 from buyerscope.model import MAX_MODELS, Scaler, SegmentModel
 from buyerscope.sources.files import child
 from buyerscope.sources.schemas import SCHEMAS
@@ -105,12 +106,14 @@ def newest_models(nested: DataFrame, count: int) -> dict[date, SegmentModel]:
     }
 
 
-def all_models(nested: DataFrame) -> dict[date, SegmentModel]:
-    """Every model by its date, newest first."""
-    models = newest_models(nested, MAX_MODELS + 1)
-    if len(models) > MAX_MODELS:
-        raise TooManyModelsError(f"more than {MAX_MODELS} saved models; run the job on one range of dates at a time")
-    return models
+def model_batches(nested: DataFrame) -> Iterator[dict[date, SegmentModel]]:
+    """Every model by its date, newest first, in batches that are small enough to send to every task."""
+    remaining = nested
+    while batch := newest_models(remaining, MAX_MODELS):
+        yield batch
+        if len(batch) < MAX_MODELS:
+            return
+        remaining = nested.where(f"saved_on < {literal(min(batch))}")
 
 
 def latest_model(nested: DataFrame) -> tuple[date, SegmentModel]:

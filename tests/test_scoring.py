@@ -7,14 +7,13 @@ import pytest
 from pytest import approx
 
 from buyerscope import MODEL_FEATURES, Scaler, SegmentModel
-from buyerscope.errors import MissingColumnsError, ModelNotFoundError, TooManyModelsError
+from buyerscope.errors import MissingColumnsError, ModelNotFoundError
 from buyerscope.operators import strategies
 from buyerscope.operators.profiles import radar_profile
 from buyerscope.operators.scoring import classify, with_margins, with_segment, with_segment_by
-from buyerscope.plans import scoring
+from buyerscope.plans import monitoring, scoring
 from buyerscope.sources import models
-from buyerscope.sources.tables import read_table
-from tests.compare import sorted_rows
+from tests.compare import assert_same_table, sorted_rows
 from tests.datasets import UNSCALED, Request, arrow_table, recency_model, stored, write_tables
 
 SAVED_ON = date(2024, 9, 2)
@@ -74,7 +73,8 @@ def test_a_successor_is_saved_beside_its_predecessor(spark, tmp_path):
     first, second = recency_model(0, 10), recency_model(1, 11)
     location = models.save_model(spark, first, tmp_path, SAVED_ON)
     models.save_successor(spark, second, tmp_path, SAVED_ON, as_of=SAVED_ON)
-    assert models.all_models(models.read_models(spark, location)) == {date(2024, 9, 3): second, SAVED_ON: first}
+    (saved,) = models.model_batches(models.read_models(spark, location))
+    assert saved == {date(2024, 9, 3): second, SAVED_ON: first}
 
 
 def test_predicting_needs_a_model_and_all_of_its_features(spark, tmp_path):
@@ -90,10 +90,11 @@ def test_predicting_needs_a_model_and_all_of_its_features(spark, tmp_path):
         scoring.predict(location, rows.drop("monetary", "frequency"))
 
 
-def test_too_many_models_are_an_error_rather_than_cut_off(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("job", [scoring.predict_with_model_in_force, monitoring.silhouette_estimate])
+def test_any_number_of_models_is_worked_through_in_batches(spark, odd_dir, monkeypatch, job):
+    at_once = job(spark, odd_dir).toArrow()
     monkeypatch.setattr(models, "MAX_MODELS", 2)
-    with pytest.raises(TooManyModelsError):
-        models.all_models(read_table(spark, odd_dir, "stored_models"))
+    assert_same_table(job(spark, odd_dir), at_once)
 
 
 def test_first_matching_strategy_wins_and_comparisons_are_strict(spark):

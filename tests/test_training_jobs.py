@@ -7,7 +7,7 @@ from pytest import approx
 
 from buyerscope.plans import monitoring, training
 from buyerscope.plans.dataset_sql import USABLE, VALID
-from buyerscope.sources.models import all_models, latest_model, read_models
+from buyerscope.sources.models import latest_model, model_batches, read_models
 from buyerscope.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import CENTER_COLUMNS, FEATURES, assert_good_clustering, nearest, scale
@@ -141,7 +141,7 @@ def test_segment_stability(spark, odd_dir, features):
 
 def test_silhouette_estimate(spark, odd_dir, features):
     expected = []
-    for saved_on, model in all_models(read_table(spark, odd_dir, "stored_models")).items():
+    for saved_on, model in next(model_batches(read_table(spark, odd_dir, "stored_models"))).items():
         labels = nearest(under(model, features), np.array(model.centers))
         score = brute_force.silhouettes(under(model, features), labels).mean()
         expected.append((saved_on, len(features), len(set(labels)), approx(score, abs=0.02)))
