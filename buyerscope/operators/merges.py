@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from buyerscope.functions.sql import named
-from buyerscope.operators.journeys import JOURNEY_COLUMNS, JOURNEY_ORDER, JourneySkew, find_journey_skew, with_journeys
+from buyerscope.operators.journeys import JOURNEY_COLUMNS, JourneySkew, find_journey_skew, with_journeys
 from buyerscope.operators.ranking import with_position
 from buyerscope.operators.skew import salted_join
 from buyerscope.operators.star import FIRST_CUSTOMER_ID
@@ -13,7 +13,7 @@ from buyerscope.sources.scratch import pin, stage
 
 
 def merge_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The purchase totals of a load's customers added to their stored ones, with the number of loads they were in."""
+    """A load's purchase totals per customer added to their stored ones, with the ``quarters`` they were booked in."""
     return (
         load.alias("new")
         .join(stored.alias("old"), "customer_id", "left")
@@ -23,7 +23,7 @@ def merge_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
             "greatest(old.last_purchase, new.last_purchase) AS last_purchase",
             "coalesce(old.frequency, 0) + new.frequency AS frequency",
             "coalesce(old.monetary, 0D) + new.monetary AS monetary",
-            "coalesce(old.load_count, 0) + 1 AS load_count",
+            "array_union(coalesce(old.quarters, array()), array(new.quarter)) AS quarters",
         )
     )
 
@@ -56,10 +56,9 @@ def merge_journeys(stored: DataFrame, load: DataFrame, skew: JourneySkew | None
     """
     skew = skew or find_journey_skew(stored.unionByName(load, allowMissingColumns=True))
     affected = salted_join(stored, load.select("customer_id").distinct(), skew.customers, "purchase_id", "left_semi")
-    values = {column: f"first({column})" for column in load.columns if column not in JOURNEY_ORDER}
     as_stored = {f"stored_{column}": f"max({column})" for column in JOURNEY_COLUMNS}
     old_and_new = affected.unionByName(load, allowMissingColumns=True)
-    history = old_and_new.groupBy(*JOURNEY_ORDER).agg(*named(**values, **as_stored))
+    history = old_and_new.groupBy(*load.columns).agg(*named(**as_stored))
     change_type = "IF(stored_purchase_number IS NULL, 'inserted', 'updated') AS change_type"
     return (
         with_journeys(stage(history, "affected_history"), skew=skew)

@@ -1,32 +1,35 @@
-"""Keeping stored tables current load by load. Run again on the same output, a job carries on where it stopped."""
+"""Keeping stored tables current load by load. Run again on the same output, a job merges whatever is new."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from buyerscope.functions.sql import literal
 from buyerscope.operators.features import customer_features, purchase_totals, with_features
-from buyerscope.operators.journeys import JOURNEY_ORDER, with_journeys
+from buyerscope.operators.journeys import (
+    JOURNEY_COLUMNS,
+    JOURNEY_ORDER,
+    LINE_COLUMNS,
+    transaction_table,
+    with_line_columns,
+)
 from buyerscope.operators.merges import merge_customers, merge_journeys, merge_totals, new_customers
 from buyerscope.operators.scoring import with_segment
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
-from buyerscope.sources.files import child
-from buyerscope.sources.scratch import output_folder, stage
+from buyerscope.sources.arrivals import record_arrivals
+from buyerscope.sources.files import child, partition_values
+from buyerscope.sources.scratch import output_folder, pin
 from buyerscope.sources.upserts import UpsertTable
 
 _TOTALS_SCHEMA = (
-    "customer_id string, first_purchase date, last_purchase date, frequency bigint, monetary double, load_count int"
+    "customer_id string, first_purchase date, last_purchase date, frequency bigint, monetary double, "
+    "quarters array<date>"
 )
 _DIMENSION_SCHEMA = "customer_id string, customer_dim_id bigint, cluster int, previous_cluster int, change_type string"
-_TRANSACTIONS_SCHEMA = (
-    "purchase_id bigint, customer_id string, txn_date date, purchase_number bigint, days_since_last_purchase int, "
-    "change_type string"
-)
 
 
 def customer_totals_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -34,53 +37,47 @@ def customer_totals_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, child(folder, "customer_totals"), ["customer_id"], StructType.fromDDL(_TOTALS_SCHEMA))
 
 
-def apply_totals(table: UpsertTable, load: str, totals: DataFrame) -> bool:
-    """Merge the :func:`purchase_totals` of one load's valid purchases, unless that load has been applied before."""
-    return table.upsert(load, merge_totals(table.read(), totals))
-
-
 def incremental_rfm_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    settings: Settings = DEFAULTS,
-    open_from: date | None = None,
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the customer features current by merging one booking quarter after another into a stored table.
 
-    A load is named by its quarter's first day, and skipped if it is already applied. The others are totaled in a
-    single pass over the purchases, and each merge then reads only its own totals. A quarter is applied once and for
-    all, so one that may still get bookings must wait: ``open_from`` is a day in the first such quarter, normally today.
+    A run records the purchases that no earlier run has seen. Those of one quarter are a load, which is merged once and
+    by itself. A quarter that gets further bookings thus gets a further load. ``load_count`` is the number of quarters
+    that a customer was booked in.
     """
-    table = customer_totals_table(spark, output_folder(spark, output))
-    data = Dataset(spark, data_dir, settings)
-    deliveries = data.deliveries
-    if open_from:
-        deliveries = deliveries.where(f"booked_at < trunc({literal(open_from)}, 'quarter')")
-    by_quarter = deliveries.selectExpr("*", "trunc(booked_at, 'quarter') AS quarter")
-    pending = by_quarter.where(f"NOT array_contains({literal(table.applied_loads())}, string(quarter))")
-    loads = stage(purchase_totals(data.valid(pending), ("quarter", "customer_id")), "loads", partition_by="quarter")
-    for (first_day,) in sorted(loads.select("quarter").distinct().selectExpr("string(quarter)").collect()):
-        apply_totals(table, first_day, loads.where(f"quarter = {literal(first_day)}"))
-    return with_features(table.read(), settings.as_of).selectExpr("* EXCEPT (load_count)", "load_count")
+    data, folder = Dataset(spark, data_dir, settings), output_folder(spark, output)
+    table = customer_totals_table(spark, folder)
+    applied = set(table.applied_loads())
+
+    def by_quarter(deliveries: DataFrame) -> DataFrame:
+        quarter = "trunc(booked_at, 'quarter') AS quarter"
+        return data.valid(deliveries).selectExpr("purchase_id", "customer_id", "txn_date", "total_spend", quarter)
+
+    for arrival, purchases in record_arrivals(data.deliveries, by_quarter, "purchase_id", folder, "quarter").items():
+        for first_day in partition_values(purchases, "quarter"):
+            if (load := f"{arrival}.{first_day}") not in applied:
+                totals = purchase_totals(purchases.where(f"quarter = {literal(first_day)}"), ("customer_id", "quarter"))
+                table.upsert(load, merge_totals(table.read(totals), totals))
+    features = with_features(table.read(), settings.as_of)
+    return features.selectExpr("* EXCEPT (quarters)", "size(quarters) AS load_count")
 
 
 def customer_dimension_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, load: str = "latest"
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the customer dimension as known at the cutoff, then refresh it without changing any surrogate key.
 
-    ``load`` names the refresh. A name is applied only once, so give each further refresh a new one.
+    Every run refreshes it from all purchases. ``change_type`` tells what the last refresh that was written did.
     """
     data = Dataset(spark, data_dir, settings)
-    cutoff = literal(settings.cutoff)
-    known = data.valid(data.deliveries.where(f"txn_date < {cutoff} AND booked_at < {cutoff}"))
-    at_cutoff = with_segment(customer_features(known, settings.last_training_day), data.model)
-
-    table = _tracked_table(spark, output, "customer_keys", ["customer_id"], _DIMENSION_SCHEMA)
-    _apply(table, "initial", lambda: new_customers(at_cutoff))
-    _apply(table, load, lambda: merge_customers(table.read(), data.customers))
-    return _changes_by(table, load).selectExpr(
+    table = _tracked_table(spark, output, "customer_keys", ["customer_id"], StructType.fromDDL(_DIMENSION_SCHEMA))
+    if not table.recent_loads():
+        cutoff = literal(settings.cutoff)
+        known = data.valid(data.deliveries.where(f"txn_date < {cutoff} AND booked_at < {cutoff}"))
+        _apply(table, new_customers(with_segment(customer_features(known, settings.last_training_day), data.model)))
+    _apply(table, merge_customers(table.read(), data.customers))
+    return _with_last_changes(table).selectExpr(
         "customer_id",
         "customer_dim_id",
         "cluster",
@@ -90,37 +87,48 @@ def customer_dimension_upsert(
 
 
 def late_rows_journey_repair(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, load: str = "latest"
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the journeys as booked before the cutoff, then merge the later bookings and repair what they disturb.
+    """Store the transactions booked before the cutoff, then merge the others and repair the journeys they disturb.
 
-    ``load`` names the merge. A name is applied only once, so give a new one when more bookings have arrived.
+    Every run merges the purchases that are not stored yet. ``journeys`` holds the whole transaction table. The result
+    has its journey columns, and as ``change_type`` what the last merge that was written did.
     """
     data = Dataset(spark, data_dir, settings)
-    cutoff = literal(settings.cutoff)
-    early = data.sound_deliveries.where(f"booked_at < {cutoff}").selectExpr(*JOURNEY_ORDER)
-    late = data.sound_deliveries.where(f"booked_at >= {cutoff}").selectExpr(*JOURNEY_ORDER)
-    first_load = with_journeys(early, skew=data.skew).selectExpr("*", "'inserted' AS change_type")
-
-    table = _tracked_table(spark, output, "journeys", JOURNEY_ORDER, _TRANSACTIONS_SCHEMA)
-    _apply(table, "initial", lambda: first_load)
-    _apply(table, load, lambda: merge_journeys(table.read().drop("change_type", "load"), late, data.skew))
-    return _changes_by(table, load)
+    is_early = f"booked_at < {literal(settings.cutoff)}"
+    first_load = transaction_table(data.sound_deliveries.where(is_early), skew=data.skew)
+    first_load = first_load.selectExpr("*", "'inserted' AS change_type")
+
+    table = _tracked_table(spark, output, "journeys", JOURNEY_ORDER, first_load.schema)
+    if table.recent_loads():
+        unstored = data.sound_deliveries.join(table.read(), "purchase_id", "left_anti")
+    else:
+        _apply(table, first_load)
+        unstored = data.sound_deliveries.where(f"NOT {is_early}")
+    load = with_line_columns(unstored).select("purchase_id", *LINE_COLUMNS)
+    _apply(table, merge_journeys(table.read().drop("change_type", "load"), load, data.skew))
+    return _with_last_changes(table).select("purchase_id", "customer_id", "txn_date", *JOURNEY_COLUMNS, "change_type")
+
+
+def _tracked_table(
+    spark: SparkSession, output: str | None, name: str, key: Sequence[str], schema: StructType
+) -> UpsertTable:
+    """A table whose loads are numbered from 0, and whose rows carry the number of the one that last wrote them."""
+    path = child(output_folder(spark, output), name)
+    return UpsertTable(spark, path, key, StructType(list(schema)).add("load", "long"))
 
 
-def _tracked_table(spark: SparkSession, output: str | None, name: str, key: Sequence[str], schema: str) -> UpsertTable:
-    """A table whose rows also name the load that last wrote them."""
-    path = child(output_folder(spark, output), name)
-    return UpsertTable(spark, path, key, StructType.fromDDL(f"{schema}, load string"))
+def _last_load(table: UpsertTable) -> int:
+    return max(map(int, table.recent_loads()), default=-1)
 
 
-def _apply(table: UpsertTable, load: str, changes: Callable[[], DataFrame]) -> None:
-    """Work out a load's changes only if it has not been applied yet."""
-    if load not in table.applied_loads():
-        table.upsert(load, changes().selectExpr("*", f"{literal(load)} AS load"))
+def _apply(table: UpsertTable, changes: DataFrame) -> None:
+    """Write the next load. After the initial one and the first merge, a load that changes nothing is left out."""
+    load = _last_load(table) + 1
+    if load < 2 or not (changes := pin(changes)).isEmpty():
+        table.upsert(str(load), changes.selectExpr("*", f"{load} AS load"))
 
 
-def _changes_by(table: UpsertTable, load: str) -> DataFrame:
-    """All rows, with what one load did to each as ``change_type``."""
-    change_type = f"IF(load = {literal(load)}, change_type, 'unchanged') AS change_type"
+def _with_last_changes(table: UpsertTable) -> DataFrame:
+    change_type = f"IF(load = {_last_load(table)}, change_type, 'unchanged') AS change_type"
     return table.read().selectExpr("* EXCEPT (change_type, load)", change_type)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, name: str) -> str:
@@ -30,6 +30,11 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getParent().getName() for marker in _glob(spark, child(escape_glob(parent), "*/_SUCCESS")))
 
 
+def partition_values(table: DataFrame, column: str) -> list[str]:
+    """The sorted values of a table's partition column, as its folders spell them. No file is opened."""
+    return sorted({re.findall(f"/{column}=([^/]*)/", path)[-1] for path in table.inputFiles()})
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in ``parent``, and remove it with all that it holds when the block ends."""

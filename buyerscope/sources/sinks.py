@@ -44,6 +44,7 @@ def write_table(
     path = child(folder, name)
     options = _FORMAT_OPTIONS[file_format]
     writer = rows.write.options(partitionOverwriteMode="dynamic" if keep_other_partitions else "static", **options)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.save(path, format=file_format, mode="overwrite", partitionBy=partition_by)
     log.info("wrote %s", path)
     written = rows.sparkSession.read.load(path, format=file_format, schema=rows.schema, **options)

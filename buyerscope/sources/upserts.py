@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,23 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from buyerscope.functions.sql import named
-from buyerscope.sources.files import child, finished_folders
+from buyerscope.sources.files import child, exists, finished_folders
 from buyerscope.sources.tables import small_table
 
 
 class _Version(NamedTuple):
+    """One load. The first of a generation holds the full table, and each later one only what it changed."""
+
+    generation: int
     number: int
-    kind: str
     load: str
 
-    @classmethod
-    def parse(cls, folder: str) -> _Version:
-        number, kind, load = folder.split("-", 2)
-        return cls(int(number), kind, load)
-
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.load}"
+        return f"{self.generation:010d}/{self.number:010d}-{'changes' if self.number else 'full'}-{self.load}"
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,8 @@ class UpsertTable:
 
     A load counts as applied once Spark has marked its folder as finished. A write that stops half way is therefore
     never seen, and no folder that a reader may be using is ever changed. After ``compact_after`` loads the next one
-    writes the table in full, which keeps reads short. Keys are never null, and there is one writer at a time.
+    writes the table in full and so starts a new generation. Reads and writes list only the current generation, so
+    their cost does not grow with the table's age. Keys are never null, and there is one writer at a time.
     """
 
     spark: SparkSession
@@ -46,61 +45,73 @@ class UpsertTable:
     compact_after: int = 8
 
     def applied_loads(self) -> list[str]:
-        """Names of the loads in the table, in the order they were applied."""
-        return [version.load for version in self._versions()]
+        """Names of all the loads in the table, in the order they were applied. This lists every generation."""
+        return [version.load for generation in range(self._generations()) for version in self._versions(generation)]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        current = _since_last_full(self._versions())
-        if not current:
-            return small_table(self.spark, [], self.schema)
-        full, changes = self._scan(current[:1]), current[1:]
-        if not changes:
-            rows = full
-        elif len(changes) == 1:
-            # One load holds each key once, and if it is small the full table is not shuffled at all.
-            changed = self._scan(changes)
-            rows = full.join(changed, list(self.key), "left_anti").unionByName(changed)
-        else:
-            rows = self._newest(self._scan(current))
-        return rows.selectExpr(*self.schema.names)
+    def recent_loads(self) -> list[str]:
+        """Names of the loads of the current generation, which end with the last one applied."""
+        return [version.load for version in self._current()]
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key occurs in ``keys``."""
+        return self._merged(self._current(), keys)
 
     def upsert(self, load: str, rows: DataFrame) -> bool:
-        """Insert or replace ``rows``, which hold each key at most once. Does nothing for a load already applied.
+        """Insert or replace ``rows``, which hold each key at most once. Does nothing if a recent load is repeated.
 
         Returns whether the load was applied by this call.
         """
         if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-', not {load!r}")
-        versions = self._versions()
-        if any(version.load == load for version in versions):
+        current = self._current()
+        if any(version.load == load for version in current):
             return False
-        current = _since_last_full(versions)
-        compact = len(current) > self.compact_after
-        number = versions[-1].number + 1 if versions else 0
-        version = _Version(number, "full" if compact or not versions else "changes", load)
+        version = _Version(current[0].generation if current else 0, len(current), load)
 
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        stamped = rows.selectExpr(*typed, f"{number}L AS _version")
-        if compact:
+        stamped = rows.selectExpr(*typed, f"{version.number}L AS _version")
+        if version.number > self.compact_after:
+            version = _Version(version.generation + 1, 0, load)
             merged = self._newest(self._scan(current).unionByName(stamped))
-            stamped = merged.selectExpr(*self.schema.names, f"{number}L AS _version")
+            stamped = merged.selectExpr(*self.schema.names, "0L AS _version")
         writer = stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(child(self.path, version.folder))
         return True
 
-    def _versions(self) -> list[_Version]:
-        return [_Version.parse(folder) for folder in finished_folders(self.spark, self.path)]
+    def _generations(self) -> int:
+        """How many have been begun. They are numbered without gaps, so a binary search finds their end."""
+
+        def is_missing(generation: int) -> bool:
+            return not exists(self.spark, child(self.path, f"{generation:010d}"))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, key=is_missing)
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+    def _current(self) -> list[_Version]:
+        return next(filter(None, map(self._versions, reversed(range(self._generations())))), [])
+
+    def _versions(self, generation: int) -> list[_Version]:
+        folders = finished_folders(self.spark, child(self.path, f"{generation:010d}"))
+        return [_Version(generation, number, folder.split("-", 2)[2]) for number, folder in enumerate(folders)]
+
+    def _merged(self, versions: Sequence[_Version], keys: DataFrame | None) -> DataFrame:
+        """Only the changes are grouped. While they are few, the full table is not shuffled at all."""
+        if not versions:
+            return small_table(self.spark, [], self.schema)
+        rows = self._scan(versions[:1], keys)
+        if changes := versions[1:]:
+            changed = self._scan(changes, keys)
+            newest = self._newest(changed) if len(changes) > 1 else changed
+            rows = rows.join(changed, list(self.key), "left_anti").unionByName(newest, allowMissingColumns=True)
+        return rows.selectExpr(*self.schema.names)
+
+    def _scan(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long")
-        return self.spark.read.schema(schema).parquet(*(child(self.path, version.folder) for version in versions))
+        rows = self.spark.read.schema(schema).parquet(*(child(self.path, version.folder) for version in versions))
+        return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = {name: f"max_by({name}, _version)" for name in self.schema.names if name not in self.key}
         return rows.groupBy(*self.key).agg(*named(**values))
-
-
-def _since_last_full(versions: Sequence[_Version]) -> Sequence[_Version]:
-    start = max((index for index, version in enumerate(versions) if version.kind == "full"), default=0)
-    return versions[start:]

@@ -86,7 +86,7 @@ class StreamJob:
 
         def on_batch(batch: DataFrame, number: int) -> None:
             load = f"batch-{number}"
-            if load in table.applied_loads():
+            if load in table.recent_loads():
                 # A replayed batch must still be computed, or Spark would not commit its state.
                 batch.write.format("noop").mode("append").save()
             else:

@@ -2,9 +2,11 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from buyerscope.catalog import JOBS
+from buyerscope.operators.journeys import LINE_COLUMNS
 from buyerscope.plans import incremental
 from tests.background import started_ahead
 from tests.compare import assert_same_table, query, sorted_rows, statement
@@ -20,6 +22,7 @@ PURCHASES = [
     Purchase(5, "A", date(2023, 1, 1), booked_at=AUTUMN),
     Purchase(6, "D", date(2024, 11, 1), booked_at=AUTUMN),
 ]
+APPENDED = [Purchase(7, "C", date(2024, 3, 1), booked_at=SPRING), Purchase(8, "B", date(2024, 1, 1), booked_at=AUTUMN)]
 INCREMENTAL_JOBS = [name for name, job in JOBS.items() if job.__module__ == incremental.__name__]
 
 
@@ -34,7 +37,7 @@ def resumed_results(request, spark, data_dir, tmp_path_factory):
     def stop_resume_and_repeat(name):
         output = tmp_path_factory.mktemp(name)
         JOBS[name](spark, data_dir, output)
-        max(output.glob("*/*/_SUCCESS")).unlink()
+        max(output.glob("*/*/*/_SUCCESS")).unlink()
         resumed = JOBS[name](spark, data_dir, output).toArrow()
         files = sorted(output.rglob("*.parquet"))
         repeated = JOBS[name](spark, data_dir, output).toArrow()
@@ -71,19 +74,47 @@ def test_changes_by_hand(resumed_results, name, columns, expected):
     assert sorted_rows(resumed_results[name].result()[0].select(columns)) == expected
 
 
-def test_an_open_quarter_waits_and_then_needs_no_earlier_purchases(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def grown_results(request, spark, tmp_path_factory):
+    def run_append_and_run_twice(name):
+        folder, output = tmp_path_factory.mktemp(f"{name}_in"), tmp_path_factory.mktemp(f"{name}_out")
+        write_tables(folder, purchases=PURCHASES, stored_models=[stored(date(2024, 1, 1), recency_model(60, 300))])
+        JOBS[name](spark, folder, output)
+        write_tables(folder, purchases=[*APPENDED, PURCHASES[0]])
+        grown = JOBS[name](spark, folder, output).toArrow()
+        files = sorted(output.rglob("*.parquet"))
+        assert_same_table(JOBS[name](spark, folder, output), grown)
+        assert files == sorted(output.rglob("*.parquet"))
+        return grown, query(folder, statement(name)), files
+
+    yield from started_ahead(request, run_append_and_run_twice)
+
+
+@pytest.mark.parametrize("name", INCREMENTAL_JOBS)
+def test_a_rerun_merges_rows_that_were_added_even_to_an_applied_quarter(grown_results, name):
+    grown, at_once, files = grown_results[name].result()
+    history = {"customer_dim_id", "previous_cluster", "change_type"} & set(grown.column_names)
+    assert_same_table(grown.drop_columns(list(history)), at_once.drop_columns(list(history)))
+    if name == "customer_dimension_upsert":
+        assert dict(sorted_rows(grown.select([0, 1]))) == {"B": 3000, "D": 3001, "A": 3002, "C": 3003}
+    if name == "late_rows_journey_repair":
+        assert all(set(LINE_COLUMNS) <= set(pq.read_schema(file).names) for file in files)
+
+
+def test_a_later_run_needs_no_earlier_purchases(spark, data_dir, tmp_path):
     so_far = write_tables(tmp_path / "so_far", purchases=PURCHASES[:4])
-    incremental.incremental_rfm_upsert(spark, so_far, tmp_path, open_from=date(2024, 11, 15))
-    last_quarter = write_tables(tmp_path / "last_quarter", purchases=PURCHASES[3:])
+    incremental.incremental_rfm_upsert(spark, so_far, tmp_path)
+    last_quarter = write_tables(tmp_path / "last quarter", purchases=PURCHASES[3:])
     table = incremental.incremental_rfm_upsert(spark, last_quarter, tmp_path)
     assert_same_table(table, query(data_dir, statement("incremental_rfm_upsert")))
-    assert incremental.customer_totals_table(spark, tmp_path).applied_loads() == ["2024-04-01", "2024-10-01"]
+    loads = incremental.customer_totals_table(spark, tmp_path).applied_loads()
+    assert loads == ["000000.2024-04-01", "000000.2024-10-01", "000001.2024-10-01"]
 
 
 def test_a_further_load_adds_only_what_is_not_stored_yet(spark, tmp_path):
     incremental.late_rows_journey_repair(spark, write_tables(tmp_path, purchases=PURCHASES[1:4]), tmp_path)
     write_tables(tmp_path, purchases=[Purchase(7, "B", date(2024, 3, 31), booked_at=AUTUMN)])
-    table = incremental.late_rows_journey_repair(spark, tmp_path, tmp_path, load="next")
+    table = incremental.late_rows_journey_repair(spark, tmp_path, tmp_path)
     assert sorted_rows(table.select("purchase_id", "purchase_number", "change_type")) == [
         (2, 3, "updated"),
         (3, 1, "unchanged"),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from buyerscope.errors import ConfigurationError
-from buyerscope.sources.scratch import output_folder, shared_folder
+from buyerscope.sources import files, upserts
+from buyerscope.sources.scratch import output_folder, shared_folder, workspace
 from buyerscope.sources.sinks import write_table
 from buyerscope.sources.tables import small_table
 from buyerscope.sources.upserts import UpsertTable
@@ -60,7 +61,32 @@ def test_newest_row_of_each_key_survives_compaction(table, tmp_path):
         expected |= changes
         assert sorted_rows(table.read()) == sorted(expected.items())
     folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert folders_read == {"0000000003-full-load-3", "0000000004-changes-load-4"}
+    assert folders_read == {"0000000000-full-load-3", "0000000001-changes-load-4"}
+
+
+def test_a_load_lists_only_the_current_generation(table, tmp_path, monkeypatch):
+    listed = []
+
+    def recording(spark, parent):
+        listed.extend(folders := files.finished_folders(spark, parent))
+        return folders
+
+    monkeypatch.setattr(upserts, "finished_folders", recording)
+    for load in range(10):
+        listed.clear()
+        upsert(table, f"load-{load}", (load % 4, str(load)))
+        assert len(listed) <= table.compact_after + 1
+    assert len(table.applied_loads()) == 10
+
+    max(tmp_path.glob("notes/*/*-full-*/_SUCCESS")).unlink()
+    assert sorted_rows(table.read(small_table(table.spark, [(0,), (1,), (7,)], "id int"))) == [(0, "8"), (1, "5")]
+
+
+def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
+    with pytest.raises(RuntimeError), workspace(spark) as keep:
+        (written,) = keep(spark.range(1, numPartitions=1)).inputFiles()
+        raise RuntimeError
+    assert not files.exists(spark, written) and files.exists(spark, shared_folder(spark))
 
 
 def test_a_load_is_applied_once(table):
@@ -73,7 +99,7 @@ def test_a_load_is_applied_once(table):
 def test_an_unfinished_load_is_invisible_and_can_be_redone(table, tmp_path):
     upsert(table, "first", (1, "a"))
     upsert(table, "second", (1, "lost"), (2, "lost"))
-    next(tmp_path.glob("notes/*second/_SUCCESS")).unlink()
+    next(tmp_path.glob("notes/*/*second/_SUCCESS")).unlink()
     assert table.read().collect() == [(1, "a")]
     assert upsert(table, "second", (1, "b"))
     assert table.read().collect() == [(1, "b")]

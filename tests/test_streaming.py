@@ -59,7 +59,7 @@ def test_a_backlog_is_worked_off_in_batches_and_compacted(spark, tmp_path):
     daily = purchases.stream_quality_monitor(spark, tmp_path, tmp_path, settings)
 
     assert daily.select("row_count", "duplicates").collect() == [(4, 1)]
-    kinds = [folder.name.split("-")[1] for folder in sorted((tmp_path / "daily_quality").iterdir())]
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.glob("daily_quality/*/*"))]
     assert kinds == ["full", "changes", "changes", "full"]
 
 
