@@ -12,7 +12,7 @@ from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import all_of, literal
 from buyerscope.operators.quality import completeness_check, range_checks
 from buyerscope.operators.ranking import with_position
-from buyerscope.operators.skew import find_hot_keys, salted_join
+from buyerscope.operators.skew import find_hot_keys, repeat_rows, salted_join
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, QualityRules
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
@@ -47,6 +47,19 @@ def with_line_numbers(transactions: DataFrame) -> DataFrame:
     return with_position(spread, [*BUSINESS_COLUMNS, "_copy"], "purchase_id").drop("_copy")
 
 
+def with_checked_ids(transactions: DataFrame) -> DataFrame:
+    """Renumber a source whose ids may be null or reused, so that only rows equal in all columns share an id.
+
+    The new ``purchase_id`` follows the order of the source's own, which stays as ``source_id``.
+    """
+    if "purchase_id" not in transactions.columns:
+        return transactions
+    rows = transactions.withColumnRenamed("purchase_id", "source_id")
+    order = ["source_id", *rows.drop("source_id").columns]
+    lines = with_position(rows.groupBy(*order).agg(F.count("*").alias("_copies")), order, "purchase_id")
+    return repeat_rows(lines, "_copies", "purchase_id").drop("_copies")
+
+
 def parse_text_export(
     exports: DataFrame,
     key: str,

@@ -40,14 +40,18 @@ class JourneySkew(NamedTuple):
     lines: HotKeys
 
 
-def find_journey_skew(deliveries: DataFrame, key: str = "purchase_id") -> JourneySkew:
-    """Look for both kinds of skew. Only two columns are read, so unchecked rows are the cheapest input."""
-    customers, lines = side_by_side(
-        deliveries.sparkSession,
-        lambda: find_hot_keys(deliveries.where("customer_id IS NOT NULL"), "customer_id"),
-        lambda: find_hot_keys(deliveries, key),
-    )
-    return JourneySkew(customers, lines)
+def find_journey_skew(deliveries: DataFrame, key: str = "purchase_id", *, unique: bool = False) -> JourneySkew:
+    """Look for both kinds of skew, or only for hot customers if the lines are known to be ``unique``.
+
+    Only two columns are read, so unchecked rows are the cheapest input.
+    """
+
+    def customers() -> HotKeys:
+        return find_hot_keys(deliveries.where("customer_id IS NOT NULL"), "customer_id")
+
+    if unique:
+        return JourneySkew(customers(), HotKeys((key,)))
+    return JourneySkew(*side_by_side(deliveries.sparkSession, customers, lambda: find_hot_keys(deliveries, key)))
 
 
 def with_line_columns(purchases: DataFrame) -> DataFrame:

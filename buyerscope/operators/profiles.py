@@ -50,7 +50,7 @@ def segment_activity(transactions: DataFrame, model: SegmentModel, as_of: date,
 
     The cluster rests on all the customer's purchases. It is found by combining these very rows, so the purchases are
     read once and never joined. The dimensions bound the rows of one customer, so they must not grow with the
-    purchases: months, listed regions or the products on sale.
+    purchases: months or listed regions.
     """
     activity = purchase_totals(transactions, ("customer_id", *dimensions), units="sum(units_purchased)")
     activity = activity.selectExpr("*", "frequency AS purchase_count", "monetary AS total_spend")

@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame
 from buyerscope.errors import DataQualityError
 from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import all_of, first_match, literal, named
-from buyerscope.session import shuffle_partitions
+from buyerscope.operators.skew import repeat_rows
 from buyerscope.settings import DEFAULTS, QualityRules
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 
 # Rule names with the SQL condition that a sound row meets, in the order in which they are applied.
 Checks = Mapping[str, str]
 
-# Most copies of one line that a single task writes out to the quarantine.
-_COPIES_PER_TASK = 100_000
-
 
 def range_checks(rules: QualityRules = DEFAULTS.rules) -> Checks:
     """Price, units and date must lie in their ranges. The bounds pass; null and NaN fail."""
@@ -58,31 +55,23 @@ def sound_deliveries(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules)
     return passing(purchases, purchase_checks(rules)).withColumn("total_spend", total_spend())
 
 
-def valid_purchases(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules) -> DataFrame:
-    """Every sound purchase once, with its ``total_spend``."""
+def valid_purchases(purchases: DataFrame, rules: QualityRules = DEFAULTS.rules, texts: Sequence[str] = ()) -> DataFrame:
+    """Every sound purchase once, with its ``total_spend``.
+
+    Naming the ``texts`` among product and region that will be read lets Spark hash the rows instead of sorting them.
+    """
     # The id alone decides. Naming customer and date too lets later filters on them move below the shuffle.
-    return sound_deliveries(purchases, rules).dropDuplicates(["purchase_id", "customer_id", "txn_date"])
+    return sound_deliveries(purchases, rules).dropDuplicates(["purchase_id", "customer_id", "txn_date", *texts])
 
 
 def accepted_rows(rows: DataFrame, checks: Checks, key: str) -> DataFrame:
-    """Every row that meets the checks once, with the number of its ``deliveries``."""
-    values = {column: f"first({column})" for column in rows.columns if column != key}
-    return passing(rows, checks).groupBy(key).agg(*named(**values, deliveries="count(*)"))
+    """Every row that meets the checks once, ``key`` first, with the number of its ``deliveries``."""
+    return passing(rows, checks).groupBy(key, *rows.drop(key).columns).agg(*named(deliveries="count(*)"))
 
 
 def rejected_rows(rows: DataFrame, checks: Checks, key: str, accepted: DataFrame) -> DataFrame:
-    """What :func:`accepted_rows` left out, with a ``reason``: failing rows, and all but one copy of the sound ones.
-
-    The surplus copies are rebuilt from their count, in portions, so the copies of one line never meet in one task.
-    The number of those tasks is fixed, because adaptive execution would take the portions for tiny and merge them.
-    """
-    portion = f"least(deliveries - 1 - copies_before, {_COPIES_PER_TASK})"
-    surplus = (
-        accepted.where("deliveries > 1")
-        .selectExpr("*", f"explode(sequence(0, deliveries - 2, {_COPIES_PER_TASK})) AS copies_before")
-        .repartition(shuffle_partitions(rows.sparkSession), key, "copies_before")
-        .selectExpr(*rows.columns, f"explode(array_repeat('duplicate', int({portion}))) AS reason")
-    )
+    """What :func:`accepted_rows` left out, with a ``reason``: failing rows, and all but one copy of the sound ones."""
+    surplus = repeat_rows(accepted, "deliveries - 1", key).selectExpr(*rows.columns, "'duplicate' AS reason")
     return failing(rows, checks).unionByName(surplus)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.functions.sql import literal
+from buyerscope.session import shuffle_partitions
 
-# A key that misses a list this long holds about a thousandth of the rows at most.
-MAX_HOT_KEYS = 1_000
+# The list of hot keys may be this long, or as long as a shuffle has partitions if that is more.
+_HOT_KEYS = 1_000
 
 _SALTS = 1_024
+_COPIES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,12 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *columns: str, min_rows: int = 2_000, fraction: float = 0.01) -> HotKeys:
     """The most frequent keys among those with about ``min_rows`` rows or more.
 
-    Like Spark's own range partitioner, this judges sizes from a ``fraction`` of the rows.
+    A large key that misses the list holds less than one task's even share of the rows. Like Spark's own range
+    partitioner, this judges sizes from a ``fraction`` of the rows.
     """
     keys = rows.selectExpr(f"xxhash64({', '.join(columns)}) AS key").sample(fraction, seed=0)
     frequent = keys.groupBy("key").count().where(f"count >= {literal(min_rows * fraction)}")
-    hottest = frequent.orderBy("count", ascending=False).take(MAX_HOT_KEYS)
+    hottest = frequent.orderBy("count", ascending=False).take(max(_HOT_KEYS, shuffle_partitions(rows.sparkSession)))
     return HotKeys(columns, tuple(sorted(row.key for row in hottest)))
 
 
@@ -52,6 +55,20 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = 50_000) -> DataFrame:
     return F.broadcast(lookup) if len(lookup.select().take(max_rows + 1)) <= max_rows else lookup
 
 
+def repeat_rows(rows: DataFrame, times: str, key: str) -> DataFrame:
+    """Each row as often as the SQL ``times`` says, in portions, so that the copies of one row never meet in one task.
+
+    The number of those tasks is fixed, because adaptive execution would take the portions for tiny and merge them.
+    """
+    return (
+        rows.where(f"{times} > 0")
+        .selectExpr("*", f"explode(sequence(0, {times} - 1, {_COPIES_PER_TASK})) AS _before")
+        .repartition(shuffle_partitions(rows.sparkSession), key, "_before")
+        .selectExpr("*", f"explode(array_repeat(0, int(least({times} - _before, {_COPIES_PER_TASK})))) AS _copy")
+        .drop("_before", "_copy")
+    )
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner") -> DataFrame:
     """Join on ``hot.columns``, dealing a hot key's rows out by ``spread_by`` and repeating its lookup row to match.
 

@@ -94,7 +94,7 @@ def spend_concentration(spark: SparkSession, data_dir: str, settings: Settings =
 
 def winback_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Inactive customers from the top quarter by spend, with their last purchase, for re-engagement campaigns."""
-    purchases = Dataset(spark, data_dir, settings).purchases
+    purchases = Dataset(spark, data_dir, settings).purchases_with("product", "region")
     totals = features.purchase_totals(purchases, latest="max(struct(txn_date, purchase_id, product, region))")
     latest = ("last_purchase", "latest.product AS last_product", "latest.region AS last_region")
     customers = pin(features.with_features(totals, settings.as_of).selectExpr("customer_id", *RFM_METRICS, *latest))

@@ -10,6 +10,7 @@ from buyerscope.functions.sql import literal, named, share_of
 from buyerscope.operators.months import fill_months
 from buyerscope.operators.profiles import segment_activity
 from buyerscope.operators.ranking import top_per_group
+from buyerscope.operators.skew import find_hot_keys, salted_join
 from buyerscope.operators.star import with_listed_region
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
@@ -19,13 +20,22 @@ from buyerscope.sources.scratch import pin
 RECENCY_STEP = 30
 
 
+def _with_clusters(data: Dataset, purchases: DataFrame, *dimensions: str) -> DataFrame:
+    """Like :func:`_activity`, for dimensions such as free-text products that put no bound on one customer's rows."""
+    totals = named(purchase_count="count(*)", units="sum(units_purchased)", total_spend="sum(total_spend)")
+    activity = purchases.groupBy("customer_id", *dimensions).agg(*totals)
+    hot = find_hot_keys(data.deliveries, "customer_id")
+    return salted_join(activity, data.customers.select("customer_id", "cluster"), hot, ", ".join(dimensions))
+
+
 def _activity(data: Dataset, *dimensions: str) -> DataFrame:
-    """Each customer's cluster and activity by any of ``product``, ``listed_region`` and ``transaction_month``.
+    """Each customer's cluster and activity by ``listed_region``, ``transaction_month`` or both.
 
     Purchases in regions without metadata shape the clusters, but are left out of any result by region.
     """
-    purchases = data.purchases.withColumn("transaction_month", transaction_month("txn_date"))
-    if "listed_region" not in dimensions:
+    texts = ["region"] if "listed_region" in dimensions else []
+    purchases = data.purchases_with(*texts).withColumn("transaction_month", transaction_month("txn_date"))
+    if not texts:
         return segment_activity(purchases, data.model, data.settings.as_of, *dimensions)
     purchases = with_listed_region(purchases, data.lookup("region_metadata"))
     activity = segment_activity(purchases, data.model, data.settings.as_of, *dimensions)
@@ -98,8 +108,9 @@ def recency_monetary_grid(spark: SparkSession, data_dir: str, settings: Settings
 
 def segment_top_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:
     """Each segment's best-selling products. ``lift`` is a product's share there over its share of all spend."""
+    data = Dataset(spark, data_dir, settings)
     sales = pin(
-        _activity(Dataset(spark, data_dir, settings), "product")
+        _with_clusters(data, data.purchases_with("product"), "product")
         .groupBy("cluster", "product")
         .agg(*named(total_spend="sum(total_spend)", buyer_count="count(*)"))
         .selectExpr("*", "sum(total_spend) OVER (PARTITION BY product) AS product_spend")

@@ -54,15 +54,20 @@ class Dataset:
         """The valid purchases, once each, with their ``total_spend``."""
         return self.valid(self.deliveries)
 
-    def valid(self, deliveries: DataFrame) -> DataFrame:
-        """Like :attr:`purchases`, for a part of the deliveries."""
-        keep = sound_deliveries if self.settings.accepted_location else valid_purchases
-        return keep(deliveries, self.settings.rules)
+    def purchases_with(self, *texts: str) -> DataFrame:
+        """Like :attr:`purchases`, but cheaper for a job that reads these ``texts``: product, region or both."""
+        return self.valid(self.deliveries, *texts)
+
+    def valid(self, deliveries: DataFrame, *texts: str) -> DataFrame:
+        """Like :meth:`purchases_with`, for a part of the deliveries."""
+        if self.settings.accepted_location:
+            return sound_deliveries(deliveries, self.settings.rules)
+        return valid_purchases(deliveries, self.settings.rules, texts)
 
     @cached_property
     def skew(self) -> JourneySkew:
         """The customers and lines with too many rows for one task."""
-        return find_journey_skew(self.deliveries)
+        return find_journey_skew(self.deliveries, unique=bool(self.settings.accepted_location))
 
     @cached_property
     def features(self) -> DataFrame:

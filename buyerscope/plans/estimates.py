@@ -61,7 +61,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str, settings: Settin
     buyers = f"hll_sketch_agg(xxhash64(customer_id), {HLL_PRECISION})"
     return (
         Dataset(spark, data_dir, settings)
-        .purchases.groupBy("region", transaction_month("txn_date").alias("transaction_month"))
+        .purchases_with("region")
+        .groupBy("region", transaction_month("txn_date").alias("transaction_month"))
         .agg(*named(purchases="count(*)", buyers=buyers))
         .cube("region", "transaction_month")
         .agg(*named(purchase_count="sum(purchases)", active_customers="hll_sketch_estimate(hll_union_agg(buyers))"))

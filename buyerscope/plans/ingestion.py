@@ -13,7 +13,7 @@ from buyerscope.functions.sql import literal, named
 from buyerscope.operators import quality
 from buyerscope.operators.adapters import TILL_COLUMNS, parse_text_export
 from buyerscope.operators.features import split_by_time
-from buyerscope.operators.journeys import JOURNEY_ORDER, transaction_table
+from buyerscope.operators.journeys import JOURNEY_ORDER, find_journey_skew, transaction_table
 from buyerscope.operators.pricing import with_adjusted_units, with_catalog_price
 from buyerscope.operators.ranking import with_position
 from buyerscope.plans.dataset import Dataset
@@ -74,7 +74,8 @@ def unlisted_names(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     listed = products.union(data.table("region_metadata").selectExpr("'region'", "region"))
     spellings = listed.selectExpr("*", loosely).groupBy("kind", "spelling").agg(*named(listed_as="min(name)"))
     return (
-        data.purchases.unpivot("total_spend", ["product", "region"], "kind", "name")
+        data.purchases_with("product", "region")
+        .unpivot("total_spend", ["product", "region"], "kind", "name")
         .groupBy("kind", "name")
         .agg(*named(purchase_count="count(*)", total_spend="sum(total_spend)"))
         .join(listed, ["kind", "name"], "left_anti")
@@ -100,7 +101,7 @@ def price_from_catalog(
 
     ``bands`` replaces the ``price_bands`` table. In a strict run an unknown product is an error.
     """
-    lines = read_table(spark, data_dir, "demand_lines").dropDuplicates(["line_id"])
+    lines = read_table(spark, data_dir, "demand_lines").dropDuplicates(["line_id", "product"])
     bands = read_table(spark, data_dir, "price_bands") if bands is None else bands
     return with_catalog_price(lines, bands, settings.strict).selectExpr("line_id", "product", "unit_price", "status")
 
@@ -129,10 +130,12 @@ def prepare_transactions(
     folder = output_folder(spark, output)
     checks = {**complete, "unknown_product": "status <> 'unknown_product'", **in_range}
     accepted, write_rejected = write_accepted(adjusted, checks, "line_id", folder, "lines")
-    transactions, _ = side_by_side(
-        spark, lambda: write_table(transaction_table(accepted, "line_id"), folder, "transactions"), write_rejected
-    )
-    return transactions
+
+    def write_transactions() -> DataFrame:
+        skew = find_journey_skew(accepted, "line_id", unique=True)
+        return write_table(transaction_table(accepted, "line_id", skew), folder, "transactions")
+
+    return side_by_side(spark, write_transactions, write_rejected)[0]
 
 
 def ingest_till_exports(
@@ -148,12 +151,11 @@ def ingest_till_exports(
     """
     exports = parse_text_export(read_table(spark, data_dir, "till_exports"), "export_id", column_map, settings.rules)
     folder = output_folder(spark, output)
-    exports.persist()
-    try:
-        accepted = write_table(exports.where("status = 'ok'").drop("original", "status"), folder, "till_transactions")
-        rejected = write_table(exports.where("status <> 'ok'"), folder, "rejected_till_exports")
-    finally:
-        exports.unpersist()
+    accepted, rejected = side_by_side(
+        spark,
+        lambda: write_table(exports.where("status = 'ok'").drop("original", "status"), folder, "till_transactions"),
+        lambda: write_table(exports.where("status <> 'ok'"), folder, "rejected_till_exports"),
+    )
     return accepted.selectExpr("*", "'ok' AS status").unionByName(rejected.drop("original"))
 
 
@@ -169,7 +171,8 @@ def temporal_split(
     folder = output_folder(spark, output)
 
     def write(deliveries: DataFrame, split: str) -> DataFrame:
-        purchases = data.valid(deliveries).withColumn("transaction_month", transaction_month("txn_date"))
+        purchases = data.valid(deliveries, "product", "region")
+        purchases = purchases.withColumn("transaction_month", transaction_month("txn_date"))
         return write_table(purchases, folder, split).selectExpr(
             "purchase_id", "customer_id", "txn_date", "transaction_month", f"{literal(split)} AS split"
         )

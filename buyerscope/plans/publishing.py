@@ -33,9 +33,11 @@ class ReportTables(NamedTuple):
 def write_star_schema(star: StarSchema, folder: str, fact_by_month: bool = False) -> StarSchema:
     """Write the fact and the three dimensions as Parquet, and return them as read back."""
     partition_by = "transaction_month" if fact_by_month else None
+    # Without rebalancing, every task would write a file for every month.
+    fact = star.fact.hint("rebalance", partition_by) if partition_by else star.fact
     written = side_by_side(
-        star.fact.sparkSession,
-        lambda: write_table(star.fact, folder, "customer_segmentation_fact", partition_by=partition_by),
+        fact.sparkSession,
+        lambda: write_table(fact, folder, "customer_segmentation_fact", partition_by=partition_by),
         lambda: write_table(star.products, folder, "product_dimension"),
         lambda: write_table(star.regions, folder, "region_dimension"),
         lambda: write_table(star.customers, folder, "customer_dimension"),

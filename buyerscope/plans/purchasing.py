@@ -18,7 +18,8 @@ def calendar_demand_profile(spark: SparkSession, data_dir: str, settings: Settin
     flags = season_flags("txn_date")
     by_kind_of_day = (
         Dataset(spark, data_dir, settings)
-        .purchases.withColumns(flags)
+        .purchases_with("product")
+        .withColumns(flags)
         .groupBy("product", *flags)
         .agg(*named(purchase_count="count(*)", mean_units="avg(units_purchased)"))
     )
@@ -110,7 +111,8 @@ def price_band_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     """The prices paid for each product against its band, including products without a band or without sales."""
     data = Dataset(spark, data_dir, settings)
     sold = (
-        data.purchases.join(data.lookup("price_bands"), "product", "left")
+        data.purchases_with("product")
+        .join(data.lookup("price_bands"), "product", "left")
         .groupBy("product")
         .agg(
             *named(
@@ -134,7 +136,8 @@ def price_band_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
 def region_spend_per_capita(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers and spend of every region with metadata, relative to its population and economic output."""
     data = Dataset(spark, data_dir, settings)
-    sales = data.purchases.groupBy("region").agg(*named(buyers="count(DISTINCT customer_id)", spend="sum(total_spend)"))
+    by_region = data.purchases_with("region").groupBy("region")
+    sales = by_region.agg(*named(buyers="count(DISTINCT customer_id)", spend="sum(total_spend)"))
     return (
         data.table("region_metadata")
         .join(sales, "region", "left")

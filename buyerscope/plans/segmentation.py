@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.demand import total_spend
 from buyerscope.model import MODEL_FEATURES, SegmentModel
-from buyerscope.operators.adapters import with_line_numbers
+from buyerscope.operators.adapters import with_checked_ids, with_line_numbers
 from buyerscope.operators.clustering.selection import sweep_cluster_counts
 from buyerscope.operators.features import customer_features
 from buyerscope.operators.journeys import find_journey_skew
@@ -23,7 +23,7 @@ from buyerscope.plans.training import sweep_table
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, Settings
 from buyerscope.sources.models import save_model
-from buyerscope.sources.schemas import BUSINESS_COLUMNS
+from buyerscope.sources.schemas import BUSINESS_COLUMNS, SCHEMAS
 from buyerscope.sources.scratch import output_folder, pin
 from buyerscope.sources.sinks import write_table
 from buyerscope.sources.tables import read_parquet, read_table, require_columns, scan_transactions, table_path
@@ -53,13 +53,14 @@ def run_segmentation(
         enforce_purchases(deliveries, settings.rules)
     checks = purchase_checks(settings.rules)
     accepted, write_rejected = write_accepted(deliveries, checks, "purchase_id", output, "purchases")
+    accepted = accepted.select("purchase_id", *BUSINESS_COLUMNS)
 
     features = customer_features(accepted.withColumn("total_spend", total_spend()), settings.as_of)
     prepared = prepare_star(accepted, features, region_metadata)
     sweep, skew, _ = side_by_side(
         spark,
         lambda: sweep_cluster_counts(prepared.customers, settings.fit),
-        lambda: find_journey_skew(accepted),
+        lambda: find_journey_skew(accepted, unique=True),
         write_rejected,
     )
     model = sweep.model
@@ -88,18 +89,21 @@ def segment_customers(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     column_map: Mapping[str, str] | None = None,
+    purchases: str | None = None,
 ) -> DataFrame:
     """Run the whole job on a data folder, and return the written customer dimension with the features behind it.
 
-    ``column_map`` names the columns of a ``purchases`` table that does not follow the declared schema.
+    ``purchases`` is the location of another table to read instead, such as prepared transactions, and ``column_map``
+    names the columns of one that does not follow the declared schema. In either, only equal rows are copies.
     """
-    as_stored = read_parquet(spark, table_path(data_dir, "purchases"))
-    if column_map is None:
+    location = purchases or settings.accepted_location or table_path(data_dir, "purchases")
+    as_stored = read_parquet(spark, location)
+    if column_map is None and purchases is None:
         # Under the declared schema a missing column reads as nulls, and the run would publish empty tables.
         require_columns(as_stored, ("purchase_id", *BUSINESS_COLUMNS))
-        deliveries = read_table(spark, data_dir, "purchases")
+        deliveries = read_parquet(spark, location, SCHEMAS["purchases"])
     else:
-        deliveries = scan_transactions(spark, as_stored, column_map)
+        deliveries = with_checked_ids(scan_transactions(spark, as_stored, column_map, keep_unreadable=True))
     metadata = read_table(spark, data_dir, "region_metadata")
     result = run_segmentation(deliveries, metadata, output_folder(spark, output), settings)
     return result.star.customers.join(result.features, "customer_id")

@@ -120,7 +120,7 @@ def temporal_validation(
 def segments_per_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a separate scaler and set of segments for every region with metadata, from the purchases made there."""
     data = Dataset(spark, data_dir, settings)
-    purchases = data.purchases.join(data.lookup("region_metadata"), "region", "left_semi")
+    purchases = data.purchases_with("region").join(data.lookup("region_metadata"), "region", "left_semi")
     features = pin(customer_features(purchases, settings.as_of, ("region", "customer_id")))
     return with_group_segments(features, "region", settings.fit)
 

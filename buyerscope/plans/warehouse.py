@@ -74,7 +74,7 @@ def fact_row_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     data = Dataset(spark, data_dir, settings)
     # All listed regions fall into one group per customer, whose region is null.
     visits = (
-        star.with_listed_region(data.purchases, data.lookup("region_metadata"))
+        star.with_listed_region(data.purchases_with("region"), data.lookup("region_metadata"))
         .groupBy("customer_id", *named(region="IF(listed_region IS NULL, region, NULL)"))
         .agg(*named(purchases="count(*)", spend="sum(total_spend)"))
         .selectExpr("*", "bool_or(region IS NULL) OVER (PARTITION BY customer_id) AS stays_in_fact")

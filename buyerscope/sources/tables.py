@@ -44,21 +44,30 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
 
 
 def scan_transactions(
-    spark: SparkSession, source: str | DataFrame, column_map: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str | DataFrame,
+    column_map: Mapping[str, str] | None = None,
+    keep_unreadable: bool = False,
 ) -> DataFrame:
     """Present any table of purchase lines under the names and types that the operators expect.
 
+    A value that does not fit its type becomes null, so the quality gate sets its row aside.
+
     Args:
         source: A Parquet path or a DataFrame.
         column_map: Our name to the source's name. The business columns and any ``purchase_id`` are by default
             taken under their own name. Further entries are carried along with their type unchanged.
+        keep_unreadable: Add the column ``unreadable``, with such values as JSON.
     """
     rows = source if isinstance(source, DataFrame) else read_parquet(spark, source)
     expected = [*BUSINESS_COLUMNS, *({"purchase_id"} & set(rows.columns))]
     sources = {name: name for name in expected} | dict(column_map or {})
     require_columns(rows, sources.values())
     columns = {name: F.col(f"`{source_name}`") for name, source_name in sources.items()}
-    typed = columns | {name: columns[name].cast(kind) for name, kind in BUSINESS_COLUMNS.items()}
+    typed = columns | {name: columns[name].try_cast(kind) for name, kind in BUSINESS_COLUMNS.items()}
+    if keep_unreadable:
+        lost = [F.when(typed[name].isNull(), columns[name]).alias(name) for name in BUSINESS_COLUMNS]
+        typed["unreadable"] = F.nullif(F.to_json(F.struct(*lost), {"ignoreNullFields": "true"}), F.lit("{}"))
     return rows.select(*(column.alias(name) for name, column in typed.items()))
 
 

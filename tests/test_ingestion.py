@@ -9,9 +9,10 @@ import pytest
 
 from buyerscope import Settings
 from buyerscope.errors import DataQualityError, MissingColumnsError
-from buyerscope.operators import quality
+from buyerscope.operators import quality, skew
 from buyerscope.operators.adapters import TILL_COLUMNS, parse_text_export
 from buyerscope.plans import ingestion
+from buyerscope.plans.segmentation import segment_customers
 from buyerscope.sources.tables import read_table, scan_transactions, small_table
 from tests.compare import sorted_rows
 from tests.datasets import FOUR_CUSTOMERS, Purchase, arrow_table, write_tables
@@ -65,7 +66,7 @@ def test_strict_run_accepts_clean_purchases(spark):
 
 
 def test_quarantine_holds_every_row_that_was_not_accepted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(quality, "_COPIES_PER_TASK", 4)
+    monkeypatch.setattr(skew, "_COPIES_PER_TASK", 4)
     bad = Purchase(4, unit_price=-0.0)
     rows = [Purchase(1)] + [Purchase(2)] * 5 + [Purchase(3)] * 11 + [bad] * 2
     ingestion.quarantine_purchases(spark, write_tables(tmp_path, purchases=rows), tmp_path / "out")
@@ -146,6 +147,22 @@ def test_any_table_can_be_presented_as_transactions(spark):
     assert purchase == ("17", date(2024, 3, 6), "Kettle", "North", 2, 19.9, 5, 39.8)
 
 
+def test_a_mapped_source_is_accounted_for_row_by_row(spark, tmp_path):
+    day = "2024-03-01"
+    lines = [(1, "A", day), (1, "A", day), (1, "B", day), (None, "A", day), (2, "A", "2024-02-30")]
+    source = small_table(spark, lines, "purchase_id int, customer_id string, day string")
+    rest = ("'Kettle' AS product", "'North' AS region", "1 AS units_purchased", "20 AS unit_price")
+    source.selectExpr("*", *rest).write.parquet(location := str(tmp_path / "source"))
+    data_dir = write_tables(tmp_path, region_metadata=[("North", 1, 1)])
+    segment_customers(spark, data_dir, tmp_path, column_map={"txn_date": "day"}, purchases=location)
+
+    accepted = pq.read_table(tmp_path / "accepted_purchases", columns=["source_id", "customer_id"])
+    rejected = pq.read_table(tmp_path / "rejected_purchases", columns=["source_id", "reason", "unreadable"])
+    assert sorted_rows(accepted) == [(1, "A"), (1, "B"), (None, "A")]
+    assert sorted_rows(rejected) == [(1, "duplicate", None), (2, "missing_field", '{"txn_date":"2024-02-30"}')]
+    assert pq.read_table(tmp_path / "customer_segmentation_fact").num_rows == 3
+
+
 def test_split_takes_the_cutoff_month(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchases=FOUR_CUSTOMERS)
     ingestion.temporal_split(spark, data_dir, tmp_path, cutoff=date(2024, 1, 20))

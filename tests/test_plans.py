@@ -8,9 +8,10 @@ import pytest
 
 from buyerscope import Settings
 from buyerscope.operators.journeys import with_journeys
+from buyerscope.operators.quality import accepted_rows, purchase_checks
 from buyerscope.operators.scoring import classify
 from buyerscope.operators.skew import broadcast_if_small
-from buyerscope.plans import dashboards, scoring
+from buyerscope.plans import dashboards, ingestion, scoring
 from buyerscope.plans.dataset import Dataset
 
 
@@ -44,6 +45,18 @@ def test_features_need_neither_a_sort_nor_a_window(data):
     assert not re.search("Sort|Window", plan(data.features))
 
 
+def test_deduplication_hashes_even_when_texts_are_kept(cluster, odd_dir, data):
+    assert "Sort" not in plan(accepted_rows(data.deliveries, purchase_checks(), "purchase_id"))
+    assert "Sort" not in plan(data.purchases_with("product", "region"))
+    assert "Sort" not in plan(ingestion.price_from_catalog(cluster, odd_dir))
+
+
+def test_the_products_of_a_hot_customer_do_not_meet_in_one_task(data):
+    by_product = dashboards._with_clusters(data, data.purchases_with("product"), "product")
+    assert "Window" not in plan(by_product)
+    assert shuffle_keys(by_product)[0] == "customer_id, _salt"
+
+
 def test_accepted_purchases_need_one_shuffle_less(cluster, odd_dir):
     data = Dataset(cluster, odd_dir, Settings(accepted_location=f"{odd_dir}/purchases.parquet"))
     assert shuffle_keys(data.features) == ["customer_id"]
