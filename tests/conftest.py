@@ -43,6 +43,8 @@ def cluster(spark):
 @pytest.fixture(scope="session")
 def retail_dir():
     """The smallest of the full sets of input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
