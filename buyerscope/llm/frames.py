@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.operators.skew import broadcast_if_small
+from buyerscope.session import shuffle_partitions
 from buyerscope.sources.tables import read_parquet, table_path
 
 _MAX_BROADCAST_KEYS = 1_000_000
+_DOCUMENTS_PER_FILE = 10_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,7 +40,17 @@ def evaluate_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 def key_lookup(keys: DataFrame) -> DataFrame:
     """A stored table of a few numeric columns as a join side: broadcast if it is short, and otherwise shuffled."""
-    return broadcast_if_small(keys, _MAX_BROADCAST_KEYS)
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
+def sized_for(rows: DataFrame, documents: int) -> DataFrame:
+    """Rows about so many documents, in fewer partitions if the session is sized for a far larger corpus.
+
+    A stored table has a file per partition, and each file costs several calls to the file system however small it is.
+    """
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, documents // _DOCUMENTS_PER_FILE)
+    return rows.repartition(files) if 4 * files < shuffle_partitions(spark) else rows
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.sql import literal, named
 from buyerscope.llm.arrays import Ragged, locate
 from buyerscope.llm.factorization import FactorizationMachine, SparseRows, fit_machine
-from buyerscope.llm.frames import agreed_labels, whole_text
+from buyerscope.llm.frames import agreed_labels, sized_for, whole_text
 from buyerscope.llm.words import Words, chunks
 from buyerscope.sources.scratch import workspace
 
@@ -88,7 +88,8 @@ def fit_toxicity(
     labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     hashed = F.arrow_udf(_term_column, "struct<terms: array<int>, n_words: long>")("text").alias("hashed")
     with workspace(documents.sparkSession) as keep:
-        examples = keep(labelled.select("lot", "label", hashed).select("lot", "label", "hashed.*").distinct())
+        examples = labelled.select("lot", "label", hashed).select("lot", "label", "hashed.*").distinct()
+        examples = keep(sized_for(examples, max_examples))
         known = _select_terms(examples, telling_terms, common_terms)
         evidence = known["log_ratio"].to_numpy()
         vocabulary = Vocabulary(known["term"].to_numpy(), np.maximum(evidence, _NEUTRAL_STRENGTH))
