@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.sql import named
 from buyerscope.llm.arrays import binary_column, sure_successes
 from buyerscope.llm.components import connected_components
-from buyerscope.llm.frames import key_lookup, whole_text
+from buyerscope.llm.frames import key_lookup, sized_for, whole_text
 from buyerscope.llm.linking import link_tiles
 from buyerscope.llm.setsketch import sketch
 from buyerscope.llm.words import Words, chunks, shingles
@@ -61,7 +61,12 @@ def group_near_duplicates(
     exact = Fraction(threshold).limit_denominator(1_000_000)
     band_width = _band_width(threshold)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    with workspace(documents.sparkSession) as keep:
+    count = documents.count()
+    with workspace(documents.sparkSession) as write:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return write(sized_for(rows, count))
+
         sketched = keep(_one_set_per_id(_describe(texts.where("doc_id IS NOT NULL"), width)))
         nodes = keep(sketched.groupBy("fingerprint", "n_shingles", "registers").agg(F.min("doc_id").alias("node")))
         sets = keep(_full_sets(texts, keep(_suspects(nodes, band_width, keep)), width))
@@ -75,7 +80,7 @@ def group_near_duplicates(
         nameless = _describe(texts.where("doc_id IS NULL"), width).select(
             "doc_id", "set.n_shingles", *named(component_id="doc_id", kept="true", n_rows="1L")
         )
-        return pin(identified.unionByName(nameless))
+        return pin(sized_for(identified.unionByName(nameless), count))
 
 
 def drop_near_duplicates(documents: DataFrame, *, threshold: float = 0.75, width: int = 5) -> DataFrame:
