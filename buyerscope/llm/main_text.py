@@ -53,11 +53,13 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80, min
         'declared', {titled} AND held[0].article > 0,
         'weight', {mass} * IF({titled}, {_PREFERENCE}, 1) * IF(held[0].article > 0, {_PREFERENCE}, 1),
         'lead', -nth,
+        'titled', {titled},
         'article', held[0].article,
         'peak', array_max(slice(sums, surges[nth] + 1, dives[nth] - surges[nth] + 1)))"""
     same_article = "body.article > 0 AND body.article = main.article"
     rival = f"NOT main.declared AND body.peak >= {surge} AND body.weight >= {literal(float(min_share))} * main.weight"
-    belongs = f"body = main OR {same_article} OR {rival}"
+    its_title = "body.titled AND NOT main.titled AND body.lead = main.lead + 1"
+    belongs = f"body = main OR {same_article} OR {its_title} OR {rival}"
     kept = f"zip_with(bodies, stretches, (body, held) -> IF({belongs}, held.text, array()))"
     return evaluate_once(
         pages.select("page_id", "url", F.arrow_udf(lines_of, _LINES)(whole_text("html")).alias("lines")),

@@ -26,7 +26,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
-_BOXES = frozenset("center div section table".split())
+_BOXES = frozenset("center div section table td".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE = frozenset("aside audio button dialog footer iframe label menu nav select svg template video".split())

@@ -34,6 +34,8 @@ CASES = {
     "links part the bodies": (f"<p>{NOISE}<ul>{LINKS}</ul><p>{ONE}<p>{TWO}<ul>{LINKS}</ul><p>Legal", [ONE, TWO]),
     "two bodies": (f"<div><p>{ONE}</div><div><p>Buy now</div><div><p>{TWO}</div>", [ONE, TWO]),
     "boxes as paragraphs": (f"<div><div>{ONE}</div><div>Short.</div></div>", [ONE, "Short."]),
+    "title in a box": (f"<div><h1>Head</h1></div><div><p>{ONE}</div>", ["Head", ONE]),
+    "tables": (f"<table><tr><td><p>{NOISE}<td><p>{ONE} {TWO}<table><tr><td>1<td>2", [f"{ONE} {TWO}", "1", "2"]),
     "tie": ("<div><p>first</div><div><p>other</div>", ["first"]),
     "furniture within": (
         '<article><header><h1><a href="/">Head</a></h1></header>'
