@@ -20,7 +20,7 @@ from buyerscope.operators.journeys import (
 )
 from buyerscope.operators.ranking import with_position
 from buyerscope.operators.scoring import with_segment
-from buyerscope.operators.skew import broadcast_if_small
+from buyerscope.operators.skew import broadcast_if_small, find_hot_keys, salted_join
 from buyerscope.operators.strategies import with_strategy
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, StrategyRules
@@ -131,11 +131,16 @@ def fact_table(
 ) -> DataFrame:
     """One row per valid purchase, with keys and attributes of the dimensions in place of product and region names.
 
-    Purchases in a region that the dimension lacks drop out last, so they still count in the journey columns.
+    Purchases in a region that the dimension lacks drop out last, so they still count in the journey columns. The rows
+    of a finished transaction table bring those columns with them, and are not numbered again.
     """
+    if set(deliveries.columns) >= {*LINE_COLUMNS, *JOURNEY_COLUMNS}:
+        hot = skew.customers if skew else find_hot_keys(deliveries, "customer_id")
+        transactions = salted_join(deliveries, customers, hot, "purchase_id")
+    else:
+        transactions = with_line_columns(with_journeys(deliveries, skew=skew, customers=customers))
     return (
-        with_line_columns(with_journeys(deliveries, skew=skew, customers=customers))
-        .join(broadcast_if_small(products), "product")
+        transactions.join(broadcast_if_small(products), "product")
         .join(broadcast_if_small(regions), "region")
         .selectExpr(*FACT_COLUMNS)
     )

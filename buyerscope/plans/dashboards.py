@@ -8,6 +8,7 @@ from buyerscope.functions.calendar import transaction_month
 from buyerscope.functions.money import in_cents
 from buyerscope.functions.sql import literal, named, share_of
 from buyerscope.operators.months import fill_months
+from buyerscope.operators.offers import best_offers, customer_baskets
 from buyerscope.operators.profiles import segment_activity
 from buyerscope.operators.ranking import top_per_group
 from buyerscope.operators.skew import find_hot_keys, salted_join
@@ -142,3 +143,13 @@ def top_customers_per_segment(
     return top_per_group(customers, "cluster", "customer_id", in_cents("monetary"), top, "spend_rank").selectExpr(
         "cluster", "spend_rank", "customer_id", "recency", "frequency", "monetary"
     )
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 3) -> DataFrame:
+    """For each customer, the listed products most widely bought in their segment that they have never bought.
+
+    A product that nobody in the segment has bought is not offered, so a customer may get fewer offers, or none.
+    """
+    data = Dataset(spark, data_dir, settings)
+    baskets = customer_baskets(data.purchases_with("product"), data.table("price_bands"), data.model, settings.as_of)
+    return best_offers(pin(baskets), top)

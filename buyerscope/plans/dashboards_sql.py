@@ -62,3 +62,17 @@ SELECT cluster,
     customer_id, recency, frequency, monetary
 FROM customers QUALIFY spend_rank <= 100
 """
+
+CROSS_SELL_OFFERS = f"""
+WITH {_SALES},
+sizes AS (SELECT cluster, count(*) AS customer_count FROM customers GROUP BY cluster),
+reach AS (
+    SELECT cluster, product, count(DISTINCT customer_id) AS buyer_count
+    FROM sales JOIN price_bands USING (product) GROUP BY cluster, product
+)
+SELECT customer_id,
+    (row_number() OVER (PARTITION BY customer_id ORDER BY buyer_count DESC, product))::INT AS offer_rank,
+    cluster, product, buyer_count, buyer_count / customer_count AS buyer_share
+FROM customers JOIN sizes USING (cluster) JOIN reach USING (cluster) ANTI JOIN valid USING (customer_id, product)
+QUALIFY offer_rank <= 3
+"""

@@ -119,15 +119,21 @@ def prepare_transactions(
 
     Lines that fail a check go to ``rejected_lines``. A strict run stops instead, before anything is written.
     """
-    lines = read_table(spark, data_dir, "demand_lines")
-    priced = with_catalog_price(lines, read_table(spark, data_dir, "price_bands"), settings.strict)
+    lines, bands = (read_table(spark, data_dir, name) for name in ("demand_lines", "price_bands"))
+    return write_priced_transactions(lines, bands, output_folder(spark, output), settings)
+
+
+def write_priced_transactions(
+    lines: DataFrame, bands: DataFrame | Mapping, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Do the work of :func:`prepare_transactions` on any order lines, and return ``transactions`` as read back."""
+    priced = with_catalog_price(lines, bands, settings.strict)
     stages = with_adjusted_units(priced, settings.demand, settings.rules)
     adjusted = stages.selectExpr(*priced.columns, "units_purchased")
 
     complete, in_range = quality.completeness_check(lines.columns), quality.range_checks(settings.rules)
     if settings.strict:
         quality.enforce(adjusted, {**in_range, **complete}, ["line_id"])
-    folder = output_folder(spark, output)
     checks = {**complete, "unknown_product": "status <> 'unknown_product'", **in_range}
     accepted, write_rejected = write_accepted(adjusted, checks, "line_id", folder, "lines")
 
@@ -135,7 +141,7 @@ def prepare_transactions(
         skew = find_journey_skew(accepted, "line_id", unique=True)
         return write_table(transaction_table(accepted, "line_id", skew), folder, "transactions")
 
-    return side_by_side(spark, write_transactions, write_rejected)[0]
+    return side_by_side(lines.sparkSession, write_transactions, write_rejected)[0]
 
 
 def ingest_till_exports(

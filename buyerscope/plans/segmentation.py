@@ -1,27 +1,29 @@
-"""The whole job: from raw purchases to fitted segments, a saved model, the star schema and the reports."""
+"""The whole job: from raw purchases or order lines to fitted segments, a saved model, a star schema and reports."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.demand import total_spend
+from buyerscope.functions.sql import named
 from buyerscope.model import MODEL_FEATURES, SegmentModel
 from buyerscope.operators.adapters import with_checked_ids, with_line_numbers
 from buyerscope.operators.clustering.selection import sweep_cluster_counts
 from buyerscope.operators.features import customer_features
-from buyerscope.operators.journeys import find_journey_skew
+from buyerscope.operators.journeys import JOURNEY_COLUMNS, LINE_COLUMNS, find_journey_skew
 from buyerscope.operators.profiles import summarize_clusters
 from buyerscope.operators.quality import enforce_purchases, purchase_checks
 from buyerscope.operators.scoring import with_segment
 from buyerscope.operators.star import StarSchema, prepare_star
 from buyerscope.plans import publishing
-from buyerscope.plans.ingestion import write_accepted
+from buyerscope.plans.ingestion import write_accepted, write_priced_transactions
 from buyerscope.plans.training import sweep_table
 from buyerscope.session import side_by_side
 from buyerscope.settings import DEFAULTS, Settings
+from buyerscope.sources.files import child
 from buyerscope.sources.models import save_model
 from buyerscope.sources.schemas import BUSINESS_COLUMNS, SCHEMAS
 from buyerscope.sources.scratch import output_folder, pin
@@ -47,27 +49,65 @@ def run_segmentation(
     Bad rows are quarantined; a strict run stops at them instead, before anything is written. Each output replaces
     its predecessor, so a run that was stopped is repaired by running it again.
     """
-    spark = deliveries.sparkSession
     deliveries = with_line_numbers(deliveries)
     if settings.strict:
         enforce_purchases(deliveries, settings.rules)
     checks = purchase_checks(settings.rules)
     accepted, write_rejected = write_accepted(deliveries, checks, "purchase_id", output, "purchases")
     accepted = accepted.select("purchase_id", *BUSINESS_COLUMNS)
+    return _fit_and_publish(accepted, "purchase_id", region_metadata, output, settings, write_rejected)
 
+
+def run_order_lines(
+    lines: DataFrame,
+    bands: DataFrame | Mapping,
+    region_metadata: DataFrame | Mapping,
+    output: str,
+    settings: Settings = DEFAULTS,
+) -> Segmentation:
+    """Like :func:`run_segmentation`, from unpriced order lines, which are first priced, adjusted and checked.
+
+    The transaction table and the quarantine go into ``prepared``. That keeps ``transactions`` apart from the report
+    table ``Transactions`` on a file system that ignores case.
+    """
+    transactions = write_priced_transactions(lines, bands, child(output, "prepared"), settings)
+    return run_prepared(transactions, region_metadata, output, settings)
+
+
+def run_prepared(
+    transactions: DataFrame, region_metadata: DataFrame | Mapping, output: str, settings: Settings = DEFAULTS
+) -> Segmentation:
+    """Fit and publish from a transaction table of order lines. Its rows are taken as checked and numbered."""
+    columns = ("line_id", *LINE_COLUMNS, *JOURNEY_COLUMNS)
+    require_columns(transactions, columns)
+    return _fit_and_publish(transactions.select(*columns), "line_id", region_metadata, output, settings)
+
+
+def _fit_and_publish(
+    accepted: DataFrame,
+    key: str,
+    region_metadata: DataFrame | Mapping,
+    output: str,
+    settings: Settings,
+    *alongside: Callable[[], object],
+) -> Segmentation:
+    """Everything after the quality gate, for stored rows that ``key`` identifies. ``alongside`` runs during the fit."""
+    spark = accepted.sparkSession
+    accepted = accepted.withColumnRenamed(key, "purchase_id")
     features = customer_features(accepted.withColumn("total_spend", total_spend()), settings.as_of)
     prepared = prepare_star(accepted, features, region_metadata)
-    sweep, skew, _ = side_by_side(
+    sweep, skew, *_ = side_by_side(
         spark,
         lambda: sweep_cluster_counts(prepared.customers, settings.fit),
         lambda: find_journey_skew(accepted, unique=True),
-        write_rejected,
+        *alongside,
     )
     model = sweep.model
     summary = pin(summarize_clusters(with_segment(prepared.customers, model), model, settings.strategy))
 
     def write_tables() -> StarSchema:
         schema = prepared.with_segments(model, settings.strategy, skew)
+        schema = schema._replace(fact=schema.fact.withColumnRenamed("purchase_id", key))
         written = publishing.write_star_schema(schema, output, settings.fact_by_month)
         publishing.write_report_tables(written, summary, output, settings.report_format)
         return written
@@ -107,3 +147,28 @@ def segment_customers(
     metadata = read_table(spark, data_dir, "region_metadata")
     result = run_segmentation(deliveries, metadata, output_folder(spark, output), settings)
     return result.star.customers.join(result.features, "customer_id")
+
+
+def segment_order_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    transactions: str | None = None,
+) -> DataFrame:
+    """Run the whole job on unpriced order lines, and return each customer's features, segment and part of the fact.
+
+    ``fact_rows`` and ``fact_spend`` are read back from the written fact, and are 0 for a customer who bought only in
+    regions without metadata. ``transactions`` is the location of an already prepared table to start from instead.
+    """
+    metadata, folder = read_table(spark, data_dir, "region_metadata"), output_folder(spark, output)
+    if transactions:
+        result = run_prepared(read_parquet(spark, transactions), metadata, folder, settings)
+    else:
+        lines, bands = (read_table(spark, data_dir, name) for name in ("demand_lines", "price_bands"))
+        require_columns(read_parquet(spark, table_path(data_dir, "demand_lines")), lines.columns)
+        result = run_order_lines(lines, bands, metadata, folder, settings)
+    segments = result.star.customers.select("customer_id", "cluster", "targeting_strategy")
+    sales = result.star.fact.groupBy("customer_id").agg(*named(fact_rows="count(*)", fact_spend="sum(total_spend)"))
+    customers = result.features.join(segments, "customer_id").join(sales, "customer_id", "left")
+    return customers.fillna(0, ["fact_rows", "fact_spend"])
