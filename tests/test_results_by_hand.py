@@ -29,8 +29,32 @@ REQUESTS = [
     Request(3, recency=None),
 ]
 
+# Order 4 has no customer and order 5 does not exist. Part 2 is too cheap and part 3 does not exist.
+ORDERS = [
+    (1, 7, datetime(2001, 7, 1, 23, 59)),
+    (2, 7, datetime(2001, 8, 2)),
+    (3, 8, datetime(2001, 8, 1)),
+    (4, None, datetime(2001, 8, 1)),
+]
+PARTS = [(1, 10.0), (2, 9.99)]
+ORDER_LINES = [(1, 1, 2.9), (1, 1, 2.9), (2, 1, 1), (3, 1, 50)]
+ORDER_LINES += [(3, 1, 50.5), (3, 2, 1), (3, 3, 1), (4, 1, 1), (5, 1, 1)]
+
 EXPECTED = {
     "cohort_retention": [(OCTOBER, 0, 2, 2, 200, 1), (OCTOBER, 1, 2, 0, 0, 0), (OCTOBER, 2, 2, 1, 250, 0.5)],
+    "repeat_purchase_funnel": [(1, 2, 2, 1, 100, None), (2, 1, 1, 0.5, 200, 62), (3, 1, 1, 0.5, 50, 0)],
+    "next_product_transitions": [("Kettle", "Kettle", 2, 1, 31, 1)],
+    "purchase_rhythm": [
+        ("A", date(2024, 10, 30), date(2024, 12, 31), 2, 31, 62, approx(31 * 2**0.5)),
+        ("B", date(2024, 10, 2), date(2024, 10, 2), 0, 0, 0, 0),
+    ],
+    "spend_concentration": [("A", 350, 1, 0.5, approx(350 / 450)), ("B", 100, 2, 1, 1)],
+    "region_cluster_heatmap": [("North", 0, 2, 1, 300, 1)],
+    "top_customers_per_segment": [(0, 1, "A", 0, 3, 350), (1, 1, "B", 90, 1, 100)],
+    "price_band_audit": [("Kettle", True, 3, 0, 3, 87.5), ("kettle ", False, 1, None, None, 100)],
+    "region_spend_per_capita": [("North", 1, 300, 1_000_000, 300, 300)],
+    "recency_monetary_grid": [(0, 0, 256, 1, 0, 350), (1, 90, 64, 1, 90, 100)],
+    "rfm_from_orders": [(7, -1, 3, 50, 32, 16), (8, 0, 1, 500, 0, 0)],
     "fact_row_loss": [("South", 2, 150, 2, 1)],
     "unlisted_names": [("product", "kettle ", "Kettle", 1, 100), ("region", "South", None, 2, 150)],
     "segment_history": [
@@ -69,6 +93,9 @@ def results(request, spark, tmp_path_factory):
         purchases=PURCHASES,
         score_requests=REQUESTS,
         stored_models=MODELS,
+        orders=ORDERS,
+        part=PARTS,
+        lineitem=ORDER_LINES,
         region_metadata=[("North", 1, 1)],
         price_bands=[("Kettle", 1.0, 2.0)],
     )
