@@ -23,3 +23,29 @@ SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+'))
     (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
 FROM documents
 """
+
+NEAR_DUPLICATE_GROUPS = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text
+    ) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 5, 0)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id AS source, b.doc_id AS target FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT target, origin FROM reached JOIN links ON source = doc_id WHERE origin < target
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""

@@ -10,9 +10,12 @@ import pytest
 from buyerscope.llm.arrays import Ragged, offsets_of
 from buyerscope.llm.components import connected_components
 from buyerscope.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from buyerscope.llm.queries import near_duplicate_groups
+from buyerscope.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from buyerscope.llm.setsketch import JointEstimate, merge, sketch
 from buyerscope.sources.scratch import workspace
 from buyerscope.sources.tables import small_table
+from tests.compare import assert_same_table, query
 from tests.llm.corpus import cluttered, prose
 
 
@@ -57,6 +60,12 @@ def test_groups_equal_those_of_all_pairs_although_groups_span_many_tiles(cluster
     assert sorted(map(tuple, groups.collect())) == all_pairs_groups(by_id)
 
 
+def test_groups_of_the_stored_documents_equal_their_sql(spark, retail_dir):
+    expected = query(retail_dir, NEAR_DUPLICATE_GROUPS)
+    assert not all(expected["kept"].to_pylist())
+    assert_same_table(near_duplicate_groups(spark, retail_dir), expected)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(5, text), (7, text + " more"), (2, other), (2, other), (2, "shorter"), (3, other), (None, text), (9, None)]
