@@ -162,7 +162,9 @@ def _connect(sets: DataFrame, threshold: Fraction, tile_rows: int, keep: Keep) -
         tiles = f"explode(IF({visits}, sequence(0L, tiles - 1), array(home))) AS tile"
         dealt = members.selectExpr("*", "pmod(xxhash64(node), tiles) AS home").selectExpr("*", tiles)
         dealt = dealt.selectExpr("pivot", "tile", "tile != home AS visiting", "label", "registers", "shingles")
-        ordered = dealt.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile", "visiting", "label")
+        # Tiles differ in size, so ranges share out their rows more evenly than a hash alone would.
+        balanced = dealt.repartitionByRange(F.xxhash64("pivot", "tile"))
+        ordered = balanced.sortWithinPartitions("pivot", "tile", "visiting", "label")
         link = partial(link_tiles, threshold=threshold, among_residents=among_residents)
         return keep(ordered.mapInArrow(link, "node long, parent long"))
 
