@@ -16,7 +16,7 @@ from buyerscope.operators.clustering import cells, kmeans, points, silhouette
 from buyerscope.operators.clustering.online import TrackedCenter, follow
 from buyerscope.operators.clustering.points import EVERYONE, PointCloud
 from buyerscope.operators.clustering.selection import choose_k, sweep_cluster_counts
-from buyerscope.operators.clustering.silhouette import estimate_silhouettes, exact_scores
+from buyerscope.operators.clustering.silhouette import distinct_points, estimate_silhouettes, exact_scores
 from buyerscope.settings import FitSettings, StreamSettings
 from tests import brute_force
 from tests.compare import sorted_rows
@@ -111,6 +111,14 @@ def test_exact_silhouette_in_blocks_equals_all_pairs(cluster, blobs, step, max_b
     assert [score for _, _, score in sorted_rows(scores)] == approx(expected, abs=1e-7)
 
 
+def test_equal_customers_are_measured_once_and_weigh_as_many(cluster, blobs):
+    rows, centers = np.repeat(blobs[::100], np.arange(len(blobs[::100])) % 4 + 1, axis=0), blobs[[0, 800, -1]]
+    features, model = frame(cluster, rows), SegmentModel.of(UNSCALED, centers)
+    assert distinct_points(features, model).count() == len(np.unique(rows, axis=0)) < len(rows)
+    expected = brute_force.silhouettes(rows, brute_force.nearest(rows, centers))
+    assert [score for _, _, score in sorted_rows(exact_scores(features, model, 10))] == approx(expected, abs=1e-7)
+
+
 @pytest.mark.parametrize("allowed_error", [0.02, 0.0001])
 def test_estimated_silhouette_keeps_its_guarantee(spark, blobs, allowed_error):
     clusterings = {(EVERYONE, k): blobs[[0, 800, 1500, -1, 1200][:k]] for k in (1, 2, 5)}
