@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.calendar import season_flags, transaction_month
-from buyerscope.functions.sql import literal, named, share_of
+from buyerscope.functions.sql import literal, named
 from buyerscope.operators.journeys import with_journeys
 from buyerscope.operators.months import fill_months
 from buyerscope.operators.pricing import with_demand_factors
+from buyerscope.operators.skew import find_hot_keys, salted_join
 from buyerscope.plans.dataset import Dataset
 from buyerscope.settings import DEFAULTS, Settings
+from buyerscope.sources.scratch import pin
 
 
 def calendar_demand_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,7 +94,7 @@ def repeat_purchase_funnel(
 def next_product_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which product customers buy next after each product, how often and how soon, for cross-selling."""
     data = Dataset(spark, data_dir, settings)
-    return (
+    transitions = pin(
         with_journeys(data.sound_deliveries, skew=data.skew, previous=["product"])
         .where("purchase_number > 1")
         .groupBy(*named(from_product="previous_product", to_product="product"))
@@ -103,8 +105,11 @@ def next_product_transitions(spark: SparkSession, data_dir: str, settings: Setti
                 mean_gap_days="avg(days_since_last_purchase)",
             )
         )
-        .selectExpr("*", f"{share_of('transition_count', 'from_product')} AS share")
     )
+    # Product names are free text, so what follows a best seller may be too much for one window.
+    totals = transitions.groupBy("from_product").agg(*named(departures="sum(transition_count)"))
+    joined = salted_join(transitions, totals, find_hot_keys(transitions, "from_product"), "to_product")
+    return joined.selectExpr(*transitions.columns, "transition_count / departures AS share")
 
 
 def price_band_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
