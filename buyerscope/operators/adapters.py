@@ -12,8 +12,7 @@ from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import all_of, literal
 from buyerscope.operators.quality import completeness_check, range_checks
 from buyerscope.operators.ranking import with_position
-from buyerscope.operators.skew import find_hot_keys, repeat_rows, salted_join
-from buyerscope.session import side_by_side
+from buyerscope.operators.skew import find_hot_values, repeat_rows, salted_join
 from buyerscope.settings import DEFAULTS, QualityRules
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 from buyerscope.sources.tables import require_columns
@@ -96,9 +95,7 @@ def order_transactions(
     headers = orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL").selectExpr(
         "o_orderkey AS order_id", "o_custkey AS customer_id", "date(o_orderdate) AS txn_date"
     )
-    hot_parts, hot_orders = side_by_side(
-        lines.sparkSession, lambda: find_hot_keys(lines, "product"), lambda: find_hot_keys(lines, "order_id")
-    )
+    hot_parts, hot_orders = find_hot_values(lines, "product", "order_id")
     # Order lines have no id and may be repeated, so they are dealt out by their place in the scan.
     placed = lines.selectExpr("*", "monotonically_increasing_id() AS _place")
     priced = salted_join(placed, prices.where(range_checks(rules)["price_range"]), hot_parts, "_place")

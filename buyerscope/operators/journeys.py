@@ -18,8 +18,7 @@ from pyspark.sql.types import IntegralType
 from buyerscope.functions.calendar import calendar_columns
 from buyerscope.functions.demand import total_spend
 from buyerscope.functions.sql import named
-from buyerscope.operators.skew import HotKeys, find_hot_keys
-from buyerscope.session import side_by_side
+from buyerscope.operators.skew import HotKeys, find_hot_values
 from buyerscope.sources.schemas import BUSINESS_COLUMNS
 
 JOURNEY_ORDER = ("customer_id", "txn_date", "purchase_id")
@@ -43,15 +42,11 @@ class JourneySkew(NamedTuple):
 def find_journey_skew(deliveries: DataFrame, key: str = "purchase_id", *, unique: bool = False) -> JourneySkew:
     """Look for both kinds of skew, or only for hot customers if the lines are known to be ``unique``.
 
-    Only two columns are read, so unchecked rows are the cheapest input.
+    It takes one scan of two columns, so unchecked rows are the cheapest input.
     """
-
-    def customers() -> HotKeys:
-        return find_hot_keys(deliveries.where("customer_id IS NOT NULL"), "customer_id")
-
     if unique:
-        return JourneySkew(customers(), HotKeys((key,)))
-    return JourneySkew(*side_by_side(deliveries.sparkSession, customers, lambda: find_hot_keys(deliveries, key)))
+        return JourneySkew(*find_hot_values(deliveries, "customer_id"), HotKeys((key,)))
+    return JourneySkew(*find_hot_values(deliveries, "customer_id", key))
 
 
 def with_line_columns(purchases: DataFrame) -> DataFrame:

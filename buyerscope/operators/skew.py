@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from buyerscope.functions.sql import literal
@@ -42,9 +42,24 @@ def find_hot_keys(rows: DataFrame, *columns: str, min_rows: int = 2_000, fractio
     partitioner, this judges sizes from a ``fraction`` of the rows.
     """
     keys = rows.selectExpr(f"xxhash64({', '.join(columns)}) AS key").sample(fraction, seed=0)
-    frequent = keys.groupBy("key").count().where(f"count >= {literal(min_rows * fraction)}")
-    hottest = frequent.orderBy("count", ascending=False).take(max(_HOT_KEYS, shuffle_partitions(rows.sparkSession)))
-    return HotKeys(columns, tuple(sorted(row.key for row in hottest)))
+    return HotKeys(columns, tuple(row.key for row in _most_frequent(keys, min_rows * fraction)))
+
+
+def find_hot_values(rows: DataFrame, *columns: str, min_rows: int = 2_000, fraction: float = 0.01) -> list[HotKeys]:
+    """Like :func:`find_hot_keys` for each column on its own, in one scan. Null, which joins nothing, is left out."""
+    hashes = ", ".join(f"nvl2({column}, xxhash64({column}), NULL)" for column in columns)
+    keys = rows.select(*columns).sample(fraction, seed=0).selectExpr(f"posexplode(array({hashes})) AS (place, key)")
+    hottest = _most_frequent(keys.where("key IS NOT NULL"), min_rows * fraction, lists=len(columns))
+    return [
+        HotKeys((column,), tuple(row.key for row in hottest if row.place == place))
+        for place, column in enumerate(columns)
+    ]
+
+
+def _most_frequent(keys: DataFrame, min_count: float, lists: int = 1) -> list[Row]:
+    frequent = keys.groupBy(*keys.columns).count().where(f"count >= {literal(min_count)}")
+    room = lists * max(_HOT_KEYS, shuffle_partitions(keys.sparkSession))
+    return sorted(frequent.orderBy("count", ascending=False).take(room))
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = 50_000) -> DataFrame:

@@ -12,7 +12,7 @@ from buyerscope.operators.journeys import (
     transaction_table,
     with_journeys,
 )
-from buyerscope.operators.skew import HotKeys, find_hot_keys, salted_join
+from buyerscope.operators.skew import HotKeys, find_hot_keys, find_hot_values, salted_join
 from buyerscope.sources.tables import small_table
 from tests.compare import sorted_rows
 from tests.datasets import FOUR_CUSTOMERS, Purchase, arrow_table
@@ -88,6 +88,16 @@ def test_only_large_customers_are_hot(purchases, hot):
     assert sorted_rows(purchases.where(hot.condition).select("customer_id").distinct()) == [("",), ("walk-in",)]
 
 
+def test_one_scan_finds_the_hot_values_of_each_column(purchases):
+    options = {"min_rows": 30, "fraction": 1.0}
+    apart = [find_hot_keys(purchases, column, **options) for column in ("customer_id", "purchase_id")]
+    with_nulls = purchases.selectExpr("*", "string(NULL) AS unknown")
+    together = find_hot_values(with_nulls, "customer_id", "purchase_id", "unknown", **options)
+    assert together == [*apart, HotKeys(("unknown",))]
+    # The third customer owns the line that was delivered forty times over.
+    assert [len(found.hashes) for found in together] == [3, 1, 0]
+
+
 @pytest.mark.parametrize("key", ["purchase_id", "product"])
 @pytest.mark.parametrize("spread", ["nothing", "customers", "customers and lines"])
 def test_journeys_do_not_depend_on_what_is_spread(purchases, rows, hot, spread, key):
