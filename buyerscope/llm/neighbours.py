@@ -7,6 +7,9 @@ of all blocks are merged.
 The width of the window is measured, not guessed: some queries are answered by brute force, and the window is the
 narrowest that holds the wanted share of their true neighbours. It is narrow for vectors with few intrinsic dimensions.
 For vectors without any structure it takes in much of the table, and the search is then no cheaper than a scan.
+
+Each curve that is searched costs a shuffle of all vectors. Beyond the first three, curves are therefore searched only
+if they narrow the window so much that a query has far fewer candidates in all.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ _PAIRS = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _MIN_BLOCK, _MAX_BLOCK = 32, 2_048
 _QUERIES_AT_ONCE = 256
+_MIN_CURVES = 3
+
+# A query may have this many times the least possible number of candidates, if that saves shuffles.
+_CANDIDATE_SLACK = 1.5
 
 
 def nearest_neighbours(
@@ -56,6 +63,7 @@ def nearest_neighbours(
     id count once, with the least of their vectors. Without vectors or without queries the result is empty.
 
     Args:
+        curves: How many curves the vectors are sorted along, which is the most that are searched.
         target_recall: The share of the true neighbours of the probe queries that the windows must hold.
         fit_rows: How many vectors, chosen by hash, the grids of the curves are fitted to. All vectors are indexed.
         probe_queries: How many queries, chosen by hash, are compared with all vectors to measure recall.
@@ -73,9 +81,22 @@ def nearest_neighbours(
     sample = _matrix(_draw(points.where("NOT is_query"), fit_rows, seed)["vector"])
     places = _places(points, [Curve.fit(sample, random) for _ in range(curves)])
     probes = _draw(points.where("is_query"), probe_queries, seed)
-    window = max(_measure_window(points, places, probes, k, target_recall), 2 * k)
-    log.info("searching %d places to either side on %d curves", window, curves)
-    return _best(_search(points, places, window, k), k)
+    gaps = np.reshape(_measure_gaps(points, places, probes, k), (-1, curves))
+    searched, window = choose_windows(gaps, target_recall, 2 * k)
+    log.info("searching %d places to either side on %d curves", window, searched)
+    return _best(_search(points, places.where(f"curve < {searched}"), window, k), k)
+
+
+def choose_windows(gaps: np.ndarray, target_recall: float, min_window: int) -> tuple[int, int]:
+    """The fewest leading curves, and the window on them, that reach the recall without many needless candidates.
+
+    ``gaps`` has a row for each pair of a query and a true neighbour: how many places apart they stand on each curve.
+    """
+    on_best_so_far = np.sort(np.minimum.accumulate(gaps, axis=1), axis=0)
+    windows = on_best_so_far[: math.ceil(target_recall * len(gaps))].max(axis=0, initial=min_window)
+    choices = list(enumerate(map(int, windows), 1))[min(_MIN_CURVES, len(windows)) - 1 :]
+    allowed = _CANDIDATE_SLACK * min(curves * window for curves, window in choices)
+    return next((curves, window) for curves, window in choices if curves * window <= allowed)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -106,10 +127,10 @@ def _places(points: DataFrame, curves: list[Curve]) -> DataFrame:
     return ordered.selectExpr("curve", "id", "is_query", "running_total - indexed AS place")
 
 
-def _measure_window(points: DataFrame, places: DataFrame, probes: pa.Table, k: int, target_recall: float) -> int:
-    """How many places from a probe query its true neighbours stand on their best curve, at the wanted quantile."""
+def _measure_gaps(points: DataFrame, places: DataFrame, probes: pa.Table, k: int) -> list[np.ndarray]:
+    """For each true neighbour of a probe query, how many places from that query it stands on each curve."""
     if not probes.num_rows:
-        return 0
+        return []
     probes = probes.combine_chunks().to_batches()[0]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +139,13 @@ def _measure_window(points: DataFrame, places: DataFrame, probes: pa.Table, k: i
 
     true_pairs = _best(points.where("NOT is_query").mapInArrow(scan, _PAIRS), k).select("query_id", "vec_id").collect()
     if not true_pairs:
-        return 0
+        return []
     ends = {end for query, vector in true_pairs for end in ((query, True), (vector, False))}
     wanted = small_table(points.sparkSession, ends, "id long, is_query boolean")
     found = places.join(F.broadcast(wanted), ["id", "is_query"]).select("id", "is_query", "place").collect()
     by_point = groupby(sorted(found), lambda row: row[:2])
     on_curves = {point: np.array([row.place for row in rows]) for point, rows in by_point}
-    gaps = sorted(np.abs(on_curves[query, True] - on_curves[vector, False]).min() for query, vector in true_pairs)
-    return int(gaps[math.ceil(target_recall * len(gaps)) - 1])
+    return [np.abs(on_curves[query, True] - on_curves[vector, False]) for query, vector in true_pairs]
 
 
 def _search(points: DataFrame, places: DataFrame, window: int, k: int) -> DataFrame:
