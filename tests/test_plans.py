@@ -57,6 +57,14 @@ def test_the_products_of_a_hot_customer_do_not_meet_in_one_task(data):
     assert shuffle_keys(by_product)[0] == "customer_id, _salt"
 
 
+def test_till_exports_go_from_scan_to_table_without_a_cache_or_a_shuffle(cluster, odd_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingestion, "write_table", lambda rows, *_: written.append(rows) or rows)
+    ingestion.ingest_till_exports(cluster, odd_dir)
+    assert len(written) == 2
+    assert not re.search("InMemoryRelation|Exchange", "".join(map(plan, written)))
+
+
 def test_accepted_purchases_need_one_shuffle_less(cluster, odd_dir):
     data = Dataset(cluster, odd_dir, Settings(accepted_location=f"{odd_dir}/purchases.parquet"))
     assert shuffle_keys(data.features) == ["customer_id"]
