@@ -6,6 +6,7 @@ insult and the name of a group are toxic together although each is harmless alon
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.functions.sql import literal, named
-from buyerscope.llm.arrays import Ragged, locate
+from buyerscope.llm.arrays import Ragged, locate, offsets_of, portions, ranges
 from buyerscope.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from buyerscope.llm.frames import agreed_labels, sized_for, whole_text
 from buyerscope.llm.words import Words, chunks
@@ -26,9 +27,13 @@ _TERM_BITS = 32
 _MIN_EVIDENCE = 15.0
 _NEUTRAL_STRENGTH = 0.3
 
-# Beyond about this many words, a term counts for less the longer its text is.
+# Beyond about this many words, a term counts for less the more words surround it.
 _SHORT_TEXT_WORDS = 100
 
+# Longer texts are scored in windows that overlap by half, so a passage of half as many words lies whole in one of them.
+_WINDOW_WORDS = 400
+_BATCH_WORDS = 1 << 17
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -37,11 +42,13 @@ class Vocabulary:
     terms: np.ndarray
     strengths: np.ndarray
 
-    def encode(self, terms: Ragged, n_words: np.ndarray) -> SparseRows:
+    def encode(self, terms: Ragged, counts: np.ndarray) -> SparseRows:
+        """In an example longer than a window, a term's value follows its density, up to what it has in a window."""
         found, features = locate(terms.values, self.terms)
         known = Ragged(features, np.searchsorted(found, terms.offsets))
-        damping = np.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + n_words))
-        return SparseRows(known, self.strengths[features] * damping[known.rows])
+        n_words = terms.sum(counts)[known.rows]
+        around = np.maximum(n_words / counts[found], np.minimum(n_words, _WINDOW_WORDS))
+        return SparseRows(known, self.strengths[features] * np.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + around)))
 
 
 @dataclass(frozen=True)
@@ -50,11 +57,19 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, column: str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty text gets that of a text without known terms."""
+        """The probability that a text is toxic: the highest among overlapping windows that cover all of it.
+
+        A null or empty text gets that of a text without terms.
+        """
+
+        def highest(texts: pa.Array) -> np.ndarray:
+            scores = np.zeros(len(texts))
+            for owners, windows in _windows(_terms(texts)):
+                np.maximum.at(scores, owners, self.machine.probabilities(self.vocabulary.encode(*windows.counted())))
+            return scores
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            encoded = (self.vocabulary.encode(*_terms(chunk)) for chunk in chunks(texts))
-            return pa.array(np.concatenate([self.machine.probabilities(rows) for rows in encoded]))
+            return pa.array(np.concatenate([highest(chunk) for chunk in chunks(texts)]))
 
         return F.arrow_udf(probabilities, "double")(whole_text(column))
 
@@ -86,7 +101,7 @@ def fit_toxicity(
     ids = agreed_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = ids.withColumn("lot", F.xxhash64("doc_id", F.lit(seed))).orderBy("lot").limit(max_examples)
     labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    hashed = F.arrow_udf(_term_column, "struct<terms: array<int>, n_words: long>")("text").alias("hashed")
+    hashed = F.arrow_udf(_term_column, "struct<terms: array<int>, counts: array<int>>")("text").alias("hashed")
     with workspace(documents.sparkSession) as keep:
         examples = labelled.select("lot", "label", hashed).select("lot", "label", "hashed.*").distinct()
         examples = keep(sized_for(examples, max_examples))
@@ -104,16 +119,28 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score() < threshold)
 
 
-def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The distinct hashed words of each text, and its number of words."""
+def _terms(texts: pa.Array) -> Ragged:
+    """The hashed words of each text, in text order."""
     words = Words.normalized(texts).hashes()
-    terms = (words.values >> np.uint64(64 - _TERM_BITS)).astype(np.int32)
-    return Ragged(terms, words.offsets).counted()[0], words.sizes
+    return Ragged((words.values >> np.uint64(64 - _TERM_BITS)).astype(np.int32), words.offsets)
+
+
+def _windows(terms: Ragged) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """Batches of windows, with the text that each is from. Every text has one, and its last ends where it ends."""
+    step, widths = _WINDOW_WORDS // 2, np.minimum(terms.sizes, _WINDOW_WORDS)
+    last_starts = terms.sizes - widths
+    counts = -(-last_starts // step) + 1
+    owners = np.repeat(np.arange(len(terms)), counts)
+    starts = terms.offsets[owners] + np.minimum(ranges(np.zeros_like(counts), counts) * step, last_starts[owners])
+    sizes = widths[owners]
+    for batch in portions(sizes, _BATCH_WORDS):
+        yield owners[batch], Ragged(terms.values[ranges(starts[batch], sizes[batch])], offsets_of(sizes[batch]))
 
 
 def _term_column(texts: pa.Array) -> pa.Array:
-    parts = [(terms.to_lists(terms.values), n_words) for terms, n_words in map(_terms, chunks(texts))]
-    return pa.concat_arrays([pa.StructArray.from_arrays(part, ["terms", "n_words"]) for part in parts])
+    counted = (_terms(chunk).counted() for chunk in chunks(texts))
+    parts = [(terms.to_lists(terms.values), terms.to_lists(counts.astype(np.int32))) for terms, counts in counted]
+    return pa.concat_arrays([pa.StructArray.from_arrays(part, ["terms", "counts"]) for part in parts])
 
 
 def _select_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> pa.Table:
@@ -142,13 +169,13 @@ def _select_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
 def _gather(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
     """The encoded examples and their labels, in an order that does not depend on partitioning."""
 
-    def encode(terms: pa.Array, n_words: pa.Array) -> pa.Array:
-        rows = vocabulary.encode(Ragged.from_lists(terms), n_words.to_numpy())
+    def encode(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = vocabulary.encode(Ragged.from_lists(terms), Ragged.from_lists(counts).values)
         columns = (rows.features.values.astype(np.int32), rows.values.astype(np.float32))
         return pa.StructArray.from_arrays(list(map(rows.features.to_lists, columns)), ["features", "values"])
 
-    encoded = F.arrow_udf(encode, "struct<features: array<int>, values: array<float>>")("terms", "n_words")
-    table = examples.select("lot", F.xxhash64("terms", "n_words").alias("tie"), "label", encoded.alias("encoded"))
+    encoded = F.arrow_udf(encode, "struct<features: array<int>, values: array<float>>")("terms", "counts")
+    table = examples.select("lot", F.xxhash64("terms", "counts").alias("tie"), "label", encoded.alias("encoded"))
     table = table.toArrow().sort_by([("lot", "ascending"), ("tie", "ascending")])
     features, values = map(Ragged.from_lists, table["encoded"].combine_chunks().flatten())
     return SparseRows(features, values.values), table["label"].to_numpy()
