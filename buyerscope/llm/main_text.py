@@ -7,6 +7,8 @@ between the surge and the dive of the heaviest body is the article, with any fur
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,13 @@ from buyerscope.llm.frames import evaluate_once, whole_text
 from buyerscope.llm.markup import Line, strip_markup
 from buyerscope.llm.words import chunks
 
-_LINES = "array<struct<text: string, weight: int, gap: int, article: int, is_title: boolean>>"
-_LINE = pa.struct(zip(Line._fields, (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.bool_())))
+_LINES = "array<struct<text: string, weight: int, gap: int, article: int, is_title: boolean, run: int>>"
+_LINE = pa.struct(
+    dict(text=pa.string(), weight=pa.int32(), gap=pa.int32(), article=pa.int32(), is_title=pa.bool_(), run=pa.int32())
+)
 
-# How much heavier a body counts for holding the page's title, and again for being declared an article.
+# How much heavier a body counts for holding the page's title, and again for being declared an article. That helps to
+# choose the main body, and never raises the bar for the others.
 _PREFERENCE = 4
 
 
@@ -30,14 +35,17 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80, min
     breaks. A page that is null, empty, or only menus and other furniture gives an empty text. Broken markup is read as
     far as it goes. Of equally heavy bodies the first is the main one. Other columns are ignored.
 
+    Bodies that only box edges separate from a kept one stay with it, however short. The outermost boxes of a page are
+    read as its layout instead, unless they are sections, follow the title, or each open with a heading.
+
     Args:
         window: Lines per window. As many lines in a row that are blank or mostly links make a dive.
-        surge: The window sum that a further body must reach, unless the page declares it part of the same article.
-        min_share: The share of the main body's weight that it must have then.
+        surge: The window sum that a further body must reach, unless it continues a kept one or is in the same article.
+        min_share: The share of the main body's text that it must have then.
     """
 
     def lines_of(texts: pa.Array) -> pa.Array:
-        stripped = ([strip_markup(page) for page in chunk.to_pylist()] for chunk in chunks(texts))
+        stripped = ([_in_runs(strip_markup(page), window) for page in some.to_pylist()] for some in chunks(texts))
         return pa.concat_arrays([pa.array(some, pa.list_(_LINE)) for some in stripped])
 
     # Entering or leaving one box is no dive; going from one box to the next, or over the edge of an article, is.
@@ -54,13 +62,17 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80, min
         'weight', {mass} * IF({titled}, {_PREFERENCE}, 1) * IF(held[0].article > 0, {_PREFERENCE}, 1),
         'lead', -nth,
         'titled', {titled},
+        'mass', {mass},
+        'run', held[0].run,
         'article', held[0].article,
         'peak', array_max(slice(sums, surges[nth] + 1, dives[nth] - surges[nth] + 1)))"""
     same_article = "body.article > 0 AND body.article = main.article"
-    rival = f"NOT main.declared AND body.peak >= {surge} AND body.weight >= {literal(float(min_share))} * main.weight"
+    share = "greatest(body.mass / main.mass, body.weight / main.weight)"
+    rival = f"NOT main.declared AND body.peak >= {surge} AND {share} >= {literal(float(min_share))}"
     its_title = "body.titled AND NOT main.titled AND body.lead = main.lead + 1"
     belongs = f"body = main OR {same_article} OR {its_title} OR {rival}"
-    kept = f"zip_with(bodies, stretches, (body, held) -> IF({belongs}, held.text, array()))"
+    continues = "array_contains(kept_runs, body.run)"
+    kept = f"zip_with(bodies, stretches, (body, held) -> IF({belongs} OR {continues}, held.text, array()))"
     return evaluate_once(
         pages.select("page_id", "url", F.arrow_udf(lines_of, _LINES)(whole_text("html")).alias("lines")),
         rows=f"{spaced} || array_repeat(-1, {window})",
@@ -71,4 +83,28 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80, min
         stretches=f"zip_with(surges, dives, (rise, dive) -> {between})",
         bodies=f"transform(stretches, (held, nth) -> {body})",
         main="array_max(bodies)",
+        kept_runs=f"array_distinct(transform(filter(bodies, body -> {belongs}), body -> body.run))",
     ).selectExpr("page_id", "url", f"array_join(flatten({kept}), '\\n\\n') AS text")
+
+
+def _in_runs(lines: list[Line], window: int) -> list[tuple]:
+    """The lines with the number of their run, which ends at a list of links, an article's edge or a step in the layout.
+
+    If the first step after the title leads to another outermost box, those boxes are the sections of the article.
+    """
+    numbered, run, links = [], 0, 0
+    titled = headed = stepped = spread = False
+    for before, line in pairwise(lines[:1] + lines):
+        steps = line.gap > 1 and line is not before
+        crosses = steps and line.part != before.part
+        spread |= crosses and titled and not stepped
+        stepped |= steps and titled
+        leaves = crosses and not spread and not (headed and line.is_heading)
+        if leaves or links >= window or line.article != before.article:
+            run += 1
+            titled = headed = stepped = spread = False
+        titled |= line.is_title
+        headed |= line.is_heading
+        links = 0 if line.weight else links + 1
+        numbered.append((line.text, line.weight, line.gap, line.article, line.is_title, run))
+    return numbered

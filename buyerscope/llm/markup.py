@@ -27,6 +27,10 @@ _BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _BOXES = frozenset("center div section table td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Sections divide one text, so those that no other box holds are all the same part of the page.
+_SECTIONS = -1
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE = frozenset("aside audio button dialog footer iframe label menu nav select svg template video".split())
@@ -43,7 +47,7 @@ class Line(NamedTuple):
     """A block's text and its length outside links, if links are not most of it.
 
     ``gap`` counts the edges of layout boxes since the line before, and ``article`` numbers the article or main element
-    that the page declares around the line, or is 0.
+    that the page declares around the line, or is 0. ``part`` does the same for the outermost box or table cell.
     """
 
     text: str
@@ -51,6 +55,8 @@ class Line(NamedTuple):
     gap: int
     article: int
     is_title: bool
+    is_heading: bool
+    part: int
 
 
 @dataclass(slots=True, eq=False)
@@ -67,6 +73,7 @@ class _Element:
     holds_main: bool = False
     article: int = 0
     in_article: bool = False
+    part: int = 0
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -83,7 +90,8 @@ def strip_markup(page: str) -> list[Line]:
             if line := " ".join("".join(pieces).split()):
                 is_title = holder.name == "h1"
                 weight = len(line) if is_title and holder.article else (len(line) - linked) * (linked < 0.7 * len(line))
-                lines.append(Line(line, weight, max(gap - (holder.name in _BOXES), 0), holder.article, is_title))
+                edges, is_heading = max(gap - (holder.name in _BOXES), 0), holder.name in _HEADINGS
+                lines.append(Line(line, weight, edges, holder.article, is_title, is_heading, holder.part))
                 gap = -(holder.name in _BOXES)
             pieces, linked = [], 0
             gap += element.name in _BOXES and not element.dropped
@@ -163,3 +171,6 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.dropped |= parent.dropped or (suspect and not wraps_page) or (element.is_header and not parent.article)
         element.in_article = parent.in_article or is_article
         element.article = number if is_article or element.name == "main" else parent.article
+        element.part = parent.part
+        if not parent.part and element.name in _BOXES and element.name != "table":
+            element.part = _SECTIONS if element.name == "section" else number

@@ -33,6 +33,31 @@ CASES = {
     ),
     "links part the bodies": (f"<p>{NOISE}<ul>{LINKS}</ul><p>{ONE}<p>{TWO}<ul>{LINKS}</ul><p>Legal", [ONE, TWO]),
     "two bodies": (f"<div><p>{ONE}</div><div><p>Buy now</div><div><p>{TWO}</div>", [ONE, TWO]),
+    "titled sections": (
+        f"<div><section><h1>Head</h1><p>{ONE}</section>{f'<section><p>{TWO}</section>' * 3}"
+        f"<section><p>End.</section></div><div><p>{NOISE[:99]}</div>",
+        ["Head", ONE, TWO, TWO, TWO, "End."],
+    ),
+    "short sections": (
+        f"<section><p>Lead.</section><section><p>{ONE}</section><section><p>End.</section><div><p>Legal</div>",
+        ["Lead.", ONE, "End."],
+    ),
+    "boxes up to a list of links": (
+        f"<div><div><p>{ONE}</div><div><div><p>End.</div></div><ul>{LINKS}</ul><div><p>Legal</div></div>",
+        [ONE, "End."],
+    ),
+    "outermost boxes after the title": (
+        f"<div><h1>Head</h1><p>{ONE}</div><div><p>Short.</div><div><p>{TWO}</div><div><p>End.</div>",
+        ["Head", ONE, "Short.", TWO, "End."],
+    ),
+    "outermost boxes with headings": (
+        f"<div><h2>First</h2><p>{ONE}</div><div><h2>Second</h2><p>End.</div><div><p>Legal</div>",
+        ["First", ONE, "Second", "End."],
+    ),
+    "sections beyond a table of contents": (
+        f"<section><h1>Head</h1><p>{ONE}</section><ul>{LINKS}</ul><section><p>{TWO}</section><section><p>End.",
+        ["Head", ONE, TWO, "End."],
+    ),
     "boxes as paragraphs": (f"<div><div>{ONE}</div><div>Short.</div></div>", [ONE, "Short."]),
     "title in a box": (f"<div><h1>Head</h1></div><div><p>{ONE}</div>", ["Head", ONE]),
     "tables": (f"<table><tr><td><p>{NOISE}<td><p>{ONE} {TWO}<table><tr><td>1<td>2", [f"{ONE} {TWO}", "1", "2"]),
