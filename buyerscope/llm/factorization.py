@@ -62,7 +62,7 @@ def fit_machine(
     steps: int = 600,
     batch_rows: int = 512,
     learning_rate: float = 0.1,
-    weight_variance: float = 10.0,
+    weight_variance: np.ndarray | float = 10.0,
     factor_variance: float = 0.5,
     expected_weights: np.ndarray | float = 0.0,
     seed: int = 0,

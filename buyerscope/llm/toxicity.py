@@ -23,6 +23,12 @@ from buyerscope.sources.scratch import workspace
 
 _TERM_BITS = 32
 
+# Terms without a feature of their own share so many, by their hash.
+_BUCKETS = 1 << 16
+
+# A bucket's terms were no sign of toxicity alone. A loose prior would let their weights memorize the examples.
+_TERM_VARIANCE, _BUCKET_VARIANCE = 10.0, 0.1
+
 # The G statistic from which a term counts as a sign of toxicity. Chance reaches it about once in 10,000 terms.
 _MIN_EVIDENCE = 15.0
 _NEUTRAL_STRENGTH = 0.3
@@ -34,21 +40,29 @@ _SHORT_TEXT_WORDS = 100
 _WINDOW_WORDS = 400
 _BATCH_WORDS = 1 << 17
 
+# Fetching and sorting copy the examples several times, so only about this many of their terms are under way at once.
+_FETCH_ENTRIES = 2_000_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashed terms that a model knows, in ascending order, and the value that each has in a short text."""
+    """The hashed terms that have a feature of their own, in ascending order, and each feature's value in a short text.
+
+    The features of the buckets, into which all other terms fall, come last.
+    """
 
     terms: np.ndarray
     strengths: np.ndarray
 
     def encode(self, terms: Ragged, counts: np.ndarray) -> SparseRows:
         """In an example longer than a window, a term's value follows its density, up to what it has in a window."""
-        found, features = locate(terms.values, self.terms)
-        known = Ragged(features, np.searchsorted(found, terms.offsets))
-        n_words = terms.sum(counts)[known.rows]
-        around = np.maximum(n_words / counts[found], np.minimum(n_words, _WINDOW_WORDS))
-        return SparseRows(known, self.strengths[features] * np.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + around)))
+        found, places = locate(terms.values, self.terms)
+        features = len(self.terms) + terms.values % _BUCKETS
+        features[found] = places
+        n_words = terms.sum(counts)[terms.rows]
+        around = np.maximum(n_words / counts, np.minimum(n_words, _WINDOW_WORDS))
+        damping = np.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + around))
+        return SparseRows(Ragged(features, terms.offsets), self.strengths[features] * damping)
 
 
 @dataclass(frozen=True)
@@ -79,7 +93,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 50_000,
-    max_entries: int = 4_000_000,
+    max_entries: int = 21_000_000,
     telling_terms: int = 20_000,
     common_terms: int = 300,
     rank: int = 4,
@@ -92,10 +106,11 @@ def fit_toxicity(
 
     Args:
         max_examples: The most labelled documents to learn from. They are chosen by a hash of their id.
-        max_entries: The most occurrences of known terms that the machine is fitted to, give or take sampling error.
+        max_entries: The most occurrences of terms that the machine is fitted to, give or take sampling error.
             Examples are thinned out by hash to meet it, which bounds the memory of the fit.
-        telling_terms: The most terms to know for being signs of toxicity on their own.
-        common_terms: How many of the terms commonest in toxic texts to know besides, since they may matter in pairs.
+        telling_terms: The most terms that get a feature of their own for being signs of toxicity alone.
+        common_terms: How many of the terms commonest in toxic texts get one besides. All other terms are hashed into
+            buckets, which have weights and factors too.
         rank: Factors per term.
     """
     ids = agreed_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -105,12 +120,16 @@ def fit_toxicity(
     with workspace(documents.sparkSession) as keep:
         examples = labelled.select("lot", "label", hashed).select("lot", "label", "hashed.*").distinct()
         examples = keep(sized_for(examples, max_examples))
-        known = _select_terms(examples, telling_terms, common_terms)
-        evidence = known["log_ratio"].to_numpy()
+        totals = examples.selectExpr("coalesce(sum(size(terms)), 0)", "coalesce(sum(label * size(terms)), 0)")
+        entries, toxic_entries = totals.first()
+        known = _select_terms(examples, (toxic_entries + 0.5) / (entries + 1), telling_terms, common_terms)
+        evidence = np.pad(known["log_ratio"].to_numpy(), (0, _BUCKETS))
         vocabulary = Vocabulary(known["term"].to_numpy(), np.maximum(evidence, _NEUTRAL_STRENGTH))
-        share = max_entries / max(known["texts"].to_numpy().sum(), 1)
+        share = max_entries / max(entries, 1)
         rows, targets = _gather(examples.where(f"pmod(lot, 1000000) < {literal(share * 1e6)}"), vocabulary)
-    machine = fit_machine(rows, targets, len(evidence), rank=rank, expected_weights=np.sign(evidence), seed=seed)
+    variances = np.repeat([_TERM_VARIANCE, _BUCKET_VARIANCE], [len(known), _BUCKETS])
+    priors = {"expected_weights": np.sign(evidence), "weight_variance": variances}
+    machine = fit_machine(rows, targets, len(evidence), rank=rank, seed=seed, **priors)
     return ToxicityModel(vocabulary, machine)
 
 
@@ -143,10 +162,8 @@ def _term_column(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.StructArray.from_arrays(part, ["terms", "counts"]) for part in parts])
 
 
-def _select_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> pa.Table:
-    """Each chosen ``term``, the number of ``texts`` with it, and for the telling ones their log-odds ratio."""
-    totals = "(coalesce(sum(label * size(terms)), 0) + 0.5D) / (coalesce(sum(size(terms)), 0) + 1)"
-    share = examples.selectExpr(totals).first()[0]
+def _select_terms(examples: DataFrame, share: float, telling_terms: int, common_terms: int) -> pa.Table:
+    """Each chosen ``term``, and for the telling ones their log-odds ratio against the toxic ``share`` of all terms."""
     toxic, clean = literal(share), literal(1 - share)
     counts = (
         examples.selectExpr("explode(terms) AS term", "label")
@@ -161,7 +178,7 @@ def _select_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
     # Both lists are read from the same rows, so Spark counts the terms only once.
     telling = rated.orderBy(F.expr("IF(log_ratio > 0, evidence, 0)").desc(), "term").limit(telling_terms)
     common = rated.orderBy(F.desc("toxic"), F.desc("evidence"), "term").limit(common_terms)
-    columns = ["term", "texts", "log_ratio"]
+    columns = ["term", "log_ratio"]
     both = telling.where("log_ratio > 0").unionByName(common).select(*columns).toArrow()
     return both.group_by(columns).aggregate([]).sort_by("term")
 
@@ -175,7 +192,16 @@ def _gather(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np
         return pa.StructArray.from_arrays(list(map(rows.features.to_lists, columns)), ["features", "values"])
 
     encoded = F.arrow_udf(encode, "struct<features: array<int>, values: array<float>>")("terms", "counts")
-    table = examples.select("lot", F.xxhash64("terms", "counts").alias("tie"), "label", encoded.alias("encoded"))
-    table = table.toArrow().sort_by([("lot", "ascending"), ("tie", "ascending")])
-    features, values = map(Ragged.from_lists, table["encoded"].combine_chunks().flatten())
-    return SparseRows(features, values.values), table["label"].to_numpy()
+    columns = ["lot", F.xxhash64("terms", "counts").alias("tie"), "label", encoded.alias("encoded")]
+    entries = examples.selectExpr("coalesce(sum(size(terms)), 0)").first()[0]
+    features, values, sizes, labels = np.empty(entries, np.int32), np.empty(entries, np.float32), [], []
+    fetches, end = entries // _FETCH_ENTRIES + 1, 0
+    for number in range(fetches):
+        table = examples.where(f"pmod(lot, {fetches}) = {number}").select(*columns).toArrow()
+        table = table.sort_by([("lot", "ascending"), ("tie", "ascending")])
+        new_features, new_values = map(Ragged.from_lists, table["encoded"].combine_chunks().flatten())
+        start, end = end, end + len(new_features.values)
+        features[start:end], values[start:end] = new_features.values, new_values.values
+        sizes.append(new_features.sizes)
+        labels.append(table["label"].to_numpy())
+    return SparseRows(Ragged(features, offsets_of(np.concatenate(sizes))), values), np.concatenate(labels)
