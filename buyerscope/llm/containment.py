@@ -47,19 +47,38 @@ class _Partition:
         return pairs[votes >= self.votes]
 
 
+def _multipliers(threshold: float) -> np.ndarray:
+    """One odd number per hash function."""
+    return np.random.default_rng(0).integers(0, 1 << 32, math.ceil(32 / threshold), np.uint32) | 1
+
+
+def least_shingles(sets: Ragged, threshold: float) -> Ragged:
+    """Each set's MinHash signature, as the low 32 bits of its least shingle by each function. An empty set has none."""
+    multipliers, filled = _multipliers(threshold), sets.sizes > 0
+    hashes, starts = sets.values.astype(np.uint32), sets.offsets[:-1][filled]
+    minima = np.array([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers])
+    inverses = np.array([pow(multiplier, -1, 1 << 32) for multiplier in multipliers.tolist()], np.uint32)
+    return Ragged((minima.T * inverses).ravel(), offsets_of(filled * len(multipliers)))
+
+
+def votes_needed(threshold: float) -> int:
+    """How many of an item's least shingles a text must hold to be a candidate, if each shingle is its own block."""
+    return sure_successes(len(_multipliers(threshold)), threshold, _MAX_MISS)
+
+
 class ContainmentIndex:
     """Finds the items of which a text holds ``threshold`` or more of the shingles, missing under one in a million."""
 
-    def __init__(self, items: Ragged, threshold: float):
-        self._sets, _ = items.counted()
+    def __init__(self, sets: Ragged, least: Ragged, threshold: float):
+        """Index items by their distinct shingles and their :func:`least_shingles`."""
+        self._sets = sets
         self._threshold = threshold
-        functions = math.ceil(32 / threshold)
-        self._multipliers = np.random.default_rng(0).integers(0, 1 << 32, functions, np.uint32) | 1
+        self._multipliers = _multipliers(threshold)
+        functions = len(self._multipliers)
 
         searched = np.flatnonzero(self._sets.sizes).astype(np.int32)
-        sizes, starts = self._sets.sizes[searched], self._sets.offsets[searched]
-        hashes = self._sets.values.astype(np.uint32)
-        signatures = np.array([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in self._multipliers])
+        sizes = self._sets.sizes[searched]
+        signatures = (least.values.reshape(-1, functions) * self._multipliers).T
         blocks = np.minimum(1 << (np.frexp(sizes)[1] - 1), _MAX_BLOCK)
         self._partitions = []
         for block in np.unique(blocks).tolist():

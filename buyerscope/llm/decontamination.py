@@ -1,25 +1,26 @@
 """Finding and removing the documents that contain benchmark items.
 
-Items are indexed for a MinHash containment search, and every candidate is verified on its exact shingles. The index
-goes to the documents, which are not shuffled. A benchmark too large for one index is searched in several passes.
+Items are indexed for a MinHash containment search, and every candidate is verified on its exact shingles. Tasks
+compute the items' shingles and signatures. While these fit one index, it goes to the documents, which are not shuffled.
+A larger benchmark is never gathered: its signatures are joined to the documents' shingles.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.llm.arrays import Ragged
-from buyerscope.llm.containment import ContainmentIndex
+from buyerscope.llm.containment import ContainmentIndex, least_shingles, votes_needed
 from buyerscope.llm.frames import whole_text
 from buyerscope.llm.words import Words, chunks, shingles
-from buyerscope.sources.scratch import pin
+from buyerscope.sources.scratch import pin, workspace
 
 _LEAKS = "array<struct<item_id: long, containment: double>>"
+_SKETCH = "struct<shingles: array<long>, least: array<int>>"
 
 # What an item adds to an index besides its shingles.
 _SIGNATURE_BYTES = 2_048
@@ -37,7 +38,7 @@ def find_contamination(
 
     Args:
         benchmark: Rows of ``item_id`` and ``text``.
-        index_bytes: About the most memory that the index of one pass takes.
+        index_bytes: About the most memory that an index takes. A benchmark that needs more is joined instead.
     """
     rows = documents.select("doc_id", "text")
     return _with_leaks(rows, benchmark, threshold, width, index_bytes).select("doc_id", "leaks")
@@ -56,37 +57,76 @@ def _with_leaks(rows: DataFrame, benchmark: DataFrame, threshold: float, width:
         raise ValueError(f"the threshold must be from 0.05 to 1, not {threshold}")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     total = items.selectExpr(f"coalesce(sum(2L * octet_length(text) + {_SIGNATURE_BYTES}), 1)").first()[0]
-    passes = math.ceil(total / index_bytes)
-    searches = (
-        _search(items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow(), threshold, width)
-        for number in range(passes)
-    )
-    leaks = next(searches)
-    if passes > 1:
-        key = F.md5("text").alias("text_key")
-        found = [pin(rows.select(key, F.explode(search).alias("leak"))) for search in searches]
-        further = reduce(DataFrame.union, found).groupBy("text_key").agg(F.collect_set("leak").alias("further"))
-        rows = rows.select("*", key).join(pin(further), "text_key", "left")
-        leaks = F.concat(leaks, F.coalesce("further", F.array()))
+    items = items.select("item_id", _sketch(threshold, width).alias("sketch")).select("item_id", "sketch.*")
+    if total <= index_bytes:
+        leaks = _search(items.toArrow(), threshold, width)
+    else:
+        rows = rows.withColumn("text_key", F.sha2(whole_text(), 256))
+        rows = rows.join(_join(rows.select("text_key", "text"), items, threshold, width), "text_key", "left")
+        leaks = F.coalesce("found", F.array())
     return rows.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
 
 
+def _sketch(threshold: float, width: int) -> Column:
+    """An item's distinct ``shingles`` and the ``least`` of them by each hash function."""
+
+    def sketch_of(texts: pa.Array) -> pa.Array:
+        sets, _ = _shingles(texts, width).counted()
+        columns = [_signed(sets), _signed(least_shingles(sets, threshold))]
+        return pa.StructArray.from_arrays(columns, ["shingles", "least"])
+
+    return _by_chunks(sketch_of, _SKETCH)
+
+
 def _search(items: pa.Table, threshold: float, width: int) -> Column:
     ids = items["item_id"].combine_chunks()
-    parts = [_shingles(chunk, width) for chunk in chunks(items["text"].combine_chunks())]
-    lists = pa.concat_arrays([part.to_lists(part.values) for part in parts])
-    index = ContainmentIndex(Ragged.from_lists(lists), threshold)
+    index = ContainmentIndex(_unsigned(items["shingles"]), _unsigned(items["least"]), threshold)
 
     def leaks_of(texts: pa.Array) -> pa.Array:
         found, containment = index.search(_shingles(texts, width))
         leaks = pa.StructArray.from_arrays([ids.take(found.values), containment], ["item_id", "containment"])
         return found.to_lists(leaks)
 
-    def search(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([leaks_of(chunk) for chunk in chunks(texts)])
+    return _by_chunks(leaks_of, _LEAKS)
+
+
+def _join(texts: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The leaks ``found`` for each ``text_key`` that has any.
+
+    Blocks of one shingle serve items of every size, and make fewer rows than a minimum per wider block and function.
+    """
+    own = _by_chunks(lambda chunk: _signed(_shingles(chunk, width).counted()[0]), "array<long>").alias("own")
+    low_bits = "array_distinct(transform(own, shingle -> int(shiftright(shiftleft(shingle, 32), 32))))"
+    with workspace(texts.sparkSession) as keep:
+        items = keep(items.withColumn("item", F.monotonically_increasing_id()))
+        texts = keep(texts.distinct().withColumn("owner", F.monotonically_increasing_id()))
+        wanted = items.selectExpr("item", "explode(least) AS value").groupBy("item", "value").count()
+        held = texts.select("owner", own).selectExpr("owner", f"explode({low_bits}) AS value")
+        votes = held.join(wanted, "value").groupBy("owner", "item").agg(F.sum("count").alias("votes"))
+        pairs = keep(votes.where(F.col("votes") >= votes_needed(threshold)))
+        suspects = texts.join(pairs, "owner", "left_semi").select("owner", "text_key", own)
+        compared = pairs.join(items, "item").join(suspects, "owner")
+        shares = compared.withColumn("containment", F.expr("size(array_intersect(own, shingles)) / size(shingles)"))
+        leaks = shares.where(F.col("containment") >= threshold).groupBy("text_key")
+        return pin(leaks.agg(F.collect_set(F.struct("item_id", "containment")).alias("found")))
+
 
-    return F.arrow_udf(search, _LEAKS)(whole_text())
+def _by_chunks(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
+
+    return F.arrow_udf(apply, returns)(whole_text())
 
 
 def _shingles(texts: pa.Array, width: int) -> Ragged:
     return shingles(Words.normalized(texts).hashes(), width, keep_short=False)
+
+
+def _signed(hashes: Ragged) -> pa.Array:
+    """Spark has no unsigned types, so hashes travel as signed numbers with the same bits."""
+    return hashes.to_lists(hashes.values.view(f"i{hashes.values.itemsize}"))
+
+
+def _unsigned(lists: pa.ChunkedArray) -> Ragged:
+    hashes = Ragged.from_lists(lists.combine_chunks())
+    return Ragged(hashes.values.view(f"u{hashes.values.itemsize}"), hashes.offsets)

@@ -23,7 +23,7 @@ def plain_leaks(text, items):
     return sorted(leak for leak in shares if leak[1] >= 0.5)
 
 
-@pytest.mark.parametrize("index_bytes", [64 << 20, 100_000], ids=["one pass", "several passes"])
+@pytest.mark.parametrize("index_bytes", [64 << 20, 100_000], ids=["indexed", "joined"])
 def test_leaks_equal_those_of_comparing_everything(cluster, index_bytes):
     draw = random.Random(0)
     items = [(at, "Which of the following is " + prose(at, size)) for at, size in enumerate([*range(70), 300, 2_000])]
@@ -41,6 +41,14 @@ def test_leaks_equal_those_of_comparing_everything(cluster, index_bytes):
     assert sorted(got, key=repr) == sorted(((doc_id, plain_leaks(text, sets)) for doc_id, text in rows), key=repr)
 
 
+def test_a_benchmark_too_large_for_an_index_is_never_gathered(spark, monkeypatch):
+    documents = cluttered(spark, [(1, prose(0, 50)), (2, prose(99, 50)), (3, None)])
+    items = cluttered(spark, [(None, prose(0, 20)), *((at, prose(at, 20)) for at in range(1, 5))], ITEMS)
+    monkeypatch.setattr(type(items), "toArrow", lambda _: pytest.fail("the benchmark was gathered"))
+    kept = drop_contaminated(documents, items, index_bytes=5_000)
+    assert sorted(kept.collect()) == sorted(documents.collect())[1:]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = cluttered(spark, [(1, prose(0, 50)), (2, prose(1, 50)), (3, None)])
     kept = drop_contaminated(documents, cluttered(spark, [(None, prose(0, 20))], ITEMS))
