@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 
-from buyerscope.llm.arrays import Ragged, offsets_of, ranges
+from buyerscope.llm.arrays import Ragged, offsets_of
+
+_ENTRY = np.dtype([("feature", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -16,10 +19,30 @@ class SparseRows:
     features: Ragged
     values: np.ndarray
 
+    def write(self, file: BinaryIO) -> np.ndarray:
+        """Append the rows to a file, in single precision. Returns the byte at which each of them starts."""
+        entries = np.empty(len(self.values), _ENTRY)
+        entries["feature"], entries["value"] = self.features.values, self.values
+        starts = file.tell() + self.features.offsets[:-1] * _ENTRY.itemsize
+        file.write(entries)
+        return starts
+
+
+@dataclass(frozen=True)
+class StoredRows:
+    """Rows that :meth:`SparseRows.write` put in a file, so that a fit holds only one batch of them in memory."""
+
+    file: BinaryIO
+    starts: np.ndarray
+    sizes: np.ndarray
+
     def take(self, rows: np.ndarray) -> SparseRows:
-        sizes = self.features.sizes[rows]
-        entries = ranges(self.features.offsets[rows], sizes)
-        return SparseRows(Ragged(self.features.values[entries], offsets_of(sizes)), self.values[entries])
+        offsets = offsets_of(self.sizes[rows])
+        entries = Ragged(np.empty(offsets[-1], _ENTRY), offsets)
+        for row, start in enumerate(self.starts[rows].tolist()):
+            self.file.seek(start)
+            self.file.readinto(entries[row].view(np.uint8))
+        return SparseRows(Ragged(entries.values["feature"].astype(np.intp), offsets), entries.values["value"].copy())
 
 
 @dataclass(frozen=True)
@@ -54,7 +77,7 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: SparseRows,
+    rows: StoredRows,
     labels: np.ndarray,
     width: int,
     *,

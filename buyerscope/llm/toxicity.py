@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.sql import literal, named
 from buyerscope.llm.arrays import Ragged, locate, offsets_of, portions, ranges
-from buyerscope.llm.factorization import FactorizationMachine, SparseRows, fit_machine
+from buyerscope.llm.factorization import FactorizationMachine, SparseRows, StoredRows, fit_machine
 from buyerscope.llm.frames import agreed_labels, sized_for, whole_text
 from buyerscope.llm.words import Words, chunks
 from buyerscope.sources.scratch import workspace
@@ -40,7 +42,7 @@ _SHORT_TEXT_WORDS = 100
 _WINDOW_WORDS = 400
 _BATCH_WORDS = 1 << 17
 
-# Fetching and sorting copy the examples several times, so only about this many of their terms are under way at once.
+# Fetching copies the examples several times, so only about this many of their terms are under way at once.
 _FETCH_ENTRIES = 2_000_000
 
 
@@ -107,7 +109,7 @@ def fit_toxicity(
     Args:
         max_examples: The most labelled documents to learn from. They are chosen by a hash of their id.
         max_entries: The most occurrences of terms that the machine is fitted to, give or take sampling error.
-            Examples are thinned out by hash to meet it, which bounds the memory of the fit.
+            Examples are thinned out by hash to meet it, which bounds the fit's temporary file: 8 bytes for each.
         telling_terms: The most terms that get a feature of their own for being signs of toxicity alone.
         common_terms: How many of the terms commonest in toxic texts get one besides. All other terms are hashed into
             buckets, which have weights and factors too.
@@ -117,7 +119,7 @@ def fit_toxicity(
     chosen = ids.withColumn("lot", F.xxhash64("doc_id", F.lit(seed))).orderBy("lot").limit(max_examples)
     labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     hashed = F.arrow_udf(_term_column, "struct<terms: array<int>, counts: array<int>>")("text").alias("hashed")
-    with workspace(documents.sparkSession) as keep:
+    with workspace(documents.sparkSession) as keep, TemporaryFile() as file:
         examples = labelled.select("lot", "label", hashed).select("lot", "label", "hashed.*").distinct()
         examples = keep(sized_for(examples, max_examples))
         totals = examples.selectExpr("coalesce(sum(size(terms)), 0)", "coalesce(sum(label * size(terms)), 0)")
@@ -126,10 +128,10 @@ def fit_toxicity(
         evidence = np.pad(known["log_ratio"].to_numpy(), (0, _BUCKETS))
         vocabulary = Vocabulary(known["term"].to_numpy(), np.maximum(evidence, _NEUTRAL_STRENGTH))
         share = max_entries / max(entries, 1)
-        rows, targets = _gather(examples.where(f"pmod(lot, 1000000) < {literal(share * 1e6)}"), vocabulary)
-    variances = np.repeat([_TERM_VARIANCE, _BUCKET_VARIANCE], [len(known), _BUCKETS])
-    priors = {"expected_weights": np.sign(evidence), "weight_variance": variances}
-    machine = fit_machine(rows, targets, len(evidence), rank=rank, seed=seed, **priors)
+        rows, targets = _gather(examples.where(f"pmod(lot, 1000000) < {literal(share * 1e6)}"), vocabulary, file)
+        variances = np.repeat([_TERM_VARIANCE, _BUCKET_VARIANCE], [len(known), _BUCKETS])
+        priors = {"expected_weights": np.sign(evidence), "weight_variance": variances}
+        machine = fit_machine(rows, targets, len(evidence), rank=rank, seed=seed, **priors)
     return ToxicityModel(vocabulary, machine)
 
 
@@ -183,8 +185,8 @@ def _select_terms(examples: DataFrame, share: float, telling_terms: int, common_
     return both.group_by(columns).aggregate([]).sort_by("term")
 
 
-def _gather(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
-    """The encoded examples and their labels, in an order that does not depend on partitioning."""
+def _gather(examples: DataFrame, vocabulary: Vocabulary, file: BinaryIO) -> tuple[StoredRows, np.ndarray]:
+    """The examples, encoded into ``file``, and their labels, in an order that does not depend on partitioning."""
 
     def encode(terms: pa.Array, counts: pa.Array) -> pa.Array:
         rows = vocabulary.encode(Ragged.from_lists(terms), Ragged.from_lists(counts).values)
@@ -194,14 +196,19 @@ def _gather(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np
     encoded = F.arrow_udf(encode, "struct<features: array<int>, values: array<float>>")("terms", "counts")
     columns = ["lot", F.xxhash64("terms", "counts").alias("tie"), "label", encoded.alias("encoded")]
     entries = examples.selectExpr("coalesce(sum(size(terms)), 0)").first()[0]
-    features, values, sizes, labels = np.empty(entries, np.int32), np.empty(entries, np.float32), [], []
-    fetches, end = entries // _FETCH_ENTRIES + 1, 0
-    for number in range(fetches):
-        table = examples.where(f"pmod(lot, {fetches}) = {number}").select(*columns).toArrow()
-        table = table.sort_by([("lot", "ascending"), ("tie", "ascending")])
-        new_features, new_values = map(Ragged.from_lists, table["encoded"].combine_chunks().flatten())
-        start, end = end, end + len(new_features.values)
-        features[start:end], values[start:end] = new_features.values, new_values.values
-        sizes.append(new_features.sizes)
-        labels.append(table["label"].to_numpy())
-    return SparseRows(Ragged(features, offsets_of(np.concatenate(sizes))), values), np.concatenate(labels)
+    fetches = entries // _FETCH_ENTRIES + 1
+    slices = (examples.where(f"pmod(lot, {fetches}) = {number}").select(*columns) for number in range(fetches))
+    starts, sizes, labels = np.hstack([_store(rows.toArrow(), file) for rows in slices])
+    return StoredRows(file, starts, sizes), labels
+
+
+def _store(examples: pa.Table, file: BinaryIO) -> np.ndarray:
+    """Write encoded examples as they came. Returns their starts, sizes and labels, each by ``lot`` and ``tie``.
+
+    Sorting the table itself would copy all its terms, into memory that Arrow holds on to long after the fit.
+    """
+    places = [np.empty((3, 0), np.int64)]
+    for batch in examples.to_batches():
+        features, values = map(Ragged.from_lists, batch["encoded"].flatten())
+        places.append([SparseRows(features, values.values).write(file), features.sizes, batch["label"].to_numpy()])
+    return np.hstack(places)[:, np.lexsort([examples["tie"].to_numpy(), examples["lot"].to_numpy()])]
