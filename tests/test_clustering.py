@@ -119,6 +119,22 @@ def test_equal_customers_are_measured_once_and_weigh_as_many(cluster, blobs):
     assert [score for _, _, score in sorted_rows(exact_scores(features, model, 10))] == approx(expected, abs=1e-7)
 
 
+def test_a_distance_inside_a_block_serves_both_its_customers(spark, monkeypatch):
+    measured, sums_between = spark.sparkContext.accumulator(0), silhouette._sums_between
+
+    def counted(left, left_weights, right, right_weights):
+        measured.add(len(left) * len(right))
+        return sums_between(left, left_weights, right, right_weights)
+
+    monkeypatch.setattr(silhouette, "_sums_between", counted)
+    distinct, centers = np.random.default_rng(3).normal(size=(1_500, 5)), on_a_line(-1, 1)
+    rows = np.vstack([distinct, distinct[::7]])
+    scores = sorted_rows(exact_scores(frame(spark, rows), SegmentModel.of(UNSCALED, centers)))
+    expected = brute_force.silhouettes(rows, brute_force.nearest(rows, centers))
+    assert [score for _, _, score in scores] == approx(expected, abs=1e-7)
+    assert 0.5 <= measured.value / len(distinct) ** 2 < 0.6
+
+
 @pytest.mark.parametrize("allowed_error", [0.02, 0.0001])
 def test_estimated_silhouette_keeps_its_guarantee(spark, blobs, allowed_error):
     clusterings = {(EVERYONE, k): blobs[[0, 800, 1500, -1, 1200][:k]] for k in (1, 2, 5)}
